@@ -96,3 +96,28 @@ def service_key_radius(key: Column) -> Column:
     for k, (_, radius) in SERVICE_KEY_STYLES.items():
         expr = F.when(key == F.lit(k), F.lit(radius)).otherwise(expr)
     return F.coalesce(expr, F.lit(SERVICE_KEY_OTHER[1])).cast("int")
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+
+_S = "CAST(trunc(speed) AS BIGINT)"
+_FINITE_SPEED = "isfinite(speed)"
+SPEED_BANDS_SQL = (f"SELECT tstamp, trip_id, CASE WHEN {_S} >= 25 THEN 'green' WHEN {_S} >= 15 THEN 'yellow' "
+                   f"WHEN {_S} >= 10 THEN 'orange' ELSE 'red' END AS band FROM breadcrumb WHERE {_FINITE_SPEED}")
+
+
+def _ramp_sql(channel: int) -> str:
+    parts = [f"WHEN {_S} <= {SPEED_RAMP_STOPS[0][0]} THEN {float(SPEED_RAMP_STOPS[0][1][channel])}"]
+    for (x0, c0), (x1, c1) in zip(SPEED_RAMP_STOPS, SPEED_RAMP_STOPS[1:]):
+        parts.append(f"WHEN {_S} <= {x1} THEN {float(c0[channel])} + ({_S} - {x0}) * "
+                     f"({float(c1[channel])} - {float(c0[channel])}) / {float(x1 - x0)}")
+    return f"CASE {' '.join(parts)} ELSE {float(SPEED_RAMP_STOPS[-1][1][channel])} END"
+
+
+SPEED_RAMP_SQL = (f"SELECT tstamp, trip_id, {_ramp_sql(0)} AS red, {_ramp_sql(1)} AS green, "
+                  f"{_ramp_sql(2)} AS blue, CASE WHEN {_S} <= 10 THEN 5.0 WHEN {_S} >= 20 THEN 15.0 "
+                  f"ELSE 5.0 + 10.0 * (pow(1.75, {_S} - 10) - 1) / (pow(1.75, 10) - 1) END AS radius "
+                  f"FROM breadcrumb WHERE {_FINITE_SPEED}")
+SERVICE_KEY_STYLE_SQL = ("SELECT b.tstamp, b.trip_id, CASE t.service_key WHEN 'W' THEN 'red' WHEN 'S' THEN 'green' "
+                         "WHEN 'U' THEN 'blue' ELSE 'gray' END AS colour, CASE WHEN t.service_key = 'W' THEN 3 "
+                         "ELSE 5 END AS radius FROM breadcrumb b JOIN trip t ON b.trip_id = t.trip_id")

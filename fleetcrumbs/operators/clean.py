@@ -72,3 +72,31 @@ def crumb_rejects(messages: DataFrame, undecodable: DataFrame, derived: DataFram
     keyed = clean_rejects(derived, max_speed)
     texts = keyed.join(messages.select("ingest_seq", "value"), on="ingest_seq", how="inner")
     return refused.unionByName(texts.select("ingest_seq", "reason", "value"))
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+
+def _sql():
+    from fleetcrumbs.operators.derive import DERIVED_READINGS_SQL
+    from fleetcrumbs.sources.messages import DECODED_READINGS_SQL, UNDECODABLE_MESSAGES_SQL
+    cap = f"(EVENT_NO_TRIP IS NULL OR speed <= {MAX_SPEED})"
+    gps = "(GPS_LATITUDE IS NOT NULL AND GPS_LONGITUDE IS NOT NULL)"
+    keys = "(EVENT_NO_TRIP IS NOT NULL AND tstamp IS NOT NULL)"
+    capped = (f"SELECT ingest_seq, EVENT_NO_TRIP AS trip_id, speed FROM ({DERIVED_READINGS_SQL}) "
+              f"WHERE EVENT_NO_TRIP IS NOT NULL AND speed <= {MAX_SPEED}")
+    no_gps = (f"SELECT ingest_seq, GPS_LATITUDE AS latitude, GPS_LONGITUDE AS longitude "
+              f"FROM ({DECODED_READINGS_SQL}) WHERE {gps}")
+    cleaned = (f"SELECT ingest_seq, EVENT_NO_TRIP AS trip_id, VEHICLE_ID AS vehicle_id, tstamp, "
+               f"GPS_LATITUDE AS latitude, GPS_LONGITUDE AS longitude, speed, service_key, ACT_TIME "
+               f"FROM ({DERIVED_READINGS_SQL}) WHERE {cap} AND {gps} AND {keys}")
+    rejects = (f"SELECT ingest_seq, 'undecodable' AS reason, value FROM ({UNDECODABLE_MESSAGES_SQL}) "
+               f"UNION ALL "
+               f"SELECT d.ingest_seq, CASE WHEN d.EVENT_NO_TRIP IS NULL THEN 'null_trip' ELSE 'null_tstamp' END, "
+               f"m.value FROM ({DERIVED_READINGS_SQL}) d JOIN crumb_messages m USING (ingest_seq) "
+               f"WHERE {cap} AND {gps} AND NOT {keys}")
+    return capped, no_gps, cleaned, rejects
+
+
+SPEED_CAPPED_SQL, WITH_GPS_SQL, CLEAN_READINGS_SQL, CRUMB_REJECTS_SQL = _sql()
+CLEAN_POINTS_SQL = (f"SELECT ingest_seq, trip_id, vehicle_id, tstamp, latitude, longitude, speed, "
+                    f"service_key FROM ({CLEAN_READINGS_SQL})")

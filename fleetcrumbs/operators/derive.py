@@ -17,7 +17,7 @@ from fleetcrumbs.functions.timecols import (clock_micros, event_timestamp,
 from fleetcrumbs.operators.ordered import with_forward_fill, with_neighbours
 
 # Rows per piece of the arrival-order scan that fills missing dates.
-FILL_PIECE_ROWS = 1 << 18
+FILL_PIECE_ROWS = 1 << 16
 # Seconds of event time per piece of a trip's time-ordered scan.
 TRIP_PIECE_SECONDS = 900
 _LAST_PIECE = (1 << 62)
@@ -101,3 +101,59 @@ def derive_all(decoded: DataFrame, fill_piece_rows: int = FILL_PIECE_ROWS,
 def event_second(ts):
     """Whole seconds since 1970-01-01 of a TIMESTAMP_NTZ column."""
     return _event_second(ts)
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+# Every decoded reading with its operating date, fill flag, timestamp, speed and
+# service day, written with plain whole-batch windows.
+
+def _derived_sql() -> str:
+    from fleetcrumbs.sources.messages import DECODED_READINGS_SQL
+    return f"""
+WITH decoded AS ({DECODED_READINGS_SQL}),
+parsed AS (
+  SELECT *, CASE WHEN OPD_DATE LIKE '%:%'
+                  AND regexp_full_match(split_part(OPD_DATE, ':', 1), '[0-9]{{1,2}}[A-Za-z]{{3}}[0-9]{{4}}')
+                 THEN CAST(try_strptime(split_part(OPD_DATE, ':', 1), '%d%b%Y') AS DATE) END AS op_date_raw
+  FROM decoded),
+dated AS (
+  SELECT *,
+         coalesce(op_date_raw,
+                  last_value(op_date_raw IGNORE NULLS) OVER (ORDER BY ingest_seq
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+                  first_value(op_date_raw IGNORE NULLS) OVER (ORDER BY ingest_seq
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)) AS op_date,
+         op_date_raw IS NULL AS filled
+  FROM parsed),
+stamped AS (SELECT *, CAST(op_date AS TIMESTAMP) + to_seconds(ACT_TIME) AS tstamp FROM dated),
+nb AS (
+  SELECT ingest_seq,
+         lag(ACT_TIME) OVER w AS pt, lag(METERS) OVER w AS pm,
+         lead(ACT_TIME) OVER w AS nt, lead(METERS) OVER w AS nm,
+         row_number() OVER w AS rn, count(*) OVER (PARTITION BY EVENT_NO_TRIP) AS cnt,
+         ACT_TIME AS t, METERS AS m
+  FROM stamped WHERE EVENT_NO_TRIP IS NOT NULL
+  WINDOW w AS (PARTITION BY EVENT_NO_TRIP ORDER BY tstamp ASC NULLS LAST, ingest_seq)),
+speeds AS (
+  SELECT ingest_seq,
+         CASE WHEN rn > 1 THEN (CASE WHEN t - pt > 0 THEN (m - pm) / (t - pt) ELSE 0.0 END)
+              WHEN cnt > 1 THEN (CASE WHEN nt - t > 0 THEN (nm - m) / (nt - t) ELSE 0.0 END)
+              ELSE 0.0 END AS speed
+  FROM nb)
+SELECT s.*, sp.speed,
+       CASE WHEN s.tstamp IS NULL THEN NULL
+            WHEN dayofweek(s.tstamp) = 6 THEN 'Saturday'
+            WHEN dayofweek(s.tstamp) = 0 THEN 'Sunday'
+            ELSE 'Weekday' END AS service_key
+FROM stamped s LEFT JOIN speeds sp USING (ingest_seq)
+"""
+
+
+DERIVED_READINGS_SQL = _derived_sql()
+
+OPERATING_DATES_SQL = f"SELECT ingest_seq, op_date_raw AS op_date FROM ({DERIVED_READINGS_SQL})"
+FILLED_DATES_SQL = f"SELECT ingest_seq, op_date, filled FROM ({DERIVED_READINGS_SQL})"
+TIMESTAMPS_SQL = f"SELECT ingest_seq, tstamp FROM ({DERIVED_READINGS_SQL})"
+SPEEDS_SQL = (f"SELECT ingest_seq, EVENT_NO_TRIP AS trip_id, speed FROM ({DERIVED_READINGS_SQL}) "
+              "WHERE EVENT_NO_TRIP IS NOT NULL")
+SERVICE_DAYS_SQL = f"SELECT ingest_seq, service_key FROM ({DERIVED_READINGS_SQL})"

@@ -138,3 +138,31 @@ def points_with_trip(points: DataFrame, trips: DataFrame) -> DataFrame:
 
 def default_date(day: str | dt.date) -> dt.date:
     return as_date(day)
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+
+def ellipsoid_distance_sql(lat0: float, lon0: float) -> str:
+    """The distance of ``functions.geo`` in SQL, from (lat0, lon0) to (latitude, longitude)."""
+    from fleetcrumbs.functions.geo import WGS84_A, WGS84_E2
+    phi = f"radians((latitude + {lat0}) / 2.0)"
+    w = f"(1.0 - {WGS84_E2} * pow(sin({phi}), 2))"
+    dy = f"({WGS84_A * (1.0 - WGS84_E2)} / pow({w}, 1.5) * radians(latitude - {lat0}))"
+    dx = f"({WGS84_A} / sqrt({w}) * cos({phi}) * radians(longitude - ({lon0})))"
+    return f"sqrt({dx} * {dx} + {dy} * {dy})"
+
+
+_P = "tstamp, latitude, longitude, speed, trip_id"
+TIME_OF_DAY_SQL = f"SELECT {_P} FROM breadcrumb WHERE CAST(tstamp AS TIME) BETWEEN '16:00:00' AND '18:00:00'"
+DATE_SQL = f"SELECT {_P} FROM breadcrumb WHERE CAST(tstamp AS DATE) = DATE '2023-01-09'"
+BOX_SQL = (f"SELECT {_P} FROM breadcrumb WHERE latitude BETWEEN 45.50 AND 45.52 "
+           f"AND longitude BETWEEN -122.69 AND -122.67")
+RADIUS_SQL = (f"SELECT {_P} FROM breadcrumb WHERE "
+              f"{ellipsoid_distance_sql(DEFAULT_CENTRE[0], DEFAULT_CENTRE[1])} <= {DEFAULT_RADIUS_M}")
+DATE_LABELS_SQL = ("SELECT tstamp, trip_id, CASE CAST(tstamp AS DATE) WHEN DATE '2023-01-12' THEN 'rainy' "
+                   "WHEN DATE '2023-01-19' THEN 'non-rainy' END AS label FROM breadcrumb")
+TRIPS_THROUGH_AREA_SQL = (f"SELECT {_P} FROM ({TIME_OF_DAY_SQL}) WHERE trip_id IN "
+                          f"(SELECT trip_id FROM ({TIME_OF_DAY_SQL}) WHERE latitude BETWEEN 45.50 AND 45.52 "
+                          f"AND longitude BETWEEN -122.69 AND -122.67)")
+POINTS_WITH_TRIP_SQL = (f"SELECT b.tstamp, b.latitude, b.longitude, b.speed, b.trip_id, t.route_id, t.vehicle_id, "
+                        f"t.service_key, t.direction FROM breadcrumb b JOIN trip t ON b.trip_id = t.trip_id")

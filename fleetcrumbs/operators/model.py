@@ -104,3 +104,45 @@ def stop_event_insert_new(decoded_stops: DataFrame, stored_events: DataFrame) ->
     return (first_stop_events(decoded_stops)
             .join(stored_events.select("trip_id"), on="trip_id", how="left_anti")
             .select(*STOP_EVENT_COLUMNS))
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+
+def _sql():
+    from fleetcrumbs.operators.clean import CLEAN_READINGS_SQL
+    from fleetcrumbs.sources.messages import STOP_DECODED_SQL
+    c = f"({CLEAN_READINGS_SQL})"
+    projection = f"SELECT ingest_seq, tstamp, latitude, longitude, speed, trip_id FROM {c}"
+    trip_rows = (f"SELECT ingest_seq, trip_id, CAST(-1 AS BIGINT) AS route_id, vehicle_id, service_key, "
+                 f"'0' AS direction FROM {c}")
+    trips = (f"SELECT trip_id, CAST(-1 AS BIGINT) AS route_id, vehicle_id, service_key, '0' AS direction "
+             f"FROM (SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY tstamp, ingest_seq) AS rn "
+             f"FROM {c}) WHERE rn = 1")
+    points = (f"SELECT ingest_seq, tstamp, latitude, longitude, speed, trip_id "
+              f"FROM (SELECT *, row_number() OVER (PARTITION BY tstamp, trip_id ORDER BY ingest_seq) AS rn "
+              f"FROM {c}) WHERE rn = 1")
+    referential = (f"SELECT * FROM ({points}) WHERE trip_id IN "
+                   f"(SELECT trip_id FROM ({trips}) UNION SELECT trip_id FROM trip)")
+    new_trips = f"SELECT * FROM ({trips}) t WHERE t.trip_id NOT IN (SELECT trip_id FROM trip)"
+    new_points = (f"SELECT p.tstamp, p.latitude, p.longitude, p.speed, p.trip_id FROM ({points}) p "
+                  f"ANTI JOIN breadcrumb b ON p.tstamp = b.tstamp AND p.trip_id = b.trip_id")
+    first_stops = (f"SELECT trip_id, vehicle_number, route_number, service_key, direction "
+                   f"FROM (SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY ingest_seq) AS rn "
+                   f"FROM ({STOP_DECODED_SQL})) WHERE rn = 1")
+    new_stops = (f"SELECT * FROM ({first_stops}) s WHERE s.trip_id NOT IN (SELECT trip_id FROM stop_event)")
+    enrich = ("SELECT t.trip_id, CASE WHEN s.trip_id IS NOT NULL THEN s.route_number ELSE t.route_id END "
+              "AS route_id, t.vehicle_id, CASE WHEN s.trip_id IS NOT NULL THEN s.service_key ELSE "
+              "t.service_key END AS service_key, CASE WHEN s.trip_id IS NOT NULL THEN "
+              "CAST(s.direction AS VARCHAR) ELSE t.direction END AS direction "
+              "FROM {trips} t LEFT JOIN {events} s ON t.trip_id = s.trip_id")
+    return (projection, trip_rows, trips, points, referential, new_trips, new_points, first_stops,
+            new_stops, enrich)
+
+
+(BREADCRUMB_ROWS_SQL, TRIP_ROWS_SQL, LOAD_TRIPS_SQL, LOAD_POINTS_SQL, KNOWN_TRIP_POINTS_SQL,
+ NEW_TRIPS_SQL, NEW_POINTS_SQL, FIRST_STOP_EVENTS_SQL, NEW_STOP_EVENTS_SQL, _ENRICH_TEMPLATE) = _sql()
+
+ENRICHED_TRIPS_SQL = _ENRICH_TEMPLATE.format(trips="trip", events="stop_event")
+ENRICHED_TRIP_VIEW_SQL = _ENRICH_TEMPLATE.format(
+    trips=f"(SELECT * FROM trip UNION ALL SELECT * FROM ({NEW_TRIPS_SQL}))",
+    events=f"(SELECT * FROM stop_event UNION ALL SELECT * FROM ({NEW_STOP_EVENTS_SQL}))")

@@ -109,18 +109,21 @@ def with_forward_fill(df: DataFrame, group: Sequence[str], piece: Sequence[str],
 
 
 def with_row_number(df: DataFrame, piece: Sequence[str], order: Sequence[str | Column],
-                    out: str, start: int = 1) -> DataFrame:
+                    out: str, start: int = 1, group: Sequence[str] = ()) -> DataFrame:
     """Add ``out``: the row's position in the total order ``(piece, order)``, from ``start``.
 
     Rows are numbered within each piece; each piece's offset is the running
-    count of the pieces before it, taken from a table of one row per piece.
+    count of the earlier pieces of its ``group`` (of the whole frame when no
+    group is given), taken from a table of one row per piece.
     """
-    piece = list(piece)
-    w = Window.partitionBy(*piece).orderBy(*_cols(order))
+    group, piece = list(group), list(piece)
+    keys = group + piece
+    w = Window.partitionBy(*keys).orderBy(*_cols(order))
     rows = df.withColumn("__rn", F.row_number().over(w))
-    sizes = rows.groupBy(*piece).agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.orderBy(*piece).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*piece, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
-    return (rows.join(offsets, on=piece, how="left")
+    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    ws = Window.partitionBy(*group).orderBy(*piece) if group else Window.orderBy(*piece)
+    before = ws.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*keys, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    return (rows.join(offsets, on=keys, how="left")
             .select(*df.columns,
                     (F.col("__offset") + F.col("__rn") + F.lit(start - 1)).cast("bigint").alias(out)))

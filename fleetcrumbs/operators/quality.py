@@ -141,3 +141,51 @@ def validation_report(decoded: DataFrame) -> DataFrame:
     for p in parts[1:]:
         out = out.union(p)
     return out
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+
+def _sql():
+    from fleetcrumbs.operators.clean import CLEAN_READINGS_SQL
+    from fleetcrumbs.sources.messages import DECODED_READINGS_SQL
+    d = f"({DECODED_READINGS_SQL})"
+    required = " UNION ALL ".join(
+        f"SELECT '{f}' AS field, count(*) FILTER (WHERE {f} IS NULL) AS n_null FROM {d}"
+        for f in REQUIRED_FIELDS)
+    required = f"SELECT * FROM ({required}) WHERE n_null > 0"
+    act = (f"SELECT ingest_seq, ACT_TIME AS act_time FROM {d} "
+           f"WHERE ACT_TIME < {ACT_TIME_MIN} OR ACT_TIME > {ACT_TIME_MAX}")
+    meters = f"SELECT ingest_seq, METERS AS meters FROM {d} WHERE METERS < 0"
+    hdop = f"SELECT ingest_seq, GPS_HDOP AS hdop FROM {d} WHERE GPS_HDOP <= 0"
+    zero = f"SELECT ingest_seq FROM {d} WHERE GPS_LATITUDE = 0 AND GPS_LONGITUDE = 0"
+    mono = (f"SELECT EVENT_NO_TRIP AS trip_id FROM (SELECT EVENT_NO_TRIP, METERS, lag(METERS) OVER "
+            f"(PARTITION BY EVENT_NO_TRIP ORDER BY ACT_TIME ASC NULLS LAST, ingest_seq) AS pm FROM {d} "
+            f"WHERE EVENT_NO_TRIP IS NOT NULL) GROUP BY EVENT_NO_TRIP "
+            f"HAVING bool_or(METERS IS NULL OR coalesce(METERS < pm, FALSE))")
+    one = (f"SELECT EVENT_NO_TRIP AS trip_id, count(DISTINCT VEHICLE_ID) AS n_vehicles FROM {d} "
+           f"WHERE EVENT_NO_TRIP IS NOT NULL GROUP BY EVENT_NO_TRIP HAVING count(DISTINCT VEHICLE_ID) > 1")
+    c = f"({CLEAN_READINGS_SQL})"
+    uniform = (f"SELECT avg(n) AS mean_count, stddev_pop(n) AS std_count, "
+               f"coalesce(stddev_pop(n) > 0.2 * avg(n), FALSE) AS skewed FROM ("
+               f"SELECT b.bin, CAST(coalesce(x.n, 0) AS DOUBLE) AS n FROM range(24) b(bin) LEFT JOIN "
+               f"(SELECT least(floor(ACT_TIME / 3600), 23) AS bin, count(*) AS n FROM {c} "
+               f"WHERE ACT_TIME BETWEEN 0 AND 86400 GROUP BY 1) x ON b.bin = x.bin)")
+    runs = (f"SELECT count(*) FILTER (WHERE p IS NULL OR p <> trip_id) AS n_runs, "
+            f"count(DISTINCT trip_id) AS n_trips, "
+            f"count(*) FILTER (WHERE p IS NULL OR p <> trip_id) <> count(DISTINCT trip_id) AS interleaved "
+            f"FROM (SELECT trip_id, lag(trip_id) OVER (ORDER BY tstamp, trip_id, ingest_seq) AS p FROM {c})")
+    report = " UNION ALL ".join([
+        f"SELECT 'check_required' AS rule, 'field' AS scope, field AS item, "
+        f"CAST(n_null AS VARCHAR) AS observed FROM ({required})",
+        f"SELECT 'check_act_time', 'message', CAST(ingest_seq AS VARCHAR), CAST(act_time AS VARCHAR) FROM ({act})",
+        f"SELECT 'check_meters', 'message', CAST(ingest_seq AS VARCHAR), CAST(meters AS VARCHAR) FROM ({meters})",
+        f"SELECT 'check_hdop', 'message', CAST(ingest_seq AS VARCHAR), CAST(hdop AS VARCHAR) FROM ({hdop})",
+        f"SELECT 'check_zero_gps', 'message', CAST(ingest_seq AS VARCHAR), NULL FROM ({zero})",
+        f"SELECT 'check_monotonic_meters', 'trip', CAST(trip_id AS VARCHAR), NULL FROM ({mono})",
+        f"SELECT 'check_one_vehicle', 'trip', CAST(trip_id AS VARCHAR), CAST(n_vehicles AS VARCHAR) FROM ({one})",
+    ])
+    return required, act, meters, hdop, zero, mono, one, uniform, runs, report
+
+
+(REQUIRED_NULLS_SQL, ACT_TIME_OUTLIERS_SQL, NEGATIVE_METERS_SQL, BAD_HDOP_SQL, ZERO_GPS_SQL,
+ FALLING_METERS_SQL, SHARED_TRIPS_SQL, HOURLY_SPREAD_SQL, TRIP_RUNS_SQL, FINDINGS_SQL) = _sql()

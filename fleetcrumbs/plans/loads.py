@@ -26,8 +26,7 @@ from fleetcrumbs.operators.quality import (check_time_uniformity, check_trip_run
                                            validation_report)
 from fleetcrumbs.session import checkpoint_root
 from fleetcrumbs.sinks.store import TableStore
-from fleetcrumbs.sources.messages import (breadcrumb_undecodable, stop_refused,
-                                          with_crumb_decoding, with_stop_decoding)
+from fleetcrumbs.sources.messages import with_crumb_decoding, with_stop_decoding
 from fleetcrumbs.schemas import CRUMB_FIELDS
 
 AUDIT_COLUMNS = ["received", "undecodable", "removed_speed", "removed_gps", "rejected",
@@ -65,13 +64,13 @@ def crumb_batch_load(spark: SparkSession, messages: DataFrame, store: TableStore
     decoding = with_crumb_decoding(messages)
     decoded = decoding.where("decoded").select("ingest_seq", "arrival_ts", *CRUMB_FIELDS)
 
-    # Readings with their derived columns feed every later step, so they are
-    # computed once and kept on reliable storage.
+    # Readings with their derived columns (the decoded fields included) feed
+    # every later step, so they are computed once and kept on reliable storage.
     derived = _fixed(derive_all(decoded))
 
-    store.write_side("findings", validation_report(decoded), load_id)
-    store.write_side("rejects", crumb_rejects(messages, breadcrumb_undecodable(messages), derived,
-                                              max_speed), load_id)
+    store.write_side("findings", validation_report(derived), load_id)
+    undecodable = decoding.where(~F.col("decoded")).select("ingest_seq", "value")
+    store.write_side("rejects", crumb_rejects(messages, undecodable, derived, max_speed), load_id)
 
     cleaned = clean_points(derived, max_speed)
     checks = (check_time_uniformity(spark, cleaned)
@@ -91,36 +90,37 @@ def crumb_batch_load(spark: SparkSession, messages: DataFrame, store: TableStore
     store.append("trip", new_trips, load_id)
     store.append("breadcrumb", new_points, load_id)
 
-    audit = _audit(spark, messages, decoding, derived, cleaned, load_trips, new_trips,
-                   new_points, max_speed)
-    audit = _fixed(audit)
+    audit = _audit(spark, store, load_id, derived, cleaned, new_trips, new_points, max_speed)
     store.write_side("audit", audit, load_id)
     return CrumbLoadResult(load_id, new_points, new_trips, audit)
 
 
-def _audit(spark, messages, decoding, derived, cleaned, load_trips, new_trips, new_points,
-           max_speed) -> DataFrame:
+def _audit(spark, store, load_id, derived, cleaned, new_trips, new_points, max_speed) -> DataFrame:
     """One row of counts; the laws ``received = undecodable + removed_speed + removed_gps +
     rejected + staged_points`` and ``staged_points = duplicates + already_stored +
-    inserted_points`` hold by construction."""
+    inserted_points`` hold by construction.  Counts come from the checkpointed
+    readings and the written tables, never from a second pass over the messages."""
     cap = passes_speed_cap(max_speed)
-    head = decoding.agg(F.count(F.lit(1)).alias("received"),
-                        F.count_if(~F.col("decoded")).alias("undecodable")).first()
     mid = derived.agg(
+        F.count(F.lit(1)).alias("decoded"),
         F.count_if(~cap).alias("removed_speed"),
         F.count_if(cap & ~has_gps()).alias("removed_gps"),
         F.count_if(cap & has_gps() & ~loadable()).alias("rejected"),
         F.count_if(cap & has_gps() & loadable()).alias("staged_points")).first()
-    distinct_keys = cleaned.select("tstamp", "trip_id").distinct().count()
+    rejects = store.read_side("rejects")
+    undecodable = 0 if rejects is None else rejects.where(
+        (F.col("load_id") == load_id) & (F.col("reason") == "undecodable")).count()
+    keys = cleaned.agg(F.count_distinct("tstamp", "trip_id").alias("points"),
+                       F.count_distinct("trip_id").alias("trips")).first()
     inserted_points = new_points.count()
     row = {
-        "received": head["received"], "undecodable": head["undecodable"],
+        "received": mid["decoded"] + undecodable, "undecodable": undecodable,
         "removed_speed": mid["removed_speed"], "removed_gps": mid["removed_gps"],
         "rejected": mid["rejected"], "staged_points": mid["staged_points"],
-        "duplicates": mid["staged_points"] - distinct_keys,
-        "already_stored": distinct_keys - inserted_points,
+        "duplicates": mid["staged_points"] - keys["points"],
+        "already_stored": keys["points"] - inserted_points,
         "inserted_points": inserted_points,
-        "staged_trips": load_trips.count(),
+        "staged_trips": keys["trips"],
         "inserted_trips": new_trips.count(),
     }
     schema = ", ".join(f"{c} bigint" for c in AUDIT_COLUMNS)
@@ -140,10 +140,10 @@ def stop_event_load(spark: SparkSession, messages: DataFrame, store: TableStore,
     load_id = load_id or new_load_id("stops")
     decoding = with_stop_decoding(messages)
     accepted = decoding.where("accepted").drop("value", "accepted")
-    store.write_side("stop_rejects", stop_refused(messages), load_id)
+    refused = decoding.where(~F.col("accepted")).select("ingest_seq", "value")
+    store.write_side("stop_rejects", refused, load_id)
     new_events = _fixed(model.stop_event_insert_new(accepted, store.read("stop_event")))
     store.append("stop_event", new_events, load_id)
-    refused = store.read_side("stop_rejects").where(F.col("load_id") == load_id).drop("load_id")
     return StopLoadResult(load_id, new_events, refused)
 
 
@@ -154,3 +154,36 @@ def enriched_trip_view(store: TableStore) -> DataFrame:
     matter and the trip table stays append-only.
     """
     return model.enrich_trips(store.read("trip"), store.read("stop_event"))
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+
+def _sql():
+    from fleetcrumbs.operators.clean import CLEAN_READINGS_SQL
+    from fleetcrumbs.operators.derive import DERIVED_READINGS_SQL
+    from fleetcrumbs.operators.model import NEW_POINTS_SQL, NEW_TRIPS_SQL
+    from fleetcrumbs.sources.messages import UNDECODABLE_MESSAGES_SQL
+    cap = f"coalesce(EVENT_NO_TRIP IS NULL OR speed <= {MAX_SPEED}, FALSE)"
+    gps = "(GPS_LATITUDE IS NOT NULL AND GPS_LONGITUDE IS NOT NULL)"
+    keys = "(EVENT_NO_TRIP IS NOT NULL AND tstamp IS NOT NULL)"
+    d = f"({DERIVED_READINGS_SQL})"
+    c = f"({CLEAN_READINGS_SQL})"
+    return f"""
+SELECT received, undecodable, removed_speed, removed_gps, rejected, staged_points,
+       staged_points - distinct_points AS duplicates, distinct_points - inserted_points AS already_stored,
+       inserted_points, staged_trips, inserted_trips
+FROM (SELECT
+  (SELECT count(*) FROM crumb_messages) AS received,
+  (SELECT count(*) FROM ({UNDECODABLE_MESSAGES_SQL})) AS undecodable,
+  (SELECT count(*) FROM {d} WHERE NOT {cap}) AS removed_speed,
+  (SELECT count(*) FROM {d} WHERE {cap} AND NOT {gps}) AS removed_gps,
+  (SELECT count(*) FROM {d} WHERE {cap} AND {gps} AND NOT {keys}) AS rejected,
+  (SELECT count(*) FROM {c}) AS staged_points,
+  (SELECT count(*) FROM (SELECT DISTINCT tstamp, trip_id FROM {c})) AS distinct_points,
+  (SELECT count(*) FROM ({NEW_POINTS_SQL})) AS inserted_points,
+  (SELECT count(DISTINCT trip_id) FROM {c}) AS staged_trips,
+  (SELECT count(*) FROM ({NEW_TRIPS_SQL})) AS inserted_trips)
+"""
+
+
+LOAD_AUDIT_SQL = _sql()

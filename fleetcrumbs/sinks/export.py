@@ -86,10 +86,10 @@ def read_document(path: str) -> str:
     return "".join(text)
 
 
-def feature_json(points: DataFrame) -> Column:
+def feature_json(points: DataFrame, columns: Sequence[str] | None = None) -> Column:
     """A GeoJSON Point feature: ``[longitude, latitude]`` to six decimals, truncated speed,
-    and the string properties the rows carry (absent ones are omitted)."""
-    cols = set(points.columns)
+    and the string properties among ``columns`` (absent ones are omitted)."""
+    cols = set(points.columns if columns is None else columns)
     props = [truncated_speed(F.col("speed")).alias("speed")]
     for name in FEATURE_PROPERTIES:
         if name in cols:
@@ -112,10 +112,14 @@ def makes_feature() -> Column:
     return is_finite(F.col("latitude")) & is_finite(F.col("longitude")) & is_finite(F.col("speed"))
 
 
-def collection_lines(points: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The lines of a FeatureCollection document of ``points``, in ``order``."""
+def collection_lines(points: DataFrame, order: Sequence[str],
+                     columns: Sequence[str] | None = None) -> DataFrame:
+    """The lines of a FeatureCollection document of ``points``, in ``order``.
+
+    Properties come from ``columns`` (all columns of ``points`` by default).
+    """
     spark = points.sparkSession
-    feats = points.where(makes_feature()).withColumn("__feature", feature_json(points))
+    feats = points.where(makes_feature()).withColumn("__feature", feature_json(points, columns))
     prepared, pieces = order_pieces(feats, order)
     numbered = with_row_number(prepared, piece=pieces, order=list(order), out="__n", start=1)
     body = numbered.select((F.col("__n") + 1).alias("line_no"),

@@ -110,3 +110,32 @@ def message_counts(vehicles: DataFrame, messages: DataFrame) -> DataFrame:
     total = rows.agg(F.coalesce(F.sum("n_messages"), F.lit(0)).cast("bigint").alias("n_messages")) \
         .select(F.lit(None).cast("string").alias("vehicle_id"), "n_messages")
     return rows.unionByName(total)
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+
+_WS = "' ' || chr(9) || chr(13) || chr(10)"
+ROSTER_SQL = (f"SELECT vehicle_id, min(line_no) AS first_line_no FROM (SELECT trim(line, {_WS}) AS vehicle_id, "
+              f"line_no FROM roster) WHERE length(vehicle_id) > 0 GROUP BY vehicle_id")
+_PAYLOADS = (f"SELECT trim(vehicle_id, {_WS}) AS vid, fetch_id, status, "
+             f"DATE '1970-01-01' + CAST(floor(epoch(fetched_at) / 86400) AS INTEGER) AS fetch_day, "
+             f"coalesce(json_valid(body) AND CASE WHEN json_valid(body) THEN json_type(body) END = 'ARRAY', FALSE) "
+             f"AS is_array, CASE WHEN json_valid(body) AND json_type(body) = 'ARRAY' "
+             f"THEN json_array_length(body) END AS n FROM crumb_payloads")
+FAILED_VEHICLES_SQL = f"""
+WITH v AS ({ROSTER_SQL}), p AS ({_PAYLOADS}),
+cells AS (SELECT fetch_day, vid, bool_or(status = 200 AND is_array AND n > 0) AS ok,
+                 bool_or(is_array AND n = 0) AS empty FROM p GROUP BY fetch_day, vid),
+grid AS (SELECT d.fetch_day, v.vehicle_id FROM v CROSS JOIN (SELECT DISTINCT fetch_day FROM p) d)
+SELECT g.fetch_day, g.vehicle_id,
+       CASE WHEN c.ok THEN 'ok' WHEN c.empty THEN 'empty' WHEN c.vid IS NOT NULL THEN 'unparseable'
+            ELSE 'missing' END AS status
+FROM grid g LEFT JOIN cells c ON g.fetch_day = c.fetch_day AND g.vehicle_id = c.vid
+WHERE NOT coalesce(c.ok, FALSE)
+"""
+MESSAGE_COUNTS_SQL = f"""
+WITH v AS ({ROSTER_SQL}), p AS ({_PAYLOADS}),
+per AS (SELECT v.vehicle_id, CAST(coalesce(sum(p.n), 0) AS BIGINT) AS n_messages FROM v
+        LEFT JOIN p ON p.vid = v.vehicle_id AND p.status = 200 AND p.is_array GROUP BY v.vehicle_id)
+SELECT vehicle_id, n_messages FROM per UNION ALL SELECT NULL, CAST(sum(n_messages) AS BIGINT) FROM per
+"""

@@ -129,3 +129,58 @@ def stop_refused(messages: DataFrame) -> DataFrame:
     return (with_stop_decoding(messages)
             .where(~F.col("accepted"))
             .select("ingest_seq", "value"))
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+# Decoded readings: one JSON object whose known keys have the declared JSON types.
+
+def _json_type_ok(key: str, types: str) -> str:
+    return (f"coalesce(CASE WHEN json_valid(value) THEN json_type(value, '$.{key}') END "
+            f"IN ({types}, 'NULL'), TRUE)")
+
+
+_INT_TYPES = "'BIGINT', 'UBIGINT'"
+_NUM_TYPES = "'BIGINT', 'UBIGINT', 'DOUBLE'"
+
+CRUMB_DECODABLE_SQL = " AND ".join(
+    ["json_valid(value)", "CASE WHEN json_valid(value) THEN json_type(value) END = 'OBJECT'"]
+    + [_json_type_ok(k, _INT_TYPES) for k in ("EVENT_NO_TRIP", "VEHICLE_ID", "ACT_TIME")]
+    + [_json_type_ok("OPD_DATE", "'VARCHAR'")]
+    + [_json_type_ok(k, _NUM_TYPES) for k in ("METERS", "GPS_LATITUDE", "GPS_LONGITUDE", "GPS_HDOP")])
+
+DECODED_READINGS_SQL = f"""
+SELECT ingest_seq, arrival_ts,
+       CAST(json_extract(value, '$.EVENT_NO_TRIP') AS BIGINT) AS EVENT_NO_TRIP,
+       CAST(json_extract(value, '$.VEHICLE_ID') AS BIGINT) AS VEHICLE_ID,
+       json_extract_string(value, '$.OPD_DATE') AS OPD_DATE,
+       CAST(json_extract(value, '$.ACT_TIME') AS BIGINT) AS ACT_TIME,
+       CAST(json_extract(value, '$.METERS') AS DOUBLE) AS METERS,
+       CAST(json_extract(value, '$.GPS_LATITUDE') AS DOUBLE) AS GPS_LATITUDE,
+       CAST(json_extract(value, '$.GPS_LONGITUDE') AS DOUBLE) AS GPS_LONGITUDE,
+       CAST(json_extract(value, '$.GPS_HDOP') AS DOUBLE) AS GPS_HDOP
+FROM (SELECT * FROM crumb_messages WHERE coalesce({CRUMB_DECODABLE_SQL}, FALSE))
+"""
+
+UNDECODABLE_MESSAGES_SQL = f"""
+SELECT ingest_seq, value FROM crumb_messages WHERE NOT coalesce({CRUMB_DECODABLE_SQL}, FALSE)
+"""
+
+# Stop messages split by position: the accepted rows.
+STOP_FIELDS_SQL = r"""
+SELECT ingest_seq, value, f, len(f) AS n,
+       f[-1] AS t_trip, f[1] AS t_vehicle, f[4] AS t_route, f[5] AS t_dir, f[6] AS service_key
+FROM (SELECT ingest_seq, value,
+             string_split(regexp_replace(value, '(\r\n|\n|\r)$', ''), chr(9)) AS f
+      FROM stop_messages)
+"""
+
+STOP_DECODED_SQL = f"""
+SELECT ingest_seq, TRY_CAST(t_trip AS BIGINT) AS trip_id, TRY_CAST(t_vehicle AS BIGINT) AS vehicle_number,
+       TRY_CAST(t_route AS BIGINT) AS route_number, service_key, TRY_CAST(t_dir AS INTEGER) AS direction
+FROM ({STOP_FIELDS_SQL})
+WHERE n >= 7
+  AND regexp_full_match(t_trip, '-?[0-9]+') AND regexp_full_match(t_vehicle, '-?[0-9]+')
+  AND regexp_full_match(t_route, '-?[0-9]+') AND regexp_full_match(t_dir, '-?[0-9]+')
+  AND TRY_CAST(t_trip AS BIGINT) IS NOT NULL AND TRY_CAST(t_vehicle AS BIGINT) IS NOT NULL
+  AND TRY_CAST(t_route AS BIGINT) IS NOT NULL AND TRY_CAST(t_dir AS INTEGER) IS NOT NULL
+"""
