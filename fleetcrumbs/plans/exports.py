@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fleetcrumbs.operators.filters import DEFAULT_WEATHER
 from fleetcrumbs.operators.ordered import with_row_number
 from fleetcrumbs.plans.analyses import LAYERS, Layer
-from fleetcrumbs.session import checkpoint_root
+from fleetcrumbs.session import staged
 from fleetcrumbs.sinks.export import (collection_lines, geojson_collection,
                                       geojson_features, makes_feature, tsv_lines,
                                       write_lines)
@@ -36,8 +36,7 @@ def tsv_export(breadcrumb: DataFrame, trip: DataFrame, out_path: str | None = No
     """Lines ``(line_no, line)`` of one analysis as a TSV file; written when ``out_path`` is given."""
     lines = layer_tsv_lines(LAYERS[layer], breadcrumb, trip, **params)
     if out_path:
-        checkpoint_root(lines.sparkSession)
-        lines = lines.checkpoint(eager=True)
+        lines = staged(lines, "tsv-lines")
         write_lines(lines, out_path)
     return lines
 
@@ -55,10 +54,9 @@ def export_all_layers(spark: SparkSession, breadcrumb: DataFrame, trip: DataFram
     Returns one row per layer with its row count and feature count.  An empty
     result still writes both files (the GeoJSON as an empty collection).
     """
-    checkpoint_root(spark)
     out = []
     for name, layer in LAYERS.items():
-        rows = _feature_rows(layer, layer.rows(breadcrumb, trip)).checkpoint(eager=True)
+        rows = staged(_feature_rows(layer, layer.rows(breadcrumb, trip)), f"layer-{name}")
         write_lines(tsv_lines(rows, layer.columns, layer.export_order), f"{out_dir}/{name}.tsv")
         write_lines(collection_lines(rows, layer.export_order, layer.columns),
                     f"{out_dir}/{name}.geojson")
@@ -79,8 +77,7 @@ def split_layers(spark: SparkSession, breadcrumb: DataFrame, out_dir: str | None
     labels = DEFAULT_WEATHER if labels is None else labels
     rows = layer.rows(breadcrumb, None, labels=labels).where(F.col("weather").isNotNull())
     if out_dir:
-        checkpoint_root(spark)
-        rows = rows.checkpoint(eager=True)
+        rows = staged(rows, "weather-layer")
         for label in dict.fromkeys(labels.values()):
             one = rows.where(F.col("weather") == F.lit(label))
             write_lines(collection_lines(one, layer.export_order, layer.columns),

@@ -342,31 +342,40 @@ def enriched_trip_view(spark, d):
     return model.enrich_trips(base, all_events)
 
 
-def _publish_by_day(msgs: DataFrame, folder: str) -> None:
-    """Publish a feed into a message folder one arrival day at a time, as it arrived."""
-    days = [r[0] for r in msgs.select(F.to_date("arrival_ts").alias("day")).distinct()
+def _arrival_days(msgs: DataFrame) -> list:
+    """The calendar days on which a feed's messages arrived (a short list)."""
+    return [r[0] for r in msgs.select(F.to_date("arrival_ts").alias("day")).distinct()
             .orderBy("day").collect()]
-    for day in days:
-        stream_loads.publish_messages(msgs.where(F.to_date("arrival_ts") == F.lit(day)), folder)
+
+
+def _stream_in_two_arrivals(spark, msgs: DataFrame, run) -> None:
+    """Publish the feed's first half of arrival days and drain the stream; then
+    publish the rest and restart the stream from its checkpoint."""
+    folder = scratch_path(spark, "messages")
+    checkpoint = scratch_path(spark, "stream-checkpoint")
+    days = _arrival_days(msgs)
+    half = (len(days) + 1) // 2
+    for part in (days[:half], days[half:]):
+        if part:
+            stream_loads.publish_messages(msgs.where(F.to_date("arrival_ts").isin(part)), folder)
+        run(folder, checkpoint)
 
 
 def crumb_stream_load(spark, d):
-    """The breadcrumb load as a stream over the feed published day by day; drained."""
+    """The breadcrumb load as a stream over the feed, stopped and resumed once; drained."""
     store = new_store(spark, d)
-    folder = scratch_path(spark, "crumb-messages")
-    _publish_by_day(_table(spark, d, "crumb_messages"), folder)
-    stream_loads.crumb_stream_load(spark, folder, store, scratch_path(spark, "crumb-stream-ckpt"),
-                                   max_files_per_trigger=1)
+    _stream_in_two_arrivals(
+        spark, _table(spark, d, "crumb_messages"),
+        lambda folder, ckpt: stream_loads.crumb_stream_load(spark, folder, store, ckpt))
     return stream_loads.stream_appended(store, "breadcrumb", "crumbs")
 
 
 def stop_stream_load(spark, d):
-    """The stop-event load as a stream over the feed published day by day; drained."""
+    """The stop-event load as a stream over the feed, stopped and resumed once; drained."""
     store = new_store(spark, d)
-    folder = scratch_path(spark, "stop-messages")
-    _publish_by_day(_table(spark, d, "stop_messages"), folder)
-    stream_loads.stop_stream_load(spark, folder, store, scratch_path(spark, "stop-stream-ckpt"),
-                                  max_files_per_trigger=1)
+    _stream_in_two_arrivals(
+        spark, _table(spark, d, "stop_messages"),
+        lambda folder, ckpt: stream_loads.stop_stream_load(spark, folder, store, ckpt))
     return stream_loads.stream_appended(store, "stop_event", "stops")
 
 

@@ -24,7 +24,7 @@ from fleetcrumbs.operators.clean import (MAX_SPEED, clean_points, crumb_rejects,
 from fleetcrumbs.operators.derive import derive_all
 from fleetcrumbs.operators.quality import (check_time_uniformity, check_trip_runs,
                                            validation_report)
-from fleetcrumbs.session import checkpoint_root
+from fleetcrumbs.session import staged
 from fleetcrumbs.sinks.store import TableStore
 from fleetcrumbs.sources.messages import with_crumb_decoding, with_stop_decoding
 from fleetcrumbs.schemas import CRUMB_FIELDS
@@ -46,10 +46,9 @@ class CrumbLoadResult:
     audit: DataFrame      # one row of load counts
 
 
-def _fixed(df: DataFrame) -> DataFrame:
+def _fixed(df: DataFrame, kind: str = "stage") -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return staged(df, kind)
 
 
 def crumb_batch_load(spark: SparkSession, messages: DataFrame, store: TableStore,
@@ -66,7 +65,7 @@ def crumb_batch_load(spark: SparkSession, messages: DataFrame, store: TableStore
 
     # Readings with their derived columns (the decoded fields included) feed
     # every later step, so they are computed once and kept on reliable storage.
-    derived = _fixed(derive_all(decoded))
+    derived = _fixed(derive_all(decoded), "derived")
 
     store.write_side("findings", validation_report(derived), load_id)
     undecodable = decoding.where(~F.col("decoded")).select("ingest_seq", "value")
@@ -85,8 +84,9 @@ def crumb_batch_load(spark: SparkSession, messages: DataFrame, store: TableStore
 
     load_trips = model.dedupe_trips(cleaned)
     load_points = model.dedupe_breadcrumbs(cleaned)
-    new_trips = _fixed(model.trip_insert_new(load_trips, store.read("trip")))
-    new_points = _fixed(model.breadcrumb_insert_new(load_points, store.read("breadcrumb")))
+    new_trips = _fixed(model.trip_insert_new(load_trips, store.read("trip")), "new-trips")
+    new_points = _fixed(model.breadcrumb_insert_new(load_points, store.read_days("breadcrumb", load_points)),
+                        "new-points")
     store.append("trip", new_trips, load_id)
     store.append("breadcrumb", new_points, load_id)
 
@@ -142,7 +142,7 @@ def stop_event_load(spark: SparkSession, messages: DataFrame, store: TableStore,
     accepted = decoding.where("accepted").drop("value", "accepted")
     refused = decoding.where(~F.col("accepted")).select("ingest_seq", "value")
     store.write_side("stop_rejects", refused, load_id)
-    new_events = _fixed(model.stop_event_insert_new(accepted, store.read("stop_event")))
+    new_events = _fixed(model.stop_event_insert_new(accepted, store.read("stop_event")), "new-events")
     store.append("stop_event", new_events, load_id)
     return StopLoadResult(load_id, new_events, refused)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on.  Adaptive execution re-plans joins and shuffle
 # partition counts at run time; UTC keeps instant-to-date conversions stable.
@@ -51,3 +51,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, kind: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run of ``kind``."""
     return f"{checkpoint_root(spark)}/{kind}-{uuid.uuid4().hex[:12]}"
+
+
+def staged(df: DataFrame, kind: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint folder and read it back.
+
+    This fixes a result before it is appended to a table it was compared
+    with, and cuts the lineage so a lost executor does not force the whole
+    plan to be recomputed.  Unlike ``checkpoint()`` on an unpersisted frame,
+    the plan runs once.
+    """
+    path = scratch_path(df.sparkSession, kind)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
