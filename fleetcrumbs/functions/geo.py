@@ -20,14 +20,18 @@ WGS84_A = 6378137.0
 WGS84_E2 = 0.0066943799901413165
 
 
-def ellipsoid_distance_m(lat: Column, lon: Column, lat0: float, lon0: float) -> Column:
-    """Distance in metres from (``lat0``, ``lon0``) to each (``lat``, ``lon``), degrees in."""
-    phi = F.radians((lat + F.lit(lat0)) / 2.0)
+def ellipsoid_distance_m(lat: Column, lon: Column, lat0: float | Column, lon0: float | Column) -> Column:
+    """Distance in metres from (``lat0``, ``lon0``) to each (``lat``, ``lon``), degrees in.
+
+    The centre may be fixed numbers or columns (the previous point of a trace).
+    """
+    lat0, lon0 = F.lit(lat0), F.lit(lon0)
+    phi = F.radians((lat + lat0) / 2.0)
     w = F.lit(1.0) - F.lit(WGS84_E2) * F.pow(F.sin(phi), 2)
     m_radius = F.lit(WGS84_A * (1.0 - WGS84_E2)) / F.pow(w, 1.5)
     n_radius = F.lit(WGS84_A) / F.sqrt(w)
-    dy = m_radius * F.radians(lat - F.lit(lat0))
-    dx = n_radius * F.cos(phi) * F.radians(lon - F.lit(lon0))
+    dy = m_radius * F.radians(lat - lat0)
+    dx = n_radius * F.cos(phi) * F.radians(lon - lon0)
     return F.sqrt(dx * dx + dy * dy)
 
 

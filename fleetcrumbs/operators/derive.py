@@ -67,7 +67,7 @@ def derive_speed(stamped: DataFrame, piece_seconds: int = TRIP_PIECE_SECONDS) ->
         F.floor(_event_second(F.col("tstamp")) / F.lit(piece_seconds)))
     trips = stamped.where(has_trip).withColumn("__speed_piece", piece)
     nb = with_neighbours(trips, group=["EVENT_NO_TRIP"], piece=["__speed_piece"],
-                         order=[F.col("tstamp").asc_nulls_last(), F.col("ingest_seq")],
+                         order=["tstamp", "ingest_seq"],
                          values=["ACT_TIME", "METERS"])
 
     def step(t0, m0, t1, m1):
@@ -90,11 +90,18 @@ def derive_service_key(stamped: DataFrame) -> DataFrame:
 
 
 def derive_all(decoded: DataFrame, fill_piece_rows: int = FILL_PIECE_ROWS,
-               trip_piece_seconds: int = TRIP_PIECE_SECONDS) -> DataFrame:
-    """Date, fill flag, timestamp, speed and service key of every decoded reading."""
+               trip_piece_seconds: int = TRIP_PIECE_SECONDS, stage=None) -> DataFrame:
+    """Date, fill flag, timestamp, speed and service key of every decoded reading.
+
+    ``stage``, when given, is called as ``stage(df, name)`` on the dated
+    readings before the speed scan reads them twice (once for its piece edges,
+    once for its window), so the date fill is not computed twice.
+    """
     parsed = parse_operating_date(decoded)
     dated = fill_operating_date(parsed, fill_piece_rows)
     stamped = derive_timestamp(dated)
+    if stage is not None:
+        stamped = stage(stamped, "dated")
     return derive_service_key(derive_speed(stamped, trip_piece_seconds))
 
 

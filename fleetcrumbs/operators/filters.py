@@ -142,13 +142,13 @@ def default_date(day: str | dt.date) -> dt.date:
 
 # --- reference SQL (DuckDB) ---------------------------------------------------
 
-def ellipsoid_distance_sql(lat0: float, lon0: float) -> str:
-    """The distance of ``functions.geo`` in SQL, from (lat0, lon0) to (latitude, longitude)."""
+def ellipsoid_distance_sql(lat0, lon0, lat: str = "latitude", lon: str = "longitude") -> str:
+    """The distance of ``functions.geo`` in SQL, from (lat0, lon0) to (lat, lon)."""
     from fleetcrumbs.functions.geo import WGS84_A, WGS84_E2
-    phi = f"radians((latitude + {lat0}) / 2.0)"
+    phi = f"radians(({lat} + ({lat0})) / 2.0)"
     w = f"(1.0 - {WGS84_E2} * pow(sin({phi}), 2))"
-    dy = f"({WGS84_A * (1.0 - WGS84_E2)} / pow({w}, 1.5) * radians(latitude - {lat0}))"
-    dx = f"({WGS84_A} / sqrt({w}) * cos({phi}) * radians(longitude - ({lon0})))"
+    dy = f"({WGS84_A * (1.0 - WGS84_E2)} / pow({w}, 1.5) * radians({lat} - ({lat0})))"
+    dx = f"({WGS84_A} / sqrt({w}) * cos({phi}) * radians({lon} - ({lon0})))"
     return f"sqrt({dx} * {dx} + {dy} * {dy})"
 
 

@@ -93,8 +93,12 @@ def trip_insert_new(load_trips: DataFrame, stored_trips: DataFrame) -> DataFrame
 
 
 def breadcrumb_insert_new(load_points: DataFrame, stored_points: DataFrame) -> DataFrame:
-    """The load's points whose ``(tstamp, trip_id)`` is not yet stored."""
-    keys = stored_points.select("tstamp", "trip_id")
+    """The load's points whose ``(tstamp, trip_id)`` is not yet stored.
+
+    Stored copies of a key are combined on the map side first, within the
+    shuffle the anti join needs anyway, so a much-repeated key cannot skew it.
+    """
+    keys = stored_points.select("tstamp", "trip_id").distinct()
     return (load_points.join(keys, on=["tstamp", "trip_id"], how="left_anti")
             .select(*BREADCRUMB_COLUMNS))
 

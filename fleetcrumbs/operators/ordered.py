@@ -7,57 +7,58 @@ and an unpartitioned window sends everything to one task.
 
 Here the caller also names a *piece*: columns computed from each row that are
 non-decreasing along the ordering (for example ``ingest_seq div N`` or the
-15-minute slot of a timestamp).  Windows run per ``(group, piece)``, so a task
-holds at most one bounded piece.  Each piece is then reduced to its first and
-last row; a window over that small table hands every piece its neighbours'
-edge rows, which are joined back onto the rows at the piece edges only.
+15-minute slot of a timestamp).  The rows are windowed per ``(group, piece)``,
+so a task holds at most one bounded piece, and this is the only pass that
+shuffles and sorts the rows.  Each piece's edge values (its first and last
+row, its first and last non-null value, its size) come from a plain grouped
+aggregate over the same input, which combines on the map side; a window over
+that small table hands every piece what it needs from its neighbours, and it
+is joined back on ``(group, piece)``.
+
+The order columns must make rows unique within a group, and a piece must not
+mix null and non-null order values (put nulls in a piece of their own).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _PAY = "__pay"
 
 
-def _cols(names: Sequence[str | Column]) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in names]
+def _edge_window(group: list[str], piece: list[str]) -> Window:
+    return Window.partitionBy(*group).orderBy(*piece) if group else Window.orderBy(*piece)
 
 
 def with_neighbours(df: DataFrame, group: Sequence[str], piece: Sequence[str],
-                    order: Sequence[str | Column], values: Sequence[str],
+                    order: Sequence[str], values: Sequence[str],
                     prev_prefix: str = "prev_", next_prefix: str = "next_") -> DataFrame:
     """Add the previous and next row's ``values`` in the order of ``group`` rows.
 
-    The total order within a group is ``(piece, order)``; ``piece`` columns must
-    be non-null and non-decreasing along ``order``.  Adds ``<prev_prefix><v>``
-    and ``<next_prefix><v>`` for each value, plus booleans ``has_prev`` and
-    ``has_next`` (a neighbour exists in the same group).
+    The total order within a group is ``(piece, order)``.  Adds
+    ``<prev_prefix><v>`` and ``<next_prefix><v>`` for each value, plus booleans
+    ``has_prev`` and ``has_next`` (a neighbour exists in the same group).
     """
-    group, piece = list(group), list(piece)
+    group, piece, order = list(group), list(piece), list(order)
     keys = group + piece
-    w = Window.partitionBy(*keys).orderBy(*_cols(order))
     pay = F.struct(*[F.col(v) for v in values])
-    rows = (df.withColumn(_PAY, pay)
-            .withColumn("__prev", F.lag(_PAY).over(w))
-            .withColumn("__next", F.lead(_PAY).over(w))
-            .withColumn("__first", F.row_number().over(w) == 1)
-            .withColumn("__last", F.lead(F.lit(1)).over(w).isNull()))
+    key = F.struct(*[F.col(c) for c in order])
 
-    # First and last row of every piece; the rows are already clustered by
-    # (group, piece), so this aggregate adds no shuffle of the rows.
-    edges = (rows.where(F.col("__first") | F.col("__last"))
-             .groupBy(*keys)
-             .agg(F.first(F.when(F.col("__first"), F.col(_PAY)), ignorenulls=True).alias("__head"),
-                  F.first(F.when(F.col("__last"), F.col(_PAY)), ignorenulls=True).alias("__tail")))
-    ws = Window.partitionBy(*group).orderBy(*piece) if group else Window.orderBy(*piece)
+    edges = df.groupBy(*keys).agg(F.min_by(pay, key).alias("__head"), F.max_by(pay, key).alias("__tail"))
+    ws = _edge_window(group, piece)
     edges = edges.select(*keys,
                          F.lag("__tail").over(ws).alias("__carry_prev"),
                          F.lead("__head").over(ws).alias("__carry_next"))
 
+    w = Window.partitionBy(*keys).orderBy(*order)
+    rows = (df.withColumn(_PAY, pay)
+            .withColumn("__prev", F.lag(_PAY).over(w))
+            .withColumn("__next", F.lead(_PAY).over(w))
+            .withColumn("__first", F.row_number().over(w) == 1)
+            .withColumn("__last", F.lead(F.lit(1)).over(w).isNull()))
     joined = rows.join(edges, on=keys, how="left")
     prev = F.when(F.col("__first"), F.col("__carry_prev")).otherwise(F.col("__prev"))
     nxt = F.when(F.col("__last"), F.col("__carry_next")).otherwise(F.col("__next"))
@@ -72,35 +73,29 @@ def with_neighbours(df: DataFrame, group: Sequence[str], piece: Sequence[str],
 
 
 def with_forward_fill(df: DataFrame, group: Sequence[str], piece: Sequence[str],
-                      order: Sequence[str | Column], value: str, out: str,
+                      order: Sequence[str], value: str, out: str,
                       backfill_with_first: bool = True) -> DataFrame:
     """Add ``out``: ``value``, or the nearest earlier non-null ``value`` in order.
 
     With ``backfill_with_first``, rows before the group's first non-null value
     take that first value; a group with no value at all stays null.
     """
-    group, piece = list(group), list(piece)
+    group, piece, order = list(group), list(piece), list(order)
     keys = group + piece
-    w = Window.partitionBy(*keys).orderBy(*_cols(order))
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole_piece = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows = (df.withColumn("__fill", F.last(value, ignorenulls=True).over(upto))
-            .withColumn("__head_val", F.first(value, ignorenulls=True).over(whole_piece))
-            .withColumn("__last", F.lead(F.lit(1)).over(w).isNull()))
+    key = F.when(F.col(value).isNotNull(), F.struct(*[F.col(c) for c in order]))
 
-    # Per piece: its last non-null value (the running value on its last row)
-    # and its first non-null value.
-    pieces = rows.groupBy(*keys).agg(
-        F.first(F.when(F.col("__last"), F.col("__fill")), ignorenulls=True).alias("__tail_fill"),
-        F.first("__head_val", ignorenulls=True).alias("__head_val"))
-    ws = Window.partitionBy(*group).orderBy(*piece) if group else Window.orderBy(*piece)
+    pieces = df.groupBy(*keys).agg(F.max_by(F.col(value), key).alias("__tail"),
+                                   F.min_by(F.col(value), key).alias("__head"))
+    ws = _edge_window(group, piece)
     before = ws.rowsBetween(Window.unboundedPreceding, -1)
     whole = ws.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    pieces = pieces.select(
-        *keys,
-        F.last("__tail_fill", ignorenulls=True).over(before).alias("__carry"),
-        F.first("__head_val", ignorenulls=True).over(whole).alias("__group_first"))
+    pieces = pieces.select(*keys,
+                           F.last("__tail", ignorenulls=True).over(before).alias("__carry"),
+                           F.first("__head", ignorenulls=True).over(whole).alias("__group_first"))
 
+    upto = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding,
+                                                                 Window.currentRow)
+    rows = df.withColumn("__fill", F.last(value, ignorenulls=True).over(upto))
     filled = F.coalesce(F.col("__fill"), F.col("__carry"))
     if backfill_with_first:
         filled = F.coalesce(filled, F.col("__group_first"))
@@ -108,7 +103,7 @@ def with_forward_fill(df: DataFrame, group: Sequence[str], piece: Sequence[str],
             .select(*df.columns, filled.alias(out)))
 
 
-def with_row_number(df: DataFrame, piece: Sequence[str], order: Sequence[str | Column],
+def with_row_number(df: DataFrame, piece: Sequence[str], order: Sequence[str],
                     out: str, start: int = 1, group: Sequence[str] = ()) -> DataFrame:
     """Add ``out``: the row's position in the total order ``(piece, order)``, from ``start``.
 
@@ -116,14 +111,12 @@ def with_row_number(df: DataFrame, piece: Sequence[str], order: Sequence[str | C
     count of the earlier pieces of its ``group`` (of the whole frame when no
     group is given), taken from a table of one row per piece.
     """
-    group, piece = list(group), list(piece)
+    group, piece, order = list(group), list(piece), list(order)
     keys = group + piece
-    w = Window.partitionBy(*keys).orderBy(*_cols(order))
-    rows = df.withColumn("__rn", F.row_number().over(w))
-    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    ws = Window.partitionBy(*group).orderBy(*piece) if group else Window.orderBy(*piece)
-    before = ws.rowsBetween(Window.unboundedPreceding, -1)
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    before = _edge_window(group, piece).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*keys, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    rows = df.withColumn("__rn", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return (rows.join(offsets, on=keys, how="left")
             .select(*df.columns,
                     (F.col("__offset") + F.col("__rn") + F.lit(start - 1)).cast("bigint").alias(out)))

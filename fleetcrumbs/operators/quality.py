@@ -60,7 +60,7 @@ def check_monotonic_meters(decoded: DataFrame, piece_seconds: int = TRIP_PIECE_S
         F.when(F.col("ACT_TIME").isNull(), F.lit(_LAST_PIECE))
         .otherwise(F.floor(F.col("ACT_TIME") / F.lit(piece_seconds))).alias("__piece"))
     nb = with_neighbours(trips, group=["EVENT_NO_TRIP"], piece=["__piece"],
-                         order=[F.col("ACT_TIME").asc_nulls_last(), F.col("ingest_seq")],
+                         order=["ACT_TIME", "ingest_seq"],
                          values=["METERS"])
     bad = F.col("METERS").isNull() | (F.col("METERS") < F.col("prev_METERS"))
     return (nb.groupBy("EVENT_NO_TRIP")

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from fleetcrumbs.functions import styles
 from fleetcrumbs.operators import clean, derive, filters, model, quality
-from fleetcrumbs.plans import analyses, exports, loads
-from fleetcrumbs.session import scratch_path
+from fleetcrumbs.plans import analyses, exports, loads, summaries
+from fleetcrumbs.session import scratch_path, staged
 from fleetcrumbs.sinks.jdbc import JdbcTarget
 from fleetcrumbs.sinks.jdbc import jdbc_load as jdbc_bulk_load
 from fleetcrumbs.sinks.store import TableStore
@@ -42,8 +42,13 @@ def _decoded(spark: SparkSession, d: str) -> DataFrame:
     return messages.breadcrumb_decode(_table(spark, d, "crumb_messages"))
 
 
+def _decoded_once(spark: SparkSession, d: str) -> DataFrame:
+    """Decoded readings kept on shared storage: the ordered scans read them twice."""
+    return staged(_decoded(spark, d), "decoded")
+
+
 def _derived(spark: SparkSession, d: str) -> DataFrame:
-    return derive.derive_all(_decoded(spark, d))
+    return derive.derive_all(_decoded_once(spark, d), stage=staged)
 
 
 def _cleaned(spark: SparkSession, d: str) -> DataFrame:
@@ -88,6 +93,15 @@ def weekday_rush_hour(spark, d):
     return analyses.weekday_rush_hour(_table(spark, d, "breadcrumb"), _table(spark, d, "trip"))
 
 
+def trip_summary(spark, d):
+    return summaries.trip_summary(_table(spark, d, "breadcrumb"))
+
+
+def route_day_activity(spark, d):
+    trips = model.enrich_trips(_table(spark, d, "trip"), _table(spark, d, "stop_event"))
+    return summaries.route_day_activity(_table(spark, d, "breadcrumb"), trips)
+
+
 # --- map styles -------------------------------------------------------------
 
 
@@ -127,13 +141,13 @@ def parse_operating_date(spark, d):
 
 
 def fill_operating_date(spark, d):
-    parsed = derive.parse_operating_date(_decoded(spark, d))
+    parsed = derive.parse_operating_date(_decoded_once(spark, d))
     return derive.fill_operating_date(parsed).select("ingest_seq", "op_date", "filled")
 
 
 def _stamped(spark, d):
-    parsed = derive.parse_operating_date(_decoded(spark, d))
-    return derive.derive_timestamp(derive.fill_operating_date(parsed))
+    parsed = derive.parse_operating_date(_decoded_once(spark, d))
+    return staged(derive.derive_timestamp(derive.fill_operating_date(parsed)), "dated")
 
 
 def derive_timestamp(spark, d):
@@ -288,7 +302,7 @@ def check_zero_gps(spark, d):
 
 
 def check_monotonic_meters(spark, d):
-    return quality.check_monotonic_meters(_decoded(spark, d))
+    return quality.check_monotonic_meters(_decoded_once(spark, d))
 
 
 def check_one_vehicle(spark, d):
@@ -306,7 +320,7 @@ def check_trip_runs(spark, d):
 def validation_report(spark, d):
     """Write the findings table in a fresh store and return it."""
     store = TableStore(spark, scratch_path(spark, "findings"))
-    store.write_side("findings", quality.validation_report(_decoded(spark, d)), "report")
+    store.write_side("findings", quality.validation_report(_decoded_once(spark, d)), "report")
     return store.read_side("findings").drop("load_id")
 
 

@@ -61,11 +61,11 @@ def crumb_batch_load(spark: SparkSession, messages: DataFrame, store: TableStore
     """
     load_id = load_id or new_load_id("crumbs")
     decoding = with_crumb_decoding(messages)
-    decoded = decoding.where("decoded").select("ingest_seq", "arrival_ts", *CRUMB_FIELDS)
-
-    # Readings with their derived columns (the decoded fields included) feed
-    # every later step, so they are computed once and kept on reliable storage.
-    derived = _fixed(derive_all(decoded), "derived")
+    # The decoded readings are read twice by the date fill (piece edges and
+    # window) and the derived readings feed every later step, so each is
+    # computed once and kept on reliable storage.
+    decoded = _fixed(decoding.where("decoded").select("ingest_seq", "arrival_ts", *CRUMB_FIELDS), "decoded")
+    derived = _fixed(derive_all(decoded, stage=staged), "derived")
 
     store.write_side("findings", validation_report(derived), load_id)
     undecodable = decoding.where(~F.col("decoded")).select("ingest_seq", "value")

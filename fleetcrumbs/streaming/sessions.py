@@ -3,7 +3,10 @@
 A gap of exactly the limit stays in the session.  The batch form scans each
 vehicle's arrival order piece-wise (an hour of arrivals per piece), so the
 one vehicle that reports every second is spread over many tasks.  The
-streaming form uses ``session_window`` on ``arrival_ts`` keyed by vehicle.
+streaming form sessionizes each micro-batch the same way and carries one open
+session per vehicle between batches, so a drained stream equals the batch
+(a session window would hold the last session of each vehicle back until
+later data moved the watermark past it).
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcrumbs.operators.ordered import with_forward_fill, with_neighbours
+from fleetcrumbs.session import staged
 from fleetcrumbs.sources.messages import breadcrumb_decode
 
 GAP_SECONDS = 180
@@ -37,30 +41,61 @@ def idle_gap_batches(decoded: DataFrame, gap_seconds: int = GAP_SECONDS) -> Data
                  F.count(F.lit(1)).cast("bigint").alias("n_messages")))
 
 
+def _merge_with_open(new: DataFrame, open_prev: DataFrame | None, gap_seconds: int) -> DataFrame:
+    """Join each vehicle's open session from earlier batches to its first new session.
+
+    Sessions within one batch are already more than a gap apart, so only the
+    first new session of a vehicle can continue the open one.
+    """
+    if open_prev is None:
+        return new
+    first = new.groupBy("vehicle_id").agg(F.min("session_start").alias("__first"))
+    prev = (open_prev.select("vehicle_id", F.col("session_start").alias("__p_start"),
+                             F.col("session_last").alias("__p_last"), F.col("n_messages").alias("__p_n"))
+            .join(first, "vehicle_id"))
+    joins = (F.unix_micros("__first") - F.unix_micros("__p_last")) <= F.lit(gap_seconds * 1_000_000)
+    cont = prev.where(joins).select("vehicle_id", "__first", "__p_start", "__p_n")
+    j = new.join(cont, on=[new.vehicle_id == cont.vehicle_id, new.session_start == cont.__first], how="left")
+    merged = F.col("__p_start").isNotNull()
+    return j.select(new.vehicle_id,
+                    F.when(merged, F.col("__p_start")).otherwise(new.session_start).alias("session_start"),
+                    new.session_last,
+                    (new.n_messages + F.coalesce(F.col("__p_n"), F.lit(0))).cast("bigint").alias("n_messages"))
+
+
 def session_stream(spark: SparkSession, messages: DataFrame, out_folder: str, checkpoint: str,
                    gap_seconds: int = GAP_SECONDS, available_now: bool = True):
-    """Stream sessions in update mode into ``out_folder``, one update log row per change.
-
-    ``latest_sessions`` reads the log back as the current sessions, open ones
-    included, so a drained stream gives the batch result.  Arrivals are taken
-    to be in order per vehicle, so a session only ever grows at its end.
+    """Keep sessions up to date from a message stream, open ones included.
+
+    Each micro-batch is sessionized with :func:`idle_gap_batches`; its first
+    session per vehicle continues that vehicle's open session when the gap
+    allows.  Updated sessions are appended to ``<out_folder>/log`` under the
+    batch's epoch, and the last session of each vehicle is kept in
+    ``<out_folder>/open`` (one row per vehicle, the only state carried between
+    batches).  ``latest_sessions`` reads the current sessions back, so a
+    drained stream gives the batch result.  Arrivals are taken to be in order
+    per vehicle: a session only ever grows at its end.
     """
-    decoded = breadcrumb_decode(messages).where(F.col("VEHICLE_ID").isNotNull())
-    sessions = (decoded
-                .withWatermark("arrival_ts", f"{gap_seconds} seconds")
-                .groupBy(F.col("VEHICLE_ID").alias("vehicle_id"),
-                         F.session_window("arrival_ts", f"{gap_seconds} seconds").alias("w"))
-                .agg(F.min("arrival_ts").alias("session_start"),
-                     F.max("arrival_ts").alias("session_last"),
-                     F.count(F.lit(1)).cast("bigint").alias("n_messages")))
+    log_path, open_path = f"{out_folder}/log", f"{out_folder}/open"
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        (batch.select("vehicle_id", "session_start", "session_last", "n_messages",
-                      F.lit(epoch_id).cast("bigint").alias("epoch"))
+        new = idle_gap_batches(breadcrumb_decode(batch), gap_seconds)
+        try:
+            open_prev = spark.read.parquet(open_path)
+        except Exception:
+            open_prev = None
+        sessions = staged(_merge_with_open(new, open_prev, gap_seconds), "sessions")
+        (sessions.withColumn("epoch", F.lit(epoch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("epoch").parquet(out_folder))
-
-    writer = (sessions.writeStream.outputMode("update")
+         .partitionBy("epoch").parquet(log_path))
+        latest = sessions.groupBy("vehicle_id").agg(
+            F.max_by(F.struct("session_start", "session_last", "n_messages"), F.col("session_start")).alias("s"))
+        current = latest.select("vehicle_id", "s.*")
+        if open_prev is not None:
+            current = current.unionByName(open_prev.join(current.select("vehicle_id"), "vehicle_id", "left_anti"))
+        staged(current, "open-sessions").write.mode("overwrite").parquet(open_path)
+
+    writer = (messages.writeStream
               .option("checkpointLocation", checkpoint)
               .foreachBatch(handle))
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -72,7 +107,7 @@ def session_stream(spark: SparkSession, messages: DataFrame, out_folder: str, ch
 
 def latest_sessions(spark: SparkSession, out_folder: str) -> DataFrame:
     """Current sessions from the update log: the last update of each session."""
-    log = spark.read.parquet(out_folder)
+    log = spark.read.parquet(f"{out_folder}/log")
     latest = F.max_by(F.struct("session_last", "n_messages"), F.col("epoch"))
     return (log.groupBy("vehicle_id", "session_start").agg(latest.alias("__s"))
             .select("vehicle_id", "session_start", F.col("__s.session_last").alias("session_last"),
