@@ -8,7 +8,6 @@ outside them are skipped.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -136,10 +135,6 @@ def points_with_trip(points: DataFrame, trips: DataFrame) -> DataFrame:
         *BREADCRUMB_COLUMNS, "route_id", "vehicle_id", "service_key", "direction")
 
 
-def default_date(day: str | dt.date) -> dt.date:
-    return as_date(day)
-
-
 # --- reference SQL (DuckDB) ---------------------------------------------------
 
 def ellipsoid_distance_sql(lat0, lon0, lat: str = "latitude", lon: str = "longitude") -> str:
