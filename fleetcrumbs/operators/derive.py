@@ -17,7 +17,7 @@ from fleetcrumbs.functions.timecols import (clock_micros, event_timestamp,
 from fleetcrumbs.operators.ordered import with_forward_fill, with_neighbours
 
 # Rows per piece of the arrival-order scan that fills missing dates.
-FILL_PIECE_ROWS = 1 << 16
+FILL_PIECE_ROWS = 1 << 15
 # Seconds of event time per piece of a trip's time-ordered scan.
 TRIP_PIECE_SECONDS = 900
 _LAST_PIECE = (1 << 62)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fleetcrumbs.operators.filters import DEFAULT_WEATHER
 from fleetcrumbs.operators.ordered import with_row_number
 from fleetcrumbs.plans.analyses import LAYERS, Layer
-from fleetcrumbs.session import staged
+from fleetcrumbs.session import run_together, staged
 from fleetcrumbs.sinks.export import (collection_lines, geojson_collection,
                                       geojson_features, makes_feature, tsv_lines,
                                       write_lines)
@@ -54,15 +54,17 @@ def export_all_layers(spark: SparkSession, breadcrumb: DataFrame, trip: DataFram
     Returns one row per layer with its row count and feature count.  An empty
     result still writes both files (the GeoJSON as an empty collection).
     """
-    out = []
-    for name, layer in LAYERS.items():
+    def export(name: str, layer: Layer) -> tuple[str, int, int]:
         rows = staged(_feature_rows(layer, layer.rows(breadcrumb, trip)), f"layer-{name}")
         write_lines(tsv_lines(rows, layer.columns, layer.export_order), f"{out_dir}/{name}.tsv")
         write_lines(collection_lines(rows, layer.export_order, layer.columns),
                     f"{out_dir}/{name}.geojson")
         counts = rows.agg(F.count(F.lit(1)).alias("n_rows"),
                           F.count_if(makes_feature()).alias("n_features")).first()
-        out.append((name, int(counts["n_rows"]), int(counts["n_features"])))
+        return name, int(counts["n_rows"]), int(counts["n_features"])
+
+    # The layers are independent, so they are written by concurrent jobs.
+    out = run_together(*[(lambda n=name, l=layer: export(n, l)) for name, layer in LAYERS.items()])
     return spark.createDataFrame(out, "layer string, n_rows bigint, n_features bigint")
 
 

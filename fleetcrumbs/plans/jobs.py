@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from fleetcrumbs.functions import styles
 from fleetcrumbs.operators import clean, derive, filters, model, quality
 from fleetcrumbs.plans import analyses, exports, loads, summaries
+from fleetcrumbs.schemas import CRUMB_FIELDS
 from fleetcrumbs.session import scratch_path, staged
 from fleetcrumbs.sinks.jdbc import JdbcTarget
 from fleetcrumbs.sinks.jdbc import jdbc_load as jdbc_bulk_load
@@ -44,7 +45,8 @@ def _decoded(spark: SparkSession, d: str) -> DataFrame:
 
 def _decoded_once(spark: SparkSession, d: str) -> DataFrame:
     """Decoded readings kept on shared storage: the ordered scans read them twice."""
-    return staged(_decoded(spark, d), "decoded")
+    kept = staged(messages.decoding_to_keep(_table(spark, d, "crumb_messages")), "decoding")
+    return kept.where("decoded").select("ingest_seq", "arrival_ts", *CRUMB_FIELDS)
 
 
 def _derived(spark: SparkSession, d: str) -> DataFrame:

@@ -24,9 +24,9 @@ from fleetcrumbs.operators.clean import (MAX_SPEED, clean_points, crumb_rejects,
 from fleetcrumbs.operators.derive import derive_all
 from fleetcrumbs.operators.quality import (check_time_uniformity, check_trip_runs,
                                            validation_report)
-from fleetcrumbs.session import staged
+from fleetcrumbs.session import run_together, staged
 from fleetcrumbs.sinks.store import TableStore
-from fleetcrumbs.sources.messages import with_crumb_decoding, with_stop_decoding
+from fleetcrumbs.sources.messages import decoding_to_keep, with_stop_decoding
 from fleetcrumbs.schemas import CRUMB_FIELDS
 
 AUDIT_COLUMNS = ["received", "undecodable", "removed_speed", "removed_gps", "rejected",
@@ -60,17 +60,15 @@ def crumb_batch_load(spark: SparkSession, messages: DataFrame, store: TableStore
     the new trips, then the new points.
     """
     load_id = load_id or new_load_id("crumbs")
-    decoding = with_crumb_decoding(messages)
-    # The decoded readings are read twice by the date fill (piece edges and
-    # window) and the derived readings feed every later step, so each is
-    # computed once and kept on reliable storage.
-    decoded = _fixed(decoding.where("decoded").select("ingest_seq", "arrival_ts", *CRUMB_FIELDS), "decoded")
+    # Every message is parsed once and kept with its decoded flag; the date
+    # fill reads the decoded readings twice (piece edges and window) and the
+    # derived readings feed every later step, so each is computed once and
+    # kept on reliable storage.
+    decoding = _fixed(decoding_to_keep(messages), "decoding")
+    decoded = decoding.where("decoded").select("ingest_seq", "arrival_ts", *CRUMB_FIELDS)
     derived = _fixed(derive_all(decoded, stage=staged), "derived")
 
-    store.write_side("findings", validation_report(derived), load_id)
     undecodable = decoding.where(~F.col("decoded")).select("ingest_seq", "value")
-    store.write_side("rejects", crumb_rejects(messages, undecodable, derived, max_speed), load_id)
-
     cleaned = clean_points(derived, max_speed)
     checks = (check_time_uniformity(spark, cleaned)
               .select(F.lit("check_time_uniformity").alias("rule"),
@@ -80,15 +78,24 @@ def crumb_batch_load(spark: SparkSession, messages: DataFrame, store: TableStore
                            .select(F.lit("check_trip_runs").alias("rule"),
                                    F.to_json(F.struct("n_runs", "n_trips")).alias("observed"),
                                    F.col("interleaved").alias("flagged"))))
-    store.write_side("batch_checks", checks, load_id)
 
-    load_trips = model.dedupe_trips(cleaned)
-    load_points = model.dedupe_breadcrumbs(cleaned)
-    new_trips = _fixed(model.trip_insert_new(load_trips, store.read("trip")), "new-trips")
-    new_points = _fixed(model.breadcrumb_insert_new(load_points, store.read_days("breadcrumb", load_points)),
+    def append_new_rows():
+        load_trips = model.dedupe_trips(cleaned)
+        load_points = model.dedupe_breadcrumbs(cleaned)
+        trips = _fixed(model.trip_insert_new(load_trips, store.read("trip")), "new-trips")
+        points = _fixed(model.breadcrumb_insert_new(load_points, store.read_days("breadcrumb", load_points)),
                         "new-points")
-    store.append("trip", new_trips, load_id)
-    store.append("breadcrumb", new_points, load_id)
+        store.append("trip", trips, load_id)          # trips before the points that refer to them
+        store.append("breadcrumb", points, load_id)
+        return trips, points
+
+    # The side tables and the appends only read the derived readings, so they
+    # run as concurrent jobs.
+    (new_trips, new_points), *_ = run_together(
+        append_new_rows,
+        lambda: store.write_side("findings", validation_report(derived), load_id),
+        lambda: store.write_side("rejects", crumb_rejects(messages, undecodable, derived, max_speed), load_id),
+        lambda: store.write_side("batch_checks", checks, load_id))
 
     audit = _audit(spark, store, load_id, derived, cleaned, new_trips, new_points, max_speed)
     store.write_side("audit", audit, load_id)

@@ -64,3 +64,15 @@ def staged(df: DataFrame, kind: str = "stage") -> DataFrame:
     path = scratch_path(df.sparkSession, kind)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def run_together(*actions, max_workers: int = 4) -> list:
+    """Run independent Spark actions as concurrent jobs and return their results.
+
+    The jobs share the cluster; running them side by side overlaps their
+    scheduling and small final stages.  The first failure is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = [pool.submit(a) for a in actions]
+        return [f.result() for f in futures]

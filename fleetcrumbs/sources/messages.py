@@ -38,22 +38,33 @@ def with_crumb_decoding(messages: DataFrame) -> DataFrame:
     a quoted number, an array, invalid or empty text all fail.  Keys are
     case-sensitive and unknown keys are ignored.
     """
-    parsed = _crumb_parse(F.col("value"))
+    # The parse is its own projection: everything below reads its struct, so
+    # the optimizer keeps one parse per message instead of inlining it into
+    # the flag and each field.
     body = F.btrim(F.col("value"))
-    decoded = (
-        parsed.isNotNull()
-        & parsed[_CORRUPT].isNull()
-        & body.startswith("{")
-        & body.endswith("}")
-        & ~F.coalesce(F.col("value").rlike(_OPD_NOT_TEXT), F.lit(False))
-    )
-    return messages.select(
-        "ingest_seq", "arrival_ts", "value",
-        F.coalesce(decoded, F.lit(False)).alias("decoded"),
-        *[parsed[name].alias(name) for name in CRUMB_FIELDS],
+    shape_ok = (body.startswith("{") & body.endswith("}")
+                & ~F.coalesce(F.col("value").rlike(_OPD_NOT_TEXT), F.lit(False)))
+    parsed = messages.select("ingest_seq", "arrival_ts", "value", shape_ok.alias("__shape"),
+                             _crumb_parse(F.col("value")).alias("__j"))
+    j = F.col("__j")
+    decoded = F.coalesce(F.col("__shape") & j.isNotNull() & j[_CORRUPT].isNull(), F.lit(False))
+    return parsed.select(
+        "ingest_seq", "arrival_ts", "value", decoded.alias("decoded"),
+        *[j[name].alias(name) for name in CRUMB_FIELDS],
     )
 
 
+def decoding_to_keep(messages: DataFrame) -> DataFrame:
+    """``with_crumb_decoding`` for writing once: text kept only where decoding failed.
+
+    Written without a filter, the parse runs once per message; a filter over
+    the parse would be pushed below it and parse again.  Readers then filter
+    the written copy on ``decoded``.
+    """
+    return with_crumb_decoding(messages).withColumn(
+        "value", F.when(~F.col("decoded"), F.col("value")))
+
+
 def breadcrumb_decode(messages: DataFrame) -> DataFrame:
     """Typed readings of the messages that decode; one row per message."""
     return (with_crumb_decoding(messages)
