@@ -70,11 +70,29 @@ class DateCondition:
             return date_in_range(t, self.days[0], self.days[1])
         return date_in_range(t, self.days[0], None)
 
+    def day_column(self, day: str = "day") -> Column:
+        """The same condition on a stored calendar-day column (a partition column)."""
+        d = F.col(day)
+        if self.kind == "eq":
+            return d == F.lit(self.days[0])
+        if self.kind == "in":
+            return d.isin(self.days)
+        if self.kind == "between":
+            return d.between(F.lit(self.days[0]), F.lit(self.days[1]))
+        return d >= F.lit(self.days[0])
+
+    def on(self, points: DataFrame, ts: str = "tstamp") -> DataFrame:
+        """``points`` meeting the condition; a stored ``day`` column also prunes folders."""
+        cond = self.column(ts)
+        if "day" in points.columns:
+            cond = cond & self.day_column()
+        return points.where(cond)
+
 
 def date_filter(points: DataFrame, condition: DateCondition | None = None) -> DataFrame:
     """Points whose calendar date meets ``condition`` (default: 2023-01-09)."""
     condition = condition or DateCondition.equal("2023-01-09")
-    return points.where(condition.column()).select(*BREADCRUMB_COLUMNS)
+    return condition.on(points).select(*BREADCRUMB_COLUMNS)
 
 
 def in_box(box=DEFAULT_BOX) -> Column:

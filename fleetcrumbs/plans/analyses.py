@@ -40,7 +40,7 @@ def route_trip_window_rows(breadcrumb: DataFrame, trip: DataFrame, route_id: int
 def area_visitors_rows(breadcrumb: DataFrame, trip: DataFrame, service_key: str = "W",
                        day="2023-01-09", start="09:00:00", end="11:00:00",
                        box=(45.5095, 45.5115, -122.6850, -122.6820)) -> DataFrame:
-    in_time = breadcrumb.where(DateCondition.equal(day).column() & clock_window(start, end)).select(*POINT)
+    in_time = DateCondition.equal(day).on(breadcrumb).where(clock_window(start, end)).select(*POINT)
     keyed = trip.where(F.col("service_key") == F.lit(service_key)).select("trip_id")
     seen = in_time.where(in_box(box)).select("trip_id").distinct()
     qualifying = seen.join(keyed, on="trip_id", how="left_semi")
@@ -50,9 +50,8 @@ def area_visitors_rows(breadcrumb: DataFrame, trip: DataFrame, service_key: str
 def near_landmark_rows(breadcrumb: DataFrame, trip: DataFrame | None = None, day="2023-01-10",
                        before="11:00:00", centre=DEFAULT_CENTRE,
                        radius_m: float = DEFAULT_RADIUS_M) -> DataFrame:
-    return (breadcrumb.where(DateCondition.equal(day).column()
-                             & clock_window("00:00:00", before, end_inclusive=False)
-                             & near(centre, radius_m))
+    return (DateCondition.equal(day).on(breadcrumb)
+            .where(clock_window("00:00:00", before, end_inclusive=False) & near(centre, radius_m))
             .select(*POINT))
 
 
@@ -61,22 +60,22 @@ def weather_comparison_rows(breadcrumb: DataFrame, trip: DataFrame | None = None
                             end="13:00:00") -> DataFrame:
     labels = DEFAULT_WEATHER if labels is None else labels
     days = DateCondition.one_of(list(labels))
-    return (breadcrumb.where(days.column() & clock_window(start, end))
+    return (days.on(breadcrumb).where(clock_window(start, end))
             .select(*POINT, date_label(labels).alias("weather")))
 
 
 def service_day_area_rows(breadcrumb: DataFrame, trip: DataFrame, first="2023-01-15",
                           last="2023-01-21", start="07:00:00", end="09:00:00", box=DEFAULT_BOX,
                           service_keys: Sequence[str] = ("W", "S", "U")) -> DataFrame:
-    pts = breadcrumb.where(DateCondition.between(first, last).column()
-                           & clock_window(start, end) & in_box(box)).select(*POINT)
+    pts = (DateCondition.between(first, last).on(breadcrumb)
+           .where(clock_window(start, end) & in_box(box)).select(*POINT))
     trips = trip.where(F.col("service_key").isin(list(service_keys))).select("trip_id", "service_key")
     return pts.join(trips, on="trip_id", how="inner").select(*POINT, "service_key")
 
 
 def weekday_rush_hour_rows(breadcrumb: DataFrame, trip: DataFrame, service_key: str = "W",
                            first="2023-01-09", start="16:00:00", end="18:00:00") -> DataFrame:
-    pts = breadcrumb.where(DateCondition.on_or_after(first).column() & clock_window(start, end)).select(*POINT)
+    pts = DateCondition.on_or_after(first).on(breadcrumb).where(clock_window(start, end)).select(*POINT)
     trips = trip.where(F.col("service_key") == F.lit(service_key)).select("trip_id")
     return pts.join(trips, on="trip_id", how="left_semi")
 

@@ -100,7 +100,6 @@ def tsv_to_geojson(lines: DataFrame, out_dir: str | None = None) -> DataFrame:
         piece=["__block"], order=["line_no"], out="feature_no", start=0, group=["file_name"])
     if out_dir:
         docs = geojson_collection(feats, lines)
-        docs.select("file_name", "document").write.mode("overwrite") \
-            .partitionBy("file_name").text(out_dir)
+        docs.select("file_name", "document").write.partitionBy("file_name").text(out_dir)
     return numbered.select("file_name", F.col("feature_no").cast("int"), "longitude", "latitude",
                            "speed", "properties")

@@ -19,6 +19,7 @@ from fleetcrumbs.operators import clean, derive, filters, model, quality
 from fleetcrumbs.plans import analyses, exports, loads, summaries
 from fleetcrumbs.schemas import CRUMB_FIELDS
 from fleetcrumbs.session import scratch_path, staged
+from fleetcrumbs.sinks import export as export_sink
 from fleetcrumbs.sinks.jdbc import JdbcTarget
 from fleetcrumbs.sinks.jdbc import jdbc_load as jdbc_bulk_load
 from fleetcrumbs.sinks.store import TableStore
@@ -252,7 +253,7 @@ def trip_insert_new(spark, d):
     """Append the load's unseen trips to a store seeded with the stored trips."""
     store = TableStore(spark, scratch_path(spark, "trips"))
     store.append("trip", _table(spark, d, "trip"), "seed")
-    new = loads._fixed(model.trip_insert_new(model.dedupe_trips(_cleaned(spark, d)), store.read("trip")))
+    new = staged(model.trip_insert_new(model.dedupe_trips(_cleaned(spark, d)), store.read("trip")))
     store.append("trip", new, "load")
     return store.appended("trip", "load")
 
@@ -262,7 +263,7 @@ def breadcrumb_insert_new(spark, d):
     store = TableStore(spark, scratch_path(spark, "points"))
     store.append("breadcrumb", _table(spark, d, "breadcrumb"), "seed")
     points = model.dedupe_breadcrumbs(_cleaned(spark, d))
-    new = loads._fixed(model.breadcrumb_insert_new(points, store.read("breadcrumb")))
+    new = staged(model.breadcrumb_insert_new(points, store.read("breadcrumb")))
     store.append("breadcrumb", new, "load")
     return store.appended("breadcrumb", "load")
 
@@ -275,7 +276,7 @@ def stop_event_insert_new(spark, d):
     """Append first stop events of unseen trips to a store seeded with the stored events."""
     store = TableStore(spark, scratch_path(spark, "stops"))
     store.append("stop_event", _table(spark, d, "stop_event"), "seed")
-    new = loads._fixed(model.stop_event_insert_new(_decoded_stops(spark, d), store.read("stop_event")))
+    new = staged(model.stop_event_insert_new(_decoded_stops(spark, d), store.read("stop_event")))
     store.append("stop_event", new, "load")
     return store.appended("stop_event", "load")
 
@@ -414,7 +415,7 @@ def _published_crumbs(spark, d, folder: str) -> DataFrame:
     """Publish rostered payloads as messages into ``folder``; return them as written."""
     roster = _table(spark, d, "roster")
     msgs = landed.crumb_payload_publish(_table(spark, d, "crumb_payloads"), roster)
-    msgs.write.mode("overwrite").parquet(folder)
+    msgs.write.parquet(folder)
     return spark.read.parquet(folder)
 
 
@@ -424,9 +425,9 @@ def crumb_payload_publish(spark, d):
     published = _published_crumbs(spark, d, f"{out}/messages")
     roster = _table(spark, d, "roster")
     landed.failed_vehicles(roster, _table(spark, d, "crumb_payloads")) \
-        .write.mode("overwrite").parquet(f"{out}/failed_vehicles")
+        .write.parquet(f"{out}/failed_vehicles")
     landed.message_counts(landed.roster_read(roster), published) \
-        .write.mode("overwrite").parquet(f"{out}/message_counts")
+        .write.parquet(f"{out}/message_counts")
     return published.select("ingest_seq", "fetch_id", "vehicle_id", "element_no", "value")
 
 
@@ -457,7 +458,7 @@ def stop_html_first_row(spark, d):
 
 def _published_stops(spark, d, folder: str) -> DataFrame:
     msgs = stop_pages.stop_page_publish(_table(spark, d, "stop_pages"), _table(spark, d, "roster"))
-    msgs.write.mode("overwrite").parquet(folder)
+    msgs.write.parquet(folder)
     return spark.read.parquet(folder)
 
 
@@ -467,11 +468,11 @@ def stop_page_publish(spark, d):
     published = _published_stops(spark, d, f"{out}/messages")
     roster = _table(spark, d, "roster")
     stop_pages.stop_page_failures(_table(spark, d, "stop_pages"), roster) \
-        .write.mode("overwrite").parquet(f"{out}/page_failures")
+        .write.parquet(f"{out}/page_failures")
     per_vehicle = published.join(_table(spark, d, "stop_pages").select("page_id", "vehicle_id"),
                                  on="page_id", how="inner")
     landed.message_counts(landed.roster_read(roster), per_vehicle) \
-        .write.mode("overwrite").parquet(f"{out}/message_counts")
+        .write.parquet(f"{out}/message_counts")
     return published.select("ingest_seq", "page_id", "section_no", "trip_id", "value")
 
 
@@ -520,20 +521,17 @@ def tsv_points_read(spark, d):
 
 
 def geojson_features(spark, d):
-    from fleetcrumbs.sinks.export import geojson_features as features
-    return features(tsv.tsv_points_read(_table(spark, d, "tsv_lines")))
+    return export_sink.geojson_features(tsv.tsv_points_read(_table(spark, d, "tsv_lines")))
 
 
 def geojson_collection(spark, d):
     """One document per point file; the documents are written as a folder per file."""
-    from fleetcrumbs.sinks.export import geojson_collection as collection
-    from fleetcrumbs.sinks.export import geojson_features as features
     lines = _table(spark, d, "tsv_lines")
-    docs = collection(features(tsv.tsv_points_read(lines)), lines)
+    docs = export_sink.geojson_collection(export_sink.geojson_features(tsv.tsv_points_read(lines)), lines)
     out = scratch_path(spark, "collections")
-    docs.write.mode("overwrite").parquet(out)
+    docs.write.parquet(out)
     written = spark.read.parquet(out)
-    written.select("file_name", "document").write.mode("overwrite").partitionBy("file_name").text(out + "-docs")
+    written.select("file_name", "document").write.partitionBy("file_name").text(out + "-docs")
     return written
 
 

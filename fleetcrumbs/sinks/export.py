@@ -72,7 +72,7 @@ def tsv_lines(rows: DataFrame, columns: Sequence[str], order: Sequence[str]) ->
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write ``(line_no, line)`` as a text folder whose part files, in name order, are the file."""
     lines.repartitionByRange("line_no").sortWithinPartitions("line_no") \
-        .select("line").write.mode("overwrite").text(path)
+        .select("line").write.text(path)
 
 
 def read_document(path: str) -> str:

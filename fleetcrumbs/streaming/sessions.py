@@ -11,6 +11,9 @@ later data moved the watermark past it).
 
 from __future__ import annotations
 
+import time
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,9 +73,10 @@ def session_stream(spark: SparkSession, messages: DataFrame, out_folder: str, ch
     Each micro-batch is sessionized with :func:`idle_gap_batches`; its first
     session per vehicle continues that vehicle's open session when the gap
     allows.  Updated sessions are appended to ``<out_folder>/log`` under the
-    batch's epoch, and the last session of each vehicle is kept in
-    ``<out_folder>/open`` (one row per vehicle, the only state carried between
-    batches).  ``latest_sessions`` reads the current sessions back, so a
+    batch's epoch, and the last session of each vehicle is appended to
+    ``<out_folder>/open`` under the same epoch (one row per vehicle, the only
+    state carried between batches).  Nothing is overwritten: a replayed epoch
+    writes a newer attempt and readers take the latest.  ``latest_sessions`` reads the current sessions back, so a
     drained stream gives the batch result.  Arrivals are taken to be in order
     per vehicle: a session only ever grows at its end.
     """
@@ -80,20 +84,18 @@ def session_stream(spark: SparkSession, messages: DataFrame, out_folder: str, ch
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         new = idle_gap_batches(breadcrumb_decode(batch), gap_seconds)
-        try:
-            open_prev = spark.read.parquet(open_path)
-        except Exception:
-            open_prev = None
+        open_prev = _open_before(spark, open_path, epoch_id)
         sessions = staged(_merge_with_open(new, open_prev, gap_seconds), "sessions")
-        (sessions.withColumn("epoch", F.lit(epoch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("epoch").parquet(log_path))
+        attempt = f"{time.time_ns():020d}"
+        (sessions.withColumn("epoch", F.lit(epoch_id).cast("bigint")).withColumn("attempt", F.lit(attempt))
+         .write.mode("append").partitionBy("epoch").parquet(log_path))
         latest = sessions.groupBy("vehicle_id").agg(
             F.max_by(F.struct("session_start", "session_last", "n_messages"), F.col("session_start")).alias("s"))
         current = latest.select("vehicle_id", "s.*")
         if open_prev is not None:
             current = current.unionByName(open_prev.join(current.select("vehicle_id"), "vehicle_id", "left_anti"))
-        staged(current, "open-sessions").write.mode("overwrite").parquet(open_path)
+        (current.withColumn("epoch", F.lit(epoch_id).cast("bigint")).withColumn("attempt", F.lit(attempt))
+         .write.mode("append").partitionBy("epoch").parquet(open_path))
 
     writer = (messages.writeStream
               .option("checkpointLocation", checkpoint)
@@ -105,9 +107,28 @@ def session_stream(spark: SparkSession, messages: DataFrame, out_folder: str, ch
     return query
 
 
+def _latest_attempts(df: DataFrame) -> DataFrame:
+    """Rows of the latest attempt of each epoch (a replayed epoch writes a newer one)."""
+    last = df.groupBy("epoch").agg(F.max("attempt").alias("__last"))
+    return df.join(last, "epoch").where(F.col("attempt") == F.col("__last")).drop("__last")
+
+
+def _open_before(spark: SparkSession, open_path: str, epoch_id: int) -> DataFrame | None:
+    """The open sessions as left by the latest epoch before ``epoch_id`` (None at the start)."""
+    try:
+        states = spark.read.parquet(open_path).where(F.col("epoch") < epoch_id)
+    except AnalysisException:
+        return None
+    latest = states.agg(F.max("epoch")).first()[0]
+    if latest is None:
+        return None
+    return (_latest_attempts(states.where(F.col("epoch") == latest))
+            .select("vehicle_id", "session_start", "session_last", "n_messages"))
+
+
 def latest_sessions(spark: SparkSession, out_folder: str) -> DataFrame:
     """Current sessions from the update log: the last update of each session."""
-    log = spark.read.parquet(f"{out_folder}/log")
+    log = _latest_attempts(spark.read.parquet(f"{out_folder}/log"))
     latest = F.max_by(F.struct("session_last", "n_messages"), F.col("epoch"))
     return (log.groupBy("vehicle_id", "session_start").agg(latest.alias("__s"))
             .select("vehicle_id", "session_start", F.col("__s.session_last").alias("session_last"),

@@ -117,3 +117,13 @@ def test_idle_gap_edges(spark):
     df = spark.createDataFrame(rows, "ingest_seq long, arrival_ts timestamp, VEHICLE_ID long")
     got = sorted((r.session_start, r.n_messages) for r in idle_gap_batches(df).collect())
     assert got == [(t0, 2), (t0 + dt.timedelta(seconds=361), 1)]
+
+
+def test_store_points_prune_days_and_keep_results(spark, small):
+    from fleetcrumbs.plans import analyses
+    store = jobs.new_store(spark, small)
+    df = analyses.weekday_rush_hour(store.read_points(), store.read("trip"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan
+    plain = analyses.weekday_rush_hour(read_table(spark, small, "breadcrumb"), read_table(spark, small, "trip"))
+    assert sorted(df.collect()) == sorted(plain.collect()) and df.count() > 0
