@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetcrumbs.functions.timecols import (clock_micros, event_timestamp,
                                             operating_date, service_day)
-from fleetcrumbs.operators.ordered import with_forward_fill, with_neighbours
+from fleetcrumbs.operators.ordered import coarse_range, with_forward_fill, with_neighbours
 
 # Rows per piece of the arrival-order scan that fills missing dates.
 FILL_PIECE_ROWS = 1 << 15
@@ -39,7 +39,7 @@ def fill_operating_date(parsed: DataFrame, piece_rows: int = FILL_PIECE_ROWS) ->
     pieced = (parsed.withColumnRenamed("op_date", "__op_date_raw")
               .withColumn("__fill_piece", F.floor(F.col("ingest_seq") / F.lit(piece_rows))))
     filled = with_forward_fill(pieced, group=[], piece=["__fill_piece"], order=["ingest_seq"],
-                               value="__op_date_raw", out="op_date")
+                               value="__op_date_raw", out="op_date", coarse=[coarse_range("__fill_piece")])
     return (filled.withColumn("filled", F.col("__op_date_raw").isNull())
             .drop("__op_date_raw", "__fill_piece"))
 

@@ -17,30 +17,57 @@ is joined back on ``(group, piece)``.
 
 The order columns must make rows unique within a group, and a piece must not
 mix null and non-null order values (put nulls in a piece of their own).
+
+The table of pieces grows with the data, about four orders of magnitude
+slower than the rows.  When it has no group it would be windowed in one task,
+so callers of a batch-wide scan also name ``coarse``: columns computed from the
+piece columns that are non-decreasing along the piece order (for example the
+day of a minute piece).  The piece table is then windowed per coarse range,
+and a second table of one row per coarse range carries values across range
+edges, the same step one level up.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _PAY = "__pay"
+COARSE_PIECES = 4096  # pieces per coarse range of a numbered piece column
+HOUR_MICROS = 3_600_000_000
+
+
+def coarse_range(piece: str, width: int = COARSE_PIECES) -> Column:
+    """Ranges of ``width`` consecutive values of an integral piece column."""
+    return F.floor(F.col(piece) / F.lit(width))
+
+
+def hour_range(ts: str) -> Column:
+    """The epoch hour of a timestamp piece column, whatever the session time zone."""
+    return F.floor(F.unix_micros(F.col(ts)) / F.lit(HOUR_MICROS))
 
 
 def _edge_window(group: list[str], piece: list[str]) -> Window:
     return Window.partitionBy(*group).orderBy(*piece) if group else Window.orderBy(*piece)
 
 
+def _with_coarse(pieces: DataFrame, coarse: Sequence[Column]) -> tuple[DataFrame, list[str]]:
+    names = [f"__coarse{i}" for i in range(len(coarse))]
+    return pieces.select("*", *[c.alias(n) for c, n in zip(coarse, names)]), names
+
+
 def with_neighbours(df: DataFrame, group: Sequence[str], piece: Sequence[str],
                     order: Sequence[str], values: Sequence[str],
-                    prev_prefix: str = "prev_", next_prefix: str = "next_") -> DataFrame:
+                    prev_prefix: str = "prev_", next_prefix: str = "next_",
+                    coarse: Sequence[Column] = ()) -> DataFrame:
     """Add the previous and next row's ``values`` in the order of ``group`` rows.
 
     The total order within a group is ``(piece, order)``.  Adds
     ``<prev_prefix><v>`` and ``<next_prefix><v>`` for each value, plus booleans
     ``has_prev`` and ``has_next`` (a neighbour exists in the same group).
+    ``coarse`` ranges the table of pieces (see the module notes).
     """
     group, piece, order = list(group), list(piece), list(order)
     keys = group + piece
@@ -48,10 +75,27 @@ def with_neighbours(df: DataFrame, group: Sequence[str], piece: Sequence[str],
     key = F.struct(*[F.col(c) for c in order])
 
     edges = df.groupBy(*keys).agg(F.min_by(pay, key).alias("__head"), F.max_by(pay, key).alias("__tail"))
-    ws = _edge_window(group, piece)
-    edges = edges.select(*keys,
-                         F.lag("__tail").over(ws).alias("__carry_prev"),
-                         F.lead("__head").over(ws).alias("__carry_next"))
+    if coarse:
+        # A piece's head and tail are never null, so a missing neighbour inside
+        # a coarse range means the range starts or ends there.
+        edges, cs = _with_coarse(edges, coarse)
+        pkey = F.struct(*[F.col(c) for c in piece])
+        wl = Window.partitionBy(*group, *cs).orderBy(*piece)
+        tops = edges.groupBy(*group, *cs).agg(F.min_by("__head", pkey).alias("__ch"),
+                                              F.max_by("__tail", pkey).alias("__ct"))
+        wc = _edge_window(group, cs)
+        tops = tops.select(*group, *cs, F.lag("__ct").over(wc).alias("__cp"),
+                           F.lead("__ch").over(wc).alias("__cn"))
+        edges = (edges.select(*keys, *cs, F.lag("__tail").over(wl).alias("__lp"),
+                              F.lead("__head").over(wl).alias("__ln"))
+                 .join(tops, on=group + cs, how="left")
+                 .select(*keys, F.coalesce("__lp", "__cp").alias("__carry_prev"),
+                         F.coalesce("__ln", "__cn").alias("__carry_next")))
+    else:
+        ws = _edge_window(group, piece)
+        edges = edges.select(*keys,
+                             F.lag("__tail").over(ws).alias("__carry_prev"),
+                             F.lead("__head").over(ws).alias("__carry_next"))
 
     w = Window.partitionBy(*keys).orderBy(*order)
     rows = (df.withColumn(_PAY, pay)
@@ -74,11 +118,13 @@ def with_neighbours(df: DataFrame, group: Sequence[str], piece: Sequence[str],
 
 def with_forward_fill(df: DataFrame, group: Sequence[str], piece: Sequence[str],
                       order: Sequence[str], value: str, out: str,
-                      backfill_with_first: bool = True) -> DataFrame:
+                      backfill_with_first: bool = True,
+                      coarse: Sequence[Column] = ()) -> DataFrame:
     """Add ``out``: ``value``, or the nearest earlier non-null ``value`` in order.
 
     With ``backfill_with_first``, rows before the group's first non-null value
     take that first value; a group with no value at all stays null.
+    ``coarse`` ranges the table of pieces (see the module notes).
     """
     group, piece, order = list(group), list(piece), list(order)
     keys = group + piece
@@ -86,12 +132,29 @@ def with_forward_fill(df: DataFrame, group: Sequence[str], piece: Sequence[str],
 
     pieces = df.groupBy(*keys).agg(F.max_by(F.col(value), key).alias("__tail"),
                                    F.min_by(F.col(value), key).alias("__head"))
-    ws = _edge_window(group, piece)
-    before = ws.rowsBetween(Window.unboundedPreceding, -1)
-    whole = ws.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    pieces = pieces.select(*keys,
-                           F.last("__tail", ignorenulls=True).over(before).alias("__carry"),
-                           F.first("__head", ignorenulls=True).over(whole).alias("__group_first"))
+    if coarse:
+        pieces, cs = _with_coarse(pieces, coarse)
+        pkey = F.struct(*[F.col(c) for c in piece])
+        local = Window.partitionBy(*group, *cs).orderBy(*piece).rowsBetween(Window.unboundedPreceding, -1)
+        tops = pieces.groupBy(*group, *cs).agg(
+            F.max_by("__tail", F.when(F.col("__tail").isNotNull(), pkey)).alias("__ct"),
+            F.min_by("__head", F.when(F.col("__head").isNotNull(), pkey)).alias("__ch"))
+        wc = _edge_window(group, cs)
+        tops = tops.select(
+            *group, *cs,
+            F.last("__ct", ignorenulls=True).over(wc.rowsBetween(Window.unboundedPreceding, -1)).alias("__cp"),
+            F.first("__ch", ignorenulls=True)
+            .over(wc.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("__group_first"))
+        pieces = (pieces.select(*keys, *cs, F.last("__tail", ignorenulls=True).over(local).alias("__lp"))
+                  .join(tops, on=group + cs, how="left")
+                  .select(*keys, F.coalesce("__lp", "__cp").alias("__carry"), "__group_first"))
+    else:
+        ws = _edge_window(group, piece)
+        before = ws.rowsBetween(Window.unboundedPreceding, -1)
+        whole = ws.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        pieces = pieces.select(*keys,
+                               F.last("__tail", ignorenulls=True).over(before).alias("__carry"),
+                               F.first("__head", ignorenulls=True).over(whole).alias("__group_first"))
 
     upto = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding,
                                                                  Window.currentRow)
@@ -104,18 +167,30 @@ def with_forward_fill(df: DataFrame, group: Sequence[str], piece: Sequence[str],
 
 
 def with_row_number(df: DataFrame, piece: Sequence[str], order: Sequence[str],
-                    out: str, start: int = 1, group: Sequence[str] = ()) -> DataFrame:
+                    out: str, start: int = 1, group: Sequence[str] = (),
+                    coarse: Sequence[Column] = ()) -> DataFrame:
     """Add ``out``: the row's position in the total order ``(piece, order)``, from ``start``.
 
     Rows are numbered within each piece; each piece's offset is the running
     count of the earlier pieces of its ``group`` (of the whole frame when no
-    group is given), taken from a table of one row per piece.
+    group is given), taken from a table of one row per piece, ranged by
+    ``coarse`` (see the module notes).
     """
     group, piece, order = list(group), list(piece), list(order)
     keys = group + piece
     sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    before = _edge_window(group, piece).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*keys, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    if coarse:
+        sizes, cs = _with_coarse(sizes, coarse)
+        local = Window.partitionBy(*group, *cs).orderBy(*piece).rowsBetween(Window.unboundedPreceding, -1)
+        tops = sizes.groupBy(*group, *cs).agg(F.sum("__n").alias("__cn"))
+        wc = _edge_window(group, cs).rowsBetween(Window.unboundedPreceding, -1)
+        tops = tops.select(*group, *cs, F.coalesce(F.sum("__cn").over(wc), F.lit(0)).alias("__co"))
+        offsets = (sizes.select(*keys, *cs, F.coalesce(F.sum("__n").over(local), F.lit(0)).alias("__lo"))
+                   .join(tops, on=group + cs, how="left")
+                   .select(*keys, (F.col("__lo") + F.col("__co")).alias("__offset")))
+    else:
+        before = _edge_window(group, piece).rowsBetween(Window.unboundedPreceding, -1)
+        offsets = sizes.select(*keys, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
     rows = df.withColumn("__rn", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return (rows.join(offsets, on=keys, how="left")
             .select(*df.columns,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcrumbs.operators.derive import event_second
-from fleetcrumbs.operators.ordered import with_neighbours
+from fleetcrumbs.operators.ordered import coarse_range, with_neighbours
 
 REQUIRED_FIELDS = ("EVENT_NO_TRIP", "VEHICLE_ID", "ACT_TIME", "OPD_DATE")
 ACT_TIME_MIN = 0
@@ -105,7 +105,8 @@ def check_trip_runs(cleaned: DataFrame, piece_seconds: int = RUN_PIECE_SECONDS)
     rows = cleaned.select("trip_id", "tstamp", "ingest_seq",
                           F.floor(event_second(F.col("tstamp")) / F.lit(piece_seconds)).alias("__piece"))
     nb = with_neighbours(rows, group=[], piece=["__piece"],
-                         order=["tstamp", "trip_id", "ingest_seq"], values=["trip_id"])
+                         order=["tstamp", "trip_id", "ingest_seq"], values=["trip_id"],
+                         coarse=[coarse_range("__piece", max(1, 86400 // piece_seconds))])
     starts = ~F.col("has_prev") | (F.col("prev_trip_id") != F.col("trip_id"))
     both = nb.agg(F.count_if(starts).alias("n_runs"), F.count_distinct("trip_id").alias("n_trips"))
     return both.select(

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from fleetcrumbs.functions.styles import is_finite, truncated_speed
 from fleetcrumbs.operators.derive import event_second
-from fleetcrumbs.operators.ordered import with_row_number
+from fleetcrumbs.operators.ordered import coarse_range, with_row_number
 
 TSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 FEATURE_PROPERTIES = ("tstamp", "trip_id", "direction", "service_key", "weather")
@@ -45,26 +45,31 @@ def tsv_line(df: DataFrame, columns: Sequence[str]) -> Column:
     return F.concat_ws("\t", *[tsv_field(F.col(c), types[c]) for c in columns])
 
 
-def order_pieces(df: DataFrame, order: Sequence[str]) -> tuple[DataFrame, list[str]]:
+def order_pieces(df: DataFrame, order: Sequence[str]) -> tuple[DataFrame, list[str], list[Column]]:
     """Numbering pieces that follow ``order``: its leading key, with time cut into hours.
 
+    Also returns the coarse ranges of those pieces: days of hours, or ranges of
+    an integral leading key (none for other keys).
     ``order`` must start with ``tstamp`` or with a non-null key column.
     """
     if not order:
         raise ValueError("an order is needed to number rows")
     hour = F.coalesce(F.floor(event_second(F.col("tstamp")) / 3600), F.lit(-1))
     if order[0] == "tstamp":
-        return df.withColumn("__hour", hour), ["__hour"]
+        return df.withColumn("__hour", hour), ["__hour"], [coarse_range("__hour", 24)]
+    integral = isinstance(df.schema[order[0]].dataType, T.IntegralType)
+    key_range = [coarse_range(order[0])] if integral else []
     if len(order) > 1 and order[1] == "tstamp":
-        return df.withColumn("__hour", hour), [order[0], "__hour"]
-    return df, [order[0]]
+        return df.withColumn("__hour", hour), [order[0], "__hour"], key_range
+    return df, [order[0]], key_range
 
 
 def tsv_lines(rows: DataFrame, columns: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The lines of the TSV file of ``rows``: ``line_no`` 1 is the header, then rows in ``order``."""
     spark = rows.sparkSession
-    prepared, pieces = order_pieces(rows.withColumn("__line", tsv_line(rows, columns)), order)
-    numbered = with_row_number(prepared, piece=pieces, order=list(order), out="line_no", start=2)
+    prepared, pieces, coarse = order_pieces(rows.withColumn("__line", tsv_line(rows, columns)), order)
+    numbered = with_row_number(prepared, piece=pieces, order=list(order), out="line_no", start=2,
+                               coarse=coarse)
     header = spark.createDataFrame([(1, "\t".join(columns))], "line_no bigint, line string")
     return header.unionByName(numbered.select("line_no", F.col("__line").alias("line")))
 
@@ -120,8 +125,8 @@ def collection_lines(points: DataFrame, order: Sequence[str],
     """
     spark = points.sparkSession
     feats = points.where(makes_feature()).withColumn("__feature", feature_json(points, columns))
-    prepared, pieces = order_pieces(feats, order)
-    numbered = with_row_number(prepared, piece=pieces, order=list(order), out="__n", start=1)
+    prepared, pieces, coarse = order_pieces(feats, order)
+    numbered = with_row_number(prepared, piece=pieces, order=list(order), out="__n", start=1, coarse=coarse)
     body = numbered.select((F.col("__n") + 1).alias("line_no"),
                            F.concat(F.when(F.col("__n") > 1, F.lit(",")).otherwise(F.lit("")),
                                     F.col("__feature")).alias("line"))

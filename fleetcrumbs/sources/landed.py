@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetcrumbs.functions.timecols import utc_date
-from fleetcrumbs.operators.ordered import with_row_number
+from fleetcrumbs.operators.ordered import hour_range, with_row_number
 
 # Characters trimmed from both ends of a vehicle id: space, tab, CR, LF.
 ID_WHITESPACE = " \t\r\n"
@@ -66,7 +66,7 @@ def crumb_payload_publish(payloads: DataFrame, roster: DataFrame) -> DataFrame:
              .select("fetch_id", "vehicle_id", "fetched_at",
                      F.posexplode("__elems").alias("element_no", "value")))
     numbered = with_row_number(elems, piece=["fetched_at", "fetch_id"], order=["element_no"],
-                               out="ingest_seq", start=0)
+                               out="ingest_seq", start=0, coarse=[hour_range("fetched_at")])
     return numbered.select("ingest_seq", "fetch_id", "vehicle_id",
                            F.col("element_no").cast("int"), "value", "fetched_at")
 

@@ -76,6 +76,55 @@ def test_row_numbers(spark, rows, piece_size):
     assert {r.seq: r.n for r in whole.collect()} == {i: pos + 1 for pos, i in enumerate(ordered)}
 
 
+
+def brute_groups(rows, grouped):
+    """Row indexes per group in (k, seq) order; one group of all rows when not grouped."""
+    return brute_order(rows) if grouped else {0: sorted(range(len(rows)), key=lambda i: (rows[i][1], i))}
+
+
+def coarse_of(coarse_size):
+    return [F.floor(F.col("piece") / F.lit(coarse_size))]
+
+
+@SETTINGS
+@given(rows=ROWS, piece_size=st.integers(1, 12), coarse_size=st.integers(1, 5), grouped=st.booleans())
+def test_neighbours_over_coarse_ranges(spark, rows, piece_size, coarse_size, grouped):
+    df = with_neighbours(frame(spark, rows, piece_size), group=["g"] if grouped else [], piece=["piece"],
+                         order=["k", "seq"], values=["seq"], coarse=coarse_of(coarse_size))
+    got = {r.seq: (r.prev_seq, r.next_seq) for r in df.collect()}
+    want = {}
+    for idxs in brute_groups(rows, grouped).values():
+        for pos, i in enumerate(idxs):
+            want[i] = (idxs[pos - 1] if pos > 0 else None, idxs[pos + 1] if pos + 1 < len(idxs) else None)
+    assert got == want
+
+
+@SETTINGS
+@given(rows=ROWS, piece_size=st.integers(1, 12), coarse_size=st.integers(1, 5), grouped=st.booleans())
+def test_forward_fill_over_coarse_ranges(spark, rows, piece_size, coarse_size, grouped):
+    df = with_forward_fill(frame(spark, rows, piece_size), group=["g"] if grouped else [], piece=["piece"],
+                           order=["k", "seq"], value="v", out="filled", coarse=coarse_of(coarse_size))
+    got = {r.seq: r.filled for r in df.collect()}
+    want = {}
+    for idxs in brute_groups(rows, grouped).values():
+        values = [rows[i][2] for i in idxs]
+        first = next((v for v in values if v is not None), None)
+        last = None
+        for i, v in zip(idxs, values):
+            last = v if v is not None else last
+            want[i] = last if last is not None else first
+    assert got == want
+
+
+@SETTINGS
+@given(rows=ROWS, piece_size=st.integers(1, 12), coarse_size=st.integers(1, 5), grouped=st.booleans())
+def test_row_numbers_over_coarse_ranges(spark, rows, piece_size, coarse_size, grouped):
+    df = with_row_number(frame(spark, rows, piece_size), piece=["piece"], order=["k", "seq"], out="n",
+                         start=1, group=["g"] if grouped else [], coarse=coarse_of(coarse_size))
+    got = {r.seq: r.n for r in df.collect()}
+    want = {i: pos + 1 for idxs in brute_groups(rows, grouped).values() for pos, i in enumerate(idxs)}
+    assert got == want
+
 def test_partitioning_does_not_change_derived_readings(spark, small):
     from fleetcrumbs.operators.derive import derive_all
     from fleetcrumbs.sources.messages import breadcrumb_decode
