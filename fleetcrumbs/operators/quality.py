@@ -8,7 +8,9 @@ checks, which use the piece-wise scans of :mod:`fleetcrumbs.operators.ordered`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcrumbs.operators.derive import event_second
@@ -29,25 +31,52 @@ def check_required(decoded: DataFrame, fields=REQUIRED_FIELDS) -> DataFrame:
     return long.where(F.col("n_null") > 0).select("field", F.col("n_null").cast("bigint"))
 
 
+def act_time_outside(lo: int = ACT_TIME_MIN, hi: int = ACT_TIME_MAX) -> Column:
+    return (F.col("ACT_TIME") < lo) | (F.col("ACT_TIME") > hi)
+
+
+def negative_meters() -> Column:
+    return F.col("METERS") < 0
+
+
+def bad_hdop() -> Column:
+    return F.col("GPS_HDOP") <= 0
+
+
+def zero_gps() -> Column:
+    return (F.col("GPS_LATITUDE") == 0) & (F.col("GPS_LONGITUDE") == 0)
+
+
+# A row rule: its name, the test a failing reading meets, and the value reported.
+RowRule = tuple[str, Column, Column]
+
+
+def row_rules() -> list[RowRule]:
+    """The message checks of the validation report, in report order."""
+    return [("check_act_time", act_time_outside(), F.col("ACT_TIME")),
+            ("check_meters", negative_meters(), F.col("METERS")),
+            ("check_hdop", bad_hdop(), F.col("GPS_HDOP")),
+            ("check_zero_gps", zero_gps(), F.lit(None).cast("string"))]
+
+
 def check_act_time(decoded: DataFrame, lo: int = ACT_TIME_MIN, hi: int = ACT_TIME_MAX) -> DataFrame:
     """Readings whose ACT_TIME lies outside ``[lo, hi]``; nulls are not reported."""
-    return (decoded.where((F.col("ACT_TIME") < lo) | (F.col("ACT_TIME") > hi))
-            .select("ingest_seq", F.col("ACT_TIME").alias("act_time")))
+    return decoded.where(act_time_outside(lo, hi)).select("ingest_seq", F.col("ACT_TIME").alias("act_time"))
 
 
 def check_meters(decoded: DataFrame) -> DataFrame:
     """Readings with a negative cumulative distance."""
-    return decoded.where(F.col("METERS") < 0).select("ingest_seq", F.col("METERS").alias("meters"))
+    return decoded.where(negative_meters()).select("ingest_seq", F.col("METERS").alias("meters"))
 
 
 def check_hdop(decoded: DataFrame) -> DataFrame:
     """Readings whose horizontal dilution of precision is not positive."""
-    return decoded.where(F.col("GPS_HDOP") <= 0).select("ingest_seq", F.col("GPS_HDOP").alias("hdop"))
+    return decoded.where(bad_hdop()).select("ingest_seq", F.col("GPS_HDOP").alias("hdop"))
 
 
 def check_zero_gps(decoded: DataFrame) -> DataFrame:
     """Readings at latitude 0 and longitude 0."""
-    return decoded.where((F.col("GPS_LATITUDE") == 0) & (F.col("GPS_LONGITUDE") == 0)).select("ingest_seq")
+    return decoded.where(zero_gps()).select("ingest_seq")
 
 
 def check_monotonic_meters(decoded: DataFrame, piece_seconds: int = TRIP_PIECE_SECONDS) -> DataFrame:
@@ -114,12 +143,13 @@ def check_trip_runs(cleaned: DataFrame, piece_seconds: int = RUN_PIECE_SECONDS)
         (F.col("n_runs") != F.col("n_trips")).alias("interleaved"))
 
 
-def validation_report(decoded: DataFrame) -> DataFrame:
+def validation_report(decoded: DataFrame, extra_rules: Sequence[RowRule] = ()) -> DataFrame:
     """Findings of the seven message and trip checks in one table.
 
     ``rule`` names the check, ``scope`` is field, trip or message, ``item`` the
     field name, trip id or message number, ``observed`` the reported value.
-    Each check is its own branch of one union, so none can stop another.
+    Each check is its own branch of one union, so none can stop another; the
+    row rules, with any ``extra_rules``, share one pass over the readings.
     """
     def text(c):
         return F.col(c).cast("string")
@@ -127,12 +157,7 @@ def validation_report(decoded: DataFrame) -> DataFrame:
     parts = [
         check_required(decoded).select(F.lit("check_required").alias("rule"), F.lit("field").alias("scope"),
                                        F.col("field").alias("item"), text("n_null").alias("observed")),
-        check_act_time(decoded).select(F.lit("check_act_time"), F.lit("message"), text("ingest_seq"),
-                                       text("act_time")),
-        check_meters(decoded).select(F.lit("check_meters"), F.lit("message"), text("ingest_seq"), text("meters")),
-        check_hdop(decoded).select(F.lit("check_hdop"), F.lit("message"), text("ingest_seq"), text("hdop")),
-        check_zero_gps(decoded).select(F.lit("check_zero_gps"), F.lit("message"), text("ingest_seq"),
-                                       F.lit(None).cast("string")),
+        row_findings(decoded, row_rules() + list(extra_rules)),
         check_monotonic_meters(decoded).select(F.lit("check_monotonic_meters"), F.lit("trip"), text("trip_id"),
                                                F.lit(None).cast("string")),
         check_one_vehicle(decoded).select(F.lit("check_one_vehicle"), F.lit("trip"), text("trip_id"),
@@ -144,6 +169,20 @@ def validation_report(decoded: DataFrame) -> DataFrame:
     return out
 
 
+def row_findings(decoded: DataFrame, rules: Sequence[RowRule] | None = None) -> DataFrame:
+    """Message findings of every row rule in one pass over the readings.
+
+    Each row yields one finding per rule it fails (a null test passes), as
+    ``rule, scope, item, observed`` with ``item`` the message number.
+    """
+    rules = row_rules() if rules is None else rules
+    found = F.array(*[F.when(test, F.struct(F.lit(name).alias("rule"), observed.cast("string").alias("observed")))
+                      for name, test, observed in rules])
+    return (decoded.select("ingest_seq", F.explode(F.array_compact(found)).alias("__f"))
+            .select(F.col("__f.rule").alias("rule"), F.lit("message").alias("scope"),
+                    F.col("ingest_seq").cast("string").alias("item"), F.col("__f.observed").alias("observed")))
+
+
 # --- reference SQL (DuckDB) ---------------------------------------------------
 
 def _sql():

@@ -114,6 +114,30 @@ def test_message_checks(spark):
     assert clean.drop_null_gps(df).count() == 4
 
 
+
+def test_row_rules_in_one_pass_equal_each_check(spark):
+    """A reading failing several rules gives one finding per rule; an extra rule joins the pass."""
+    df = readings(spark, [(1, 1, "x", -1, -5.0, 0.0, 0.0, 0.0), (1, 1, "x", 0, -1.0, 0.0, 1.0, 1.0),
+                          (1, 1, "x", 97200, None, None, 1.0, -1.0), (1, 1, "x", 97201, 0.0, 1.0, 1.0, None),
+                          (1, 1, "x", None, 0.0, 1.0, 1.0, 1.0), (1, 1, "x", 99999, -2.0, 0.0, 0.0, -3.0)])
+    def text(v):
+        return None if v is None else str(v)
+
+    want = sorted([("check_act_time", "message", str(r.ingest_seq), str(r.act_time))
+                   for r in quality.check_act_time(df).collect()]
+                  + [("check_meters", "message", str(r.ingest_seq), text(r.meters))
+                     for r in quality.check_meters(df).collect()]
+                  + [("check_hdop", "message", str(r.ingest_seq), text(r.hdop))
+                     for r in quality.check_hdop(df).collect()]
+                  + [("check_zero_gps", "message", str(r.ingest_seq), None)
+                     for r in quality.check_zero_gps(df).collect()], key=str)
+    got = sorted([tuple(r) for r in quality.row_findings(df).collect()], key=str)
+    assert got == want
+    assert len([g for g in got if g[2] == "5"]) == 4
+    extra = [("late_reading", F.col("ACT_TIME") > 90000, F.col("ACT_TIME"))]
+    report = quality.validation_report(df, extra_rules=extra)
+    assert sorted(r.item for r in report.where("rule = 'late_reading'").collect()) == ["2", "3", "5"]
+
 def test_required_fields(spark):
     df = readings(spark, [(None, 1, "x", 0, 0.0), (1, None, None, 0, 0.0), (1, 1, "x", None, 0.0)])
     got = {r.field: r.n_null for r in quality.check_required(df).collect()}
