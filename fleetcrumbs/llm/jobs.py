@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcrumbs.llm import exact_dedup, mixing, sharding
+from fleetcrumbs.llm import bpe, exact_dedup, mixing, quality_rules, sharding, token_counts
 from fleetcrumbs.sources.tables import read_table
 
 # Sources in code-point order weigh 5, 2, 1, 5, 2, 1, ...
 SOURCE_WEIGHTS = (5, 2, 1)
 SHARDS = 40
+COUNTING_VOCABULARY = "byte_bpe_50k.json"
+TRAINING_VOCABULARY = "word_bpe_49k.json"
+MAX_TOKENS = 512
 
 
 def source_weight(position: int) -> int:
@@ -24,6 +27,30 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
                         (F.col("size") * F.size("shards")).alias("taken"))
 
 
+def token_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bytes and tokens of every document, and whether it exceeds a training window."""
+    docs = read_table(spark, tables_dir, "documents")
+    counted = docs.select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"),
+                          token_counts.token_count(docs["text"], COUNTING_VOCABULARY).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > MAX_TOKENS)
+
+
+def encoding_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document encoded and decoded again, as a token count and hashes of both results."""
+    docs = read_table(spark, tables_dir, "documents")
+    encoded = docs.select("doc_id", bpe.encode(docs["text"], TRAINING_VOCABULARY).alias("ids"))
+    decoded = encoded.withColumn("decoded", bpe.decode(F.col("ids"), TRAINING_VOCABULARY))
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality counts of every document and whether it is kept."""
+    return quality_rules.judge(read_table(spark, tables_dir, "documents")).drop("cleaned")
+
+
 def shard_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shard and slot of every document, with shards of near-equal bytes."""
     placed = sharding.balanced_shards(read_table(spark, tables_dir, "documents"), SHARDS)
