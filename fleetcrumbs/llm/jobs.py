@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcrumbs.llm import bpe, exact_dedup, mixing, quality_rules, sharding, token_counts
+from fleetcrumbs.llm import bpe, exact_dedup, mixing, quality_rules, sharding, token_counts, toxicity
 from fleetcrumbs.sources.tables import read_table
 
 # Sources in code-point order weigh 5, 2, 1, 5, 2, 1, ...
@@ -61,3 +61,17 @@ def shard_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the copy of its text that stays: the one with the largest id."""
     return exact_dedup.exact_duplicates(read_table(spark, tables_dir, "documents"), keep="largest")
+
+
+def toxicity_model(docs: DataFrame, tables_dir: str) -> toxicity.ToxicityModel | None:
+    """A model of the ``toxic`` labels, without those of held-out documents."""
+    labels = read_table(docs.sparkSession, tables_dir, "labels")
+    return toxicity.fit(docs, labels.where(~toxicity.held_out(labels["doc_id"])))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is toxic, and which documents' labels were not learned from."""
+    docs = read_table(spark, tables_dir, "documents")
+    scored = docs.select("doc_id", toxicity.held_out(docs["doc_id"]).alias("held_out"),
+                         toxicity.toxicity(docs["text"], toxicity_model(docs, tables_dir)).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
