@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcrumbs.llm import bpe, exact_dedup, mixing, quality_rules, sharding, token_counts, toxicity
+from fleetcrumbs.llm import bpe, exact_dedup, mixing, near_dedup, quality_rules, sharding, token_counts, toxicity
 from fleetcrumbs.sources.tables import read_table
 
 # Sources in code-point order weigh 5, 2, 1, 5, 2, 1, ...
@@ -75,3 +75,9 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = docs.select("doc_id", toxicity.held_out(docs["doc_id"]).alias("held_out"),
                          toxicity.toxicity(docs["text"], toxicity_model(docs, tables_dir)).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the group of near duplicates it belongs to: 85 % of the three-word shingles in common."""
+    docs = read_table(spark, tables_dir, "documents")
+    return near_dedup.near_duplicates(docs, width=3, percent=85).drop("text_hash")

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _LETTERS = re.compile(r"[^\W\d_]+")
-PREFIXES = (4, 5)
+PREFIXES = (4, 5, 6)
 
 
 def word_terms(word: str) -> list[str]:
@@ -140,7 +140,7 @@ def _term_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def telling_terms(examples: DataFrame, toxic: int, clean: int, limit: int,
-                  min_lift: float = 8.0, min_evidence: float = 15.0) -> list[str]:
+                  min_lift: float = 20.0, min_evidence: float = 20.0) -> list[str]:
     """The terms most tied to the toxic label: how much likelier they are there, and a log-likelihood ratio."""
     counts = examples.mapInArrow(_term_labels, "term string, toxic long, clean long") \
         .groupBy("term").agg(F.sum("toxic").alias("a"), F.sum("clean").alias("b"))
