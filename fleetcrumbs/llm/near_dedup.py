@@ -47,8 +47,8 @@ def _signatures(width: int):
     def signed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             parts = []
-            for at in range(0, len(batch), 1000):
-                shingles, starts = shingle_sets(batch[at:at + 1000], width)
+            for at in range(0, len(batch), 250):
+                shingles, starts = shingle_sets(batch[at:at + 250], width)
                 bands = band_hashes(fast_sketches(shingles, starts, BANDS * BAND_ROWS), BANDS)
                 ids = set_ids(shingles, starts)
                 parts.append(pa.StructArray.from_arrays([
