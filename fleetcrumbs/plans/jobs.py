@@ -24,20 +24,15 @@ from fleetcrumbs.sinks.jdbc import JdbcTarget
 from fleetcrumbs.sinks.jdbc import jdbc_load as jdbc_bulk_load
 from fleetcrumbs.sinks.store import TableStore
 from fleetcrumbs.sources import landed, messages, stop_pages, tsv
-from fleetcrumbs.sources.tables import read_table, spread
+from fleetcrumbs.sources.tables import read_table
 from fleetcrumbs.streaming import loads as stream_loads
 from fleetcrumbs.streaming.sessions import idle_gap_batches as sessions_of
 
 # --- shared inputs ------------------------------------------------------
 
 
-# Feeds whose rows are decoded or parsed at some cost right after the scan.
-_HEAVY_FEEDS = ("crumb_messages", "crumb_payloads", "stop_pages")
-
-
 def _table(spark, d, name):
-    df = read_table(spark, d, name)
-    return spread(df) if name in _HEAVY_FEEDS else df
+    return read_table(spark, d, name)
 
 
 def _decoded(spark: SparkSession, d: str) -> DataFrame:

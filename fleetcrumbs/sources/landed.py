@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetcrumbs.functions.strict_json import json_elements
 from fleetcrumbs.functions.timecols import utc_date
 from fleetcrumbs.operators.ordered import hour_range, with_row_number
 
@@ -31,16 +32,9 @@ def roster_read(roster: DataFrame) -> DataFrame:
             .agg(F.min("line_no").alias("first_line_no")))
 
 
-def _json_array(body: Column) -> Column:
-    """The body's elements as JSON texts when it parses whole as a JSON array, else null."""
-    text = F.btrim(body)
-    parsed = F.from_json(body, "array<string>", {"mode": "PERMISSIVE"})
-    return F.when(text.startswith("[") & text.endswith("]"), parsed)
-
-
 def payload_explode(payloads: DataFrame) -> DataFrame:
     """One row per element of every body that parses as a JSON array (status ignored)."""
-    return (payloads.select("fetch_id", "vehicle_id", _json_array(F.col("body")).alias("__elems"))
+    return (payloads.select("fetch_id", "vehicle_id", json_elements(F.col("body")).alias("__elems"))
             .where(F.col("__elems").isNotNull())
             .select("fetch_id", "vehicle_id", F.posexplode("__elems").alias("element_no", "value"))
             .select("fetch_id", "vehicle_id", F.col("element_no").cast("int"), "value"))
@@ -61,7 +55,7 @@ def crumb_payload_publish(payloads: DataFrame, roster: DataFrame) -> DataFrame:
     """
     vehicles = roster_read(roster)
     good = rostered(payloads.where(F.col("status") == 200), vehicles)
-    elems = (good.select("fetch_id", "vehicle_id", "fetched_at", _json_array(F.col("body")).alias("__elems"))
+    elems = (good.select("fetch_id", "vehicle_id", "fetched_at", json_elements(F.col("body")).alias("__elems"))
              .where(F.col("__elems").isNotNull())
              .select("fetch_id", "vehicle_id", "fetched_at",
                      F.posexplode("__elems").alias("element_no", "value")))
@@ -82,7 +76,7 @@ def failed_vehicles(roster: DataFrame, payloads: DataFrame) -> DataFrame:
     all_days = days.agg(F.array_sort(F.collect_set("fetch_day"))).scalar()
     grid = vehicles.select("vehicle_id", F.explode(all_days).alias("fetch_day"))
 
-    elems = _json_array(F.col("body"))
+    elems = json_elements(F.col("body"))
     cells = (payloads.select(trimmed_id(F.col("vehicle_id")).alias("vehicle_id"),
                              utc_date(F.col("fetched_at")).alias("fetch_day"),
                              ((F.col("status") == 200) & (F.size(elems) > 0)).alias("ok"),

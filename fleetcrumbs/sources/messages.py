@@ -1,6 +1,6 @@
 """Decoding the two message feeds into typed rows, with refused messages kept aside.
 
-Both decoders are single narrow projections (``from_json``, ``split``,
+Both decoders are single narrow projections (a JSON parse, ``split``,
 ``regexp``), so they fuse into the scan's whole-stage code and never shuffle.
 """
 
@@ -10,24 +10,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetcrumbs.functions.strict_json import is_one_value, member, wrapped_json
 from fleetcrumbs.schemas import CRUMB_FIELDS, CRUMB_JSON_SCHEMA
 
-_CORRUPT = "_corrupt_record"
+# The JSON types, as Spark names them, that each kind of field may have.
+_INTEGER = ("BIGINT",)
+_NUMBER = r"^(BIGINT|DECIMAL.*|DOUBLE)$"
 
-_JSON_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _CORRUPT,
-    # NaN and Infinity are not JSON numbers.
-    "allowNonNumericNumbers": "false",
-}
 
-# OPD_DATE present with a value that is neither a JSON string nor null.
-_OPD_NOT_TEXT = r'"OPD_DATE"\s*:\s*[^\s"n]'
-
-
-def _crumb_parse(value: Column) -> Column:
-    schema = T.StructType(CRUMB_JSON_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
-    return F.from_json(value, schema, _JSON_OPTIONS)
+def _has_type(value: Column, kind: T.DataType) -> Column:
+    """Whether a member is absent, null or of its declared type."""
+    found = F.schema_of_variant(value)
+    if isinstance(kind, T.StringType):
+        fits = found == "STRING"
+    elif isinstance(kind, T.LongType):
+        fits = found.isin(*_INTEGER)
+    else:
+        fits = found.rlike(_NUMBER)
+    return value.isNull() | (found == "VOID") | fits
 
 
 def with_crumb_decoding(messages: DataFrame) -> DataFrame:
@@ -36,21 +36,20 @@ def with_crumb_decoding(messages: DataFrame) -> DataFrame:
     A message decodes when it is exactly one JSON object whose known keys are
     absent, null or of their declared type: an integer written as ``123.0``,
     a quoted number, an array, invalid or empty text all fail.  Keys are
-    case-sensitive and unknown keys are ignored.
+    case-sensitive and unknown keys are ignored; an object that repeats a key
+    fails.
     """
-    # The parse is its own projection: everything below reads its struct, so
+    # The parse is its own projection: everything below reads its result, so
     # the optimizer keeps one parse per message instead of inlining it into
     # the flag and each field.
-    body = F.btrim(F.col("value"))
-    shape_ok = (body.startswith("{") & body.endswith("}")
-                & ~F.coalesce(F.col("value").rlike(_OPD_NOT_TEXT), F.lit(False)))
-    parsed = messages.select("ingest_seq", "arrival_ts", "value", shape_ok.alias("__shape"),
-                             _crumb_parse(F.col("value")).alias("__j"))
+    parsed = messages.select("ingest_seq", "arrival_ts", "value", wrapped_json(F.col("value")).alias("__j"))
     j = F.col("__j")
-    decoded = F.coalesce(F.col("__shape") & j.isNotNull() & j[_CORRUPT].isNull(), F.lit(False))
+    decoded = F.btrim("value", F.lit(" \t\r\n")).startswith("{") & is_one_value(j)
+    for field in CRUMB_JSON_SCHEMA.fields:
+        decoded = decoded & _has_type(member(j, field.name), field.dataType)
     return parsed.select(
-        "ingest_seq", "arrival_ts", "value", decoded.alias("decoded"),
-        *[j[name].alias(name) for name in CRUMB_FIELDS],
+        "ingest_seq", "arrival_ts", "value", F.coalesce(decoded, F.lit(False)).alias("decoded"),
+        *[member(j, f.name, f.dataType.simpleString()).alias(f.name) for f in CRUMB_JSON_SCHEMA.fields],
     )
 
 

@@ -18,17 +18,3 @@ def table_path(base: str, name: str) -> str:
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one table; Parquet scans keep filter and column pushdown."""
     return spark.read.parquet(table_path(base, name))
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan over the cluster when it yields fewer splits than there are cores.
-
-    A feed that lands as a few large files scans in a few tasks; the CPU-heavy
-    decoding after the scan then runs on a few cores.  A round-robin
-    repartition fixes that.  A scan that is already wide is left alone, so
-    this costs nothing at scale.
-    """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df

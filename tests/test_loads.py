@@ -65,7 +65,7 @@ def test_stream_resumes_without_loss_or_repeats(spark, small):
     folder, ckpt = scratch_path(spark, "msgs"), scratch_path(spark, "ckpt")
     days = sorted(r[0] for r in msgs.select(F.to_date("arrival_ts")).distinct().collect())
     for day in days:
-        stream_loads.publish_messages(msgs.where(F.to_date("arrival_ts") == day), folder)
+        stream_loads.publish_messages(msgs.where(F.to_date("arrival_ts") == day), folder, files=1)
         if day == days[len(days) // 2]:
             stream_loads.crumb_stream_load(spark, folder, store, ckpt, max_files_per_trigger=2)
     stream_loads.crumb_stream_load(spark, folder, store, ckpt, max_files_per_trigger=4)
@@ -84,9 +84,9 @@ def test_stop_stream_equals_batch(spark, small):
     msgs = read_table(spark, small, "stop_messages")
     store = jobs.new_store(spark, small)
     folder, ckpt = scratch_path(spark, "stops"), scratch_path(spark, "stop-ckpt")
-    stream_loads.publish_messages(msgs.where("ingest_seq % 2 = 0"), folder)
+    stream_loads.publish_messages(msgs.where("ingest_seq % 2 = 0"), folder, files=1)
     stream_loads.stop_stream_load(spark, folder, store, ckpt)
-    stream_loads.publish_messages(msgs.where("ingest_seq % 2 = 1"), folder)
+    stream_loads.publish_messages(msgs.where("ingest_seq % 2 = 1"), folder, files=1)
     stream_loads.stop_stream_load(spark, folder, store, ckpt)
     streamed = stream_loads.stream_appended(store, "stop_event", "stops")
     assert streamed.groupBy("trip_id").count().where("count > 1").count() == 0
@@ -102,7 +102,7 @@ def test_sessions_stream_equals_batch(spark, small):
     hours = sorted(r[0] for r in msgs.select(F.date_trunc("HOUR", "arrival_ts")).distinct().collect())
     for i in range(0, len(hours), max(1, len(hours) // 5)):
         part = hours[i:i + max(1, len(hours) // 5)]
-        stream_loads.publish_messages(msgs.where(F.date_trunc("HOUR", "arrival_ts").isin(part)), folder)
+        stream_loads.publish_messages(msgs.where(F.date_trunc("HOUR", "arrival_ts").isin(part)), folder, files=1)
     out, ckpt = scratch_path(spark, "sessions"), scratch_path(spark, "sessions-ckpt")
     session_stream(spark, stream_loads.message_stream(spark, folder, max_files_per_trigger=1), out, ckpt)
     streamed = sorted(tuple(r) for r in latest_sessions(spark, out).collect())
