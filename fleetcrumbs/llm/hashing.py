@@ -33,6 +33,23 @@ def powers(count: int, base: int) -> np.ndarray:
     return known[:count]
 
 
+def byte_hashes(data: np.ndarray) -> np.ndarray:
+    """A random but fixed 64-bit value for each byte."""
+    return _BYTE_VALUES[data]
+
+
+class RangeHashes:
+    """Hashes of any stretch of a sequence of 64-bit values, from the prefix sums of a polynomial."""
+
+    def __init__(self, values: np.ndarray, salt: int = 0):
+        self.sums = np.zeros(len(values) + 1, dtype=np.uint64)
+        values = mix(values + np.uint64(salt)) if salt else values
+        np.cumsum(values * powers(len(values), _BASE), out=self.sums[1:])
+
+    def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.sums[ends] - self.sums[starts]) * powers(len(self.sums), _BASE_INVERSE)[starts])
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts end to end, and where each begins; a missing text is empty."""
     texts = texts.cast(pa.large_string()).fill_null("")

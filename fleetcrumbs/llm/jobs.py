@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcrumbs.llm import bpe, exact_dedup, mixing, near_dedup, quality_rules, sharding, token_counts, toxicity
+from fleetcrumbs.llm import bpe, exact_dedup, mixing, near_dedup, quality_rules, repeats, sharding, token_counts, toxicity
 from fleetcrumbs.sources.tables import read_table
 
 # Sources in code-point order weigh 5, 2, 1, 5, 2, 1, ...
@@ -46,6 +46,18 @@ def encoding_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def copied_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the 13-word passages that an earlier document has too, as counts and a hash."""
+    cut = repeats.without_copied_passages(read_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"), "n_spans")
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the 400-byte strings that occur again anywhere, as counts and a hash."""
+    cut = repeats.without_repeated_strings(read_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality counts of every document and whether it is kept."""
     return quality_rules.judge(read_table(spark, tables_dir, "documents")).drop("cleaned")
