@@ -218,8 +218,8 @@ def _without_repeats(docs: DataFrame, id: str, text: str, windows: Windows, earl
     shared = staged(plain.select(F.explode(F.array_distinct(grams) if earlier_only else grams).alias("gram"))
                     .groupBy("gram").count().where("count > 1").select("gram"), "shared-grams")
     every = plain.select("id", "doc", F.explode(_cells(windows)("text")).alias("cell")).select("id", "doc", "cell.*")
-    reference = staged(every.join(_sized(shared, shared.count()), "gram", "left_semi")
-                       .withColumn("rank", rank).drop("id"), "reference")
+    reference = staged(every.join(_sized(shared, shared.count()), "gram", "left_semi"), "reference") \
+        .withColumn("rank", rank)
 
     stretches = staged(reference.groupBy("gram", "stretch").agg(*order), "stretches")
     several = staged(stretches.groupBy("gram").count().where("count > 1").select("gram", F.lit(True).alias("several")),
@@ -232,7 +232,7 @@ def _without_repeats(docs: DataFrame, id: str, text: str, windows: Windows, earl
 
     ends = _by_document(known.where("open"), "ends")
     single = plain.join(ends, "doc").select("id", "doc", F.explode(_single_windows(windows)("text", "cells")).alias("w"))
-    single = staged(single.select("id", "doc", "w.*").withColumn("rank", rank).drop("id"), "windows")
+    single = staged(single.select("id", "doc", "w.*"), "windows").withColumn("rank", rank)
     again = staged(single.groupBy("gram", "stretch").agg(*order).where("first < last"), "repeated-windows")
     found = known.where("repeated").select("doc", "start", "count").union(
         single.join(again, ["gram", "stretch"]).where(repeated).select("doc", "start", "count"))
@@ -256,6 +256,6 @@ def without_repeated_strings(docs: DataFrame, id: str = "doc_id", text: str = "t
 
     Returns the id, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``, the bytes left, which may split a character.
     """
-    cut = _without_repeats(docs, id, text, Windows(size, max(1, size * 5 // 8), words=False), earlier_only=False)
+    cut = _without_repeats(docs, id, text, Windows(size, max(1, size * 3 // 4), words=False), earlier_only=False)
     return cut.select(id, F.col("n").alias("n_bytes"), F.col("removed").alias("n_removed"),
                       F.col("spans").alias("n_spans"), "kept")
