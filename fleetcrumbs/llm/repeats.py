@@ -12,7 +12,8 @@ covers is removed.  Windows are judged on the input, never on what is left.
 4. Covered windows are joined into the longest possible spans and cut out of the text.
 
 Every index is a grouped table that combines before its shuffle, so a passage in a third of all documents costs a
-task no more than any other.  Hashes come from polynomial prefix sums; what decides is 128 bits wide.
+task no more than any other.  Hashes come from polynomial prefix sums: stretches of equal gram are
+told apart by 64 bits, single windows by 128.  Texts are not compared again.
 
 Defined results: a missing text is empty; texts shorter than a window keep everything; rows with equal id and
 text are one document; a missing id counts as larger than any other.
