@@ -8,12 +8,14 @@ covers is removed.  Windows are judged on the input, never on what is left.
 2. Those cells are the reference.  It is indexed by the hash of a cell's whole stretch, so a long copied passage is
    recognised cell by cell, and only its first occurrence stays in the index.
 3. At the ends of a copied passage, stretches differ though some of their windows are equal.  Where a gram has
-   several stretches, the windows of their first occurrences are indexed and looked up one by one.
+   several stretches, their first occurrences are cut into *runs* of neighbouring windows, at equal distances from
+   the gram.  Runs whose common items occur once are dropped, runs that are equal everywhere are settled, and the rest
+   are cut into shorter runs, down to single windows.
 4. Covered windows are joined into the longest possible spans and cut out of the text.
 
 Every index is a grouped table that combines before its shuffle, so a passage in a third of all documents costs a
 task no more than any other.  Hashes come from polynomial prefix sums: stretches of equal gram are
-told apart by 64 bits, single windows by 128.  Texts are not compared again.
+told apart by 64 bits, runs and single windows by 128.  Texts are not compared again.
 
 Defined results: a missing text is empty; texts shorter than a window keep everything; rows with equal id and
 text are one document; a missing id counts as larger than any other.
@@ -42,11 +44,15 @@ BROADCAST_NUMBERS = 5_000_000
 
 @dataclass(frozen=True)
 class Windows:
-    """Windows of ``length`` items and their grams of ``gram`` items; an item is a word or a byte."""
+    """Windows of ``length`` items and their grams of ``gram`` items; an item is a word or a byte.
+
+    Cells that differ are cut into runs of at most so many windows as ``runs`` lists, one after the other; the last is 1.
+    """
 
     length: int
     gram: int
     words: bool
+    runs: tuple[int, ...] = (1,)
 
     def items(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Hash, text number, start byte and end byte of every item."""
@@ -78,7 +84,7 @@ def least_of_each(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def cells(values: np.ndarray, owner: np.ndarray, windows: Windows) -> tuple[np.ndarray, ...]:
-    """First window, number of windows, gram hash and stretch hash of every cell."""
+    """First window, number of windows, place of the gram, gram hash and stretch hash of every cell."""
     found = []
     for at in range(0, len(values) - windows.length + 1, SLICE):
         part, text = (x[at:at + SLICE + windows.length - 1] for x in (values, owner))
@@ -93,62 +99,81 @@ def cells(values: np.ndarray, owner: np.ndarray, windows: Windows) -> tuple[np.n
         first = np.flatnonzero(new)
         count = np.diff(np.append(first, len(least)))
         first, count = first[whole[first]], count[whole[first]]
-        found.append((first + at, count, grams[least[first].astype(np.int64)],
+        anchor = least[first].astype(np.int64)
+        found.append((first + at, count, anchor + at, grams[anchor],
                       hashes.between(first, first + count + windows.length - 1)))
     if not found:
-        return tuple(np.empty(0, dtype=t) for t in (np.int64, np.int64, np.uint64, np.uint64))
+        return tuple(np.empty(0, dtype=t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def _lists(owner: np.ndarray, texts: int, columns: dict[str, pa.Array]) -> pa.Array:
-    """One list of structs for each text."""
-    ends = np.searchsorted(owner, np.arange(texts + 1)).astype(np.int32)
+RUNS = "array<struct<start:int,count:int,anchor:int,gram:long,stretch:long>>"
+
+
+def _lists(owner: np.ndarray, texts: int, first: np.ndarray, count: np.ndarray, anchor: np.ndarray,
+           gram: np.ndarray, stretch: np.ndarray) -> pa.Array:
+    """The runs of each text in one list, with places counted from the text's first item."""
+    text = owner[first]
+    begin = np.searchsorted(owner, np.arange(texts))[text]
+    columns = {"start": pa.array(first - begin, pa.int32()), "count": pa.array(count, pa.int32()),
+               "anchor": pa.array(anchor - begin, pa.int32()),
+               "gram": pa.array(gram.view(np.int64)), "stretch": pa.array(stretch.view(np.int64))}
+    ends = np.searchsorted(text, np.arange(texts + 1)).astype(np.int32)
     return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(list(columns.values()), list(columns)))
 
 
 def _cells(windows: Windows):
-    @F.arrow_udf("array<struct<start:int,count:int,gram:long,stretch:long>>")
+    @F.arrow_udf(RUNS)
     def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             parts = [texts[:0]] if not len(texts) else [texts[p] for p in _parts(texts)]
             lists = []
             for part in parts:
                 values, owner, _, _ = windows.items(part)
-                first, count, gram, stretch = cells(values, owner, windows)
-                begin = np.searchsorted(owner, np.arange(len(part)))
-                text = owner[first]
-                lists.append(_lists(text, len(part), {
-                    "start": pa.array(first - begin[text], pa.int32()), "count": pa.array(count, pa.int32()),
-                    "gram": pa.array(gram.view(np.int64)), "stretch": pa.array(stretch.view(np.int64))}))
+                lists.append(_lists(owner, len(part), *cells(values, owner, windows)))
             yield pa.concat_arrays(lists)
     return found
 
 
-def _spread(lists: pa.Array, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First item and number of windows of all cells in lists of (start, count)."""
+def _spread(lists: pa.Array, begin: np.ndarray, *fields: str) -> list[np.ndarray]:
+    """Number of windows of all runs in the lists, and other fields, which are places counted from the first item."""
     text = pc.list_parent_indices(lists).to_numpy(zero_copy_only=False)
     flat = pc.list_flatten(lists)
-    start, count = (pc.struct_field(flat, f).to_numpy(zero_copy_only=False).astype(np.int64) for f in ("start", "count"))
-    return start + begin[text], count
+    count, *places = (pc.struct_field(flat, f).to_numpy(zero_copy_only=False).astype(np.int64) for f in ("count", *fields))
+    return [count, *(place + begin[text] for place in places)]
+
 
+def shorter_runs(values: np.ndarray, count: np.ndarray, start: np.ndarray, anchor: np.ndarray, length: int,
+                 width: int) -> tuple[np.ndarray, ...]:
+    """Cut runs of windows where their distance from the anchor is a multiple of ``width``.
 
-def _single_windows(windows: Windows):
-    """Two hashes of every window of some cells of a text."""
-    @F.arrow_udf("array<struct<start:int,count:int,gram:long,stretch:long>>")
+    Returns first window, number of windows, anchor, a hash of the items that all ``width`` windows share, and one of
+    the whole stretch.  The shared items lie within each of the windows, so a run cut short by its cell has them too.
+    """
+    order = np.argsort(start, kind="stable")
+    count, start, anchor = count[order], start[order], anchor[order]
+    at = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+    run, anchor = np.repeat(np.arange(len(count)), count), np.repeat(anchor, count)
+    step = (anchor - at) // width
+    new = np.ones(len(at), dtype=bool)
+    new[1:] = (run[1:] != run[:-1]) | (step[1:] != step[:-1])
+    first = np.flatnonzero(new)
+    size = np.diff(np.append(first, len(at)))
+    at, anchor, last = at[first], anchor[first], (anchor - step * width)[first]
+    return (at, size, anchor, RangeHashes(values).between(last, last - width + 1 + length),
+            RangeHashes(values, 1).between(at, at + size - 1 + length))
+
+
+def _shorter_runs(windows: Windows, width: int):
+    @F.arrow_udf(RUNS)
     def found(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, chosen in batches:
             lists = []
             for p in _parts(texts) if len(texts) else [slice(0, 0)]:
                 values, owner, _, _ = windows.items(texts[p])
                 begin = np.searchsorted(owner, np.arange(len(texts[p])))
-                start, count = _spread(chosen[p], begin)
-                at = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
-                at.sort()
-                one, other = (RangeHashes(values, salt).between(at, at + windows.length) for salt in (0, 1))
-                text = owner[at]
-                lists.append(_lists(text, len(texts[p]), {
-                    "start": pa.array(at - begin[text], pa.int32()), "count": pa.array(np.ones(len(at)), pa.int32()),
-                    "gram": pa.array(one.view(np.int64)), "stretch": pa.array(other.view(np.int64))}))
+                runs = shorter_runs(values, *_spread(chosen[p], begin, "start", "anchor"), windows.length, width)
+                lists.append(_lists(owner, len(texts[p]), *runs))
             yield pa.concat_arrays(lists)
     return found
 
@@ -160,7 +185,7 @@ def _cut(windows: Windows):
     def cut_part(texts: pa.Array, repeated: pa.Array) -> pa.Array:
         values, owner, starts, ends = windows.items(texts)
         bounds = np.searchsorted(owner, np.arange(len(texts) + 1))
-        first, count = _spread(repeated, bounds[:-1])
+        count, first = _spread(repeated, bounds[:-1], "start")
         steps = np.zeros(len(values) + 1, dtype=np.int64)
         np.add.at(steps, first, 1)
         np.add.at(steps, first + count + windows.length - 1, -1)
@@ -198,10 +223,10 @@ def _sized(rows: DataFrame, numbers: int) -> DataFrame:
     return F.broadcast(rows) if numbers <= BROADCAST_NUMBERS else rows
 
 
-def _by_document(found: DataFrame, kind: str) -> DataFrame:
-    """The cells of each document in one list, ready to be joined with the texts."""
-    lists = staged(found.groupBy("doc").agg(F.collect_list(F.struct("start", "count")).alias("cells")), kind)
-    return _sized(lists, lists.agg(F.coalesce(F.sum(F.size("cells") + 2), F.lit(0))).first()[0])
+def _by_document(found: DataFrame, kind: str, *fields: str) -> DataFrame:
+    """The runs of each document in one list, ready to be joined with the texts."""
+    lists = staged(found.groupBy("doc").agg(F.collect_list(F.struct("count", *fields)).alias("runs")), kind)
+    return _sized(lists, lists.agg(F.coalesce(F.sum(F.size("runs") + 2), F.lit(0))).first()[0])
 
 
 def _without_repeats(docs: DataFrame, id: str, text: str, windows: Windows, earlier_only: bool) -> DataFrame:
@@ -227,19 +252,25 @@ def _without_repeats(docs: DataFrame, id: str, text: str, windows: Windows, earl
                      "several")
     index = staged(stretches.join(several, "gram", "left").where("several or first < last"), "index")
     known = staged(reference.join(index, ["gram", "stretch"]).select(
-        "doc", "start", "count", repeated.alias("repeated"),
+        "doc", "start", "count", "anchor", repeated.alias("repeated"),
         (F.col("several").isNotNull() & (F.col("rank") == F.col("first"))).alias("open"))
         .where("repeated or open"), "known")
 
-    ends = _by_document(known.where("open"), "ends")
-    single = plain.join(ends, "doc").select("id", "doc", F.explode(_single_windows(windows)("text", "cells")).alias("w"))
-    single = staged(single.select("id", "doc", "w.*"), "windows").withColumn("rank", rank)
-    again = staged(single.groupBy("gram", "stretch").agg(*order).where("first < last"), "repeated-windows")
-    found = known.where("repeated").select("doc", "start", "count").union(
-        single.join(again, ["gram", "stretch"]).where(repeated).select("doc", "start", "count"))
+    found = known.where("repeated").select("doc", "start", "count")
+    for width in windows.runs:
+        ends = _by_document(known.where("open"), "ends", "start", "anchor")
+        runs = plain.join(ends, "doc").select("id", "doc", F.explode(_shorter_runs(windows, width)("text", "runs")).alias("run"))
+        runs = staged(runs.select("id", "doc", "run.*"), "runs").withColumn("rank", rank)
+        same = ["gram", "stretch"] if width == 1 else ["gram"]
+        again = staged(runs.groupBy(*same).agg(*order, (F.min("stretch") == F.max("stretch")).alias("alike"))
+                       .where("first < last"), "repeated-runs")
+        known = staged(runs.join(again, same).select(
+            "doc", "start", "count", "anchor", (F.col("alike") & repeated).alias("repeated"), (~F.col("alike")).alias("open"))
+            .where("repeated or open"), "known")
+        found = found.union(known.where("repeated").select("doc", "start", "count"))
 
-    cut = plain.join(_by_document(found, "repeats"), "doc", "left")
-    return cut.select("id", _cut(windows)("text", "cells").alias("cut")).select(F.col("id").alias(id), "cut.*")
+    cut = plain.join(_by_document(found, "repeats", "start"), "doc", "left")
+    return cut.select("id", _cut(windows)("text", "runs").alias("cut")).select(F.col("id").alias(id), "cut.*")
 
 
 def without_copied_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", words: int = 13) -> DataFrame:
@@ -257,6 +288,8 @@ def without_repeated_strings(docs: DataFrame, id: str = "doc_id", text: str = "t
 
     Returns the id, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``, the bytes left, which may split a character.
     """
-    cut = _without_repeats(docs, id, text, Windows(size, max(1, size * 3 // 4), words=False), earlier_only=False)
+    gram = max(1, size // 2)
+    windows = Windows(size, gram, words=False, runs=(min(16, gram), 1))
+    cut = _without_repeats(docs, id, text, windows, earlier_only=False)
     return cut.select(id, F.col("n").alias("n_bytes"), F.col("removed").alias("n_removed"),
                       F.col("spans").alias("n_spans"), "kept")
