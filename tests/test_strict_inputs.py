@@ -99,3 +99,14 @@ def test_service_day_area_bounds(spark):
     trips = spark.createDataFrame([(1, 20, 1, "S", "0"), (2, 20, 1, "Sunday", "0")], TRIP_SCHEMA)
     got = analyses.service_day_area(_points(spark, rows), trips).collect()
     assert [(r.speed, r.service_key) for r in got] == [(0.0, "S"), (1.0, "S")]
+
+
+def test_point_files_without_a_header_keep_their_first_line(spark):
+    from fleetcrumbs.sources.tsv import tsv_points_read
+    lines = spark.createDataFrame(
+        [("a", 1, "45.5\t-122.6\t3\train"), ("a", 2, "45.6\t-122.7\t4\tsun"), ("a", 3, "45.6\t-122.7\t4")],
+        "file_name string, line_no long, line string")
+    columns = ["line_no", "latitude", "speed", "weather"]
+    points = lambda header: sorted(tuple(r) for r in tsv_points_read(lines, header).select(*columns).collect())
+    assert points(False) == [(1, 45.5, 3.0, "rain"), (2, 45.6, 4.0, "sun")]
+    assert points(True) == [(2, 45.6, 4.0, "sun")]
