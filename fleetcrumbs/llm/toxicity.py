@@ -1,55 +1,69 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts become TF-IDF vectors over the terms (words and word beginnings) that set toxic examples apart.  Each text is
-compared with the labelled examples by exact cosine.  The examples lie in an inverted index cut into blocks; the
-largest weight a term has in a block bounds what any example of the block can score, so blocks that can't
-reach the nearest neighbours found so far are skipped without changing the result.  Neighbours vote for their
-label with their similarity as weight, tempered by the share of toxic texts among examples without any such term.
+Texts become vectors over all their terms (words and word beginnings).  A term weighs its TF-IDF times the evidence
+that ties it to a label, so insults outweigh ordinary words, and ordinary words still tell which texts are alike.
+Each text is compared with every labelled example by exact cosine, and the nearest vote for their label.
+
+The examples lie in an inverted index.  Terms of few examples are looked up there; those of many examples are kept
+as dense blocks of examples, multiplied for many texts at once.  The largest weight a term has in a block bounds what
+any example of the block can score, so blocks that can't reach the nearest neighbours are skipped without changing
+the result.
 
 Examples are a bounded sample of the labelled rows (``max_examples``, chosen by a hash of their id), so the index
-has a known size on every machine.  Term statistics cover all documents, and every whole text is scored.
+has a known size on every machine.  Document frequencies cover all documents, and every whole text is scored.
 
-Defined results: a missing or empty text has no terms and gets the prior; with no labels at all every score is 0.
+Defined results: a text without any term of the examples gets the share of toxic ones among them; with no labels
+of one kind every score is 0.
 """
 
 from __future__ import annotations
 
 import math
-import re
-from collections import Counter, defaultdict
+import zlib
 from collections.abc import Iterator
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_LETTERS = re.compile(r"[^\W\d_]+")
+from fleetcrumbs.session import staged
+
 PREFIXES = (4, 5, 6)
+# Terms of more than one in so many examples are multiplied as dense blocks.
+COMMON = 12
+# Texts handled at once.
+TEXTS = 256
 
+Vector = tuple[np.ndarray, np.ndarray]
 
-def word_terms(word: str) -> list[str]:
-    """A word itself, and its beginnings, which inflected forms share."""
-    return [word, *(word[:n] + "*" for n in PREFIXES if len(word) > n)]
 
+def word_terms(words: pa.Array) -> list[pa.Array]:
+    """The words themselves, and their beginnings, which inflected forms share; null for words too short."""
+    length = pc.utf8_length(words)
+    return [words, *(pc.if_else(pc.greater(length, n), pc.binary_join_element_wise(
+        pc.utf8_slice_codeunits(words, 0, n), *(pa.scalar(x, words.type) for x in ("*", ""))),
+        pa.scalar(None, words.type)) for n in PREFIXES)]
 
-class TermCounter(dict):
-    """Words with the numbers of their known terms, worked out on first use."""
 
-    def __init__(self, terms: dict[str, int], limit: int = 500_000):
-        super().__init__()
-        self.terms, self.limit = terms, limit
+def term_counts(texts: pa.Array, terms: pa.Array | None = None) -> tuple[pa.Array, Iterator[Vector]]:
+    """The terms, by default all that the texts hold, and for each text the numbers and counts of those in it."""
+    words = pc.split_pattern_regex(pc.utf8_lower(texts.cast(pa.large_string()).fill_null("")), r"[^\pL]+")
+    ends, found = words.offsets.to_numpy(), words.values.dictionary_encode()
+    distinct = word_terms(found.dictionary)
+    if terms is None:
+        terms = pa.chunked_array(distinct).unique().drop_null()
+        terms = terms.filter(pc.not_equal(terms, ""))
+    numbers = np.stack([pc.index_in(t, value_set=terms).fill_null(-1).to_numpy() for t in distinct], axis=1)
+    places = found.indices.to_numpy()
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        if len(self) >= self.limit:
-            self.clear()
-        found = self[word] = tuple(self.terms[t] for t in word_terms(word) if t in self.terms)
-        return found
-
-    def count(self, text: str | None) -> Counter:
-        """How often each known term occurs in a text."""
-        words = _LETTERS.findall((text or "").lower())
-        return Counter(t for found in map(self.__getitem__, words) if found for t in found)
+    def count(first: int, end: int) -> Vector:
+        held = numbers[places[first:end]].ravel()
+        return np.unique(held[held >= 0], return_counts=True)
+    return terms, map(count, ends[:-1], ends[1:])
 
 
 class ExampleIndex:
@@ -61,135 +75,201 @@ class ExampleIndex:
 
     def __init__(self, vectors: list[dict[int, float]], labels: list[int], terms: int, block: int = 64):
         order = sorted(range(len(vectors)), key=lambda i: (max(vectors[i], key=vectors[i].get), i))
-        self.labels = np.array([labels[i] for i in order], dtype=np.float64)
-        self.block = block
-        blocks = -(-len(order) // block)
-        postings: dict[tuple[int, int], list[tuple[int, float]]] = defaultdict(list)
-        self.bounds = np.zeros((terms, blocks))
-        for place, i in enumerate(order):
-            for term, weight in vectors[i].items():
-                at = place // block
-                postings[term, at].append((place % block, weight))
-                self.bounds[term, at] = max(self.bounds[term, at], weight)
-        self.postings = {k: (np.array([p for p, _ in v]), np.array([w for _, w in v])) for k, v in postings.items()}
-
-    def nearest(self, query: dict[int, float], k: int) -> tuple[np.ndarray, np.ndarray]:
+        postings = sorted((t, place, w) for place, i in enumerate(order) for t, w in vectors[i].items())
+        held, places, weights = map(np.array, zip(*postings))
+        self._build(np.bincount(held, minlength=terms), places, weights, np.array(labels)[order], block)
+
+    @classmethod
+    def of_postings(cls, frequency: np.ndarray, places: np.ndarray, weights: np.ndarray, labels: np.ndarray,
+                    block: int = 256) -> ExampleIndex:
+        """The same from how many examples hold each term, and those examples with their weights, term after term."""
+        index = cls.__new__(cls)
+        index._build(frequency, places, weights, labels, block)
+        return index
+
+    def _build(self, frequency, places, weights, labels, block) -> None:
+        self.labels, self.block, self.blocks = labels.astype(np.float64), block, -(-len(labels) // block)
+        common = frequency > len(labels) / COMMON
+        self.column = np.where(common, np.cumsum(common) - 1, -1)
+        self.dense = np.zeros((int(common.sum()), self.blocks * block), dtype=np.float32)
+        dense = np.repeat(common, frequency)
+        self.dense[np.repeat(self.column[common], frequency[common]), places[dense]] = weights[dense]
+        self.bounds = self.dense.reshape(-1, self.blocks, block).max(axis=2)
+        self.places, self.weights = places[~dense], weights[~dense].astype(np.float32)
+        self.starts = np.concatenate([[0], np.cumsum(np.where(common, 0, frequency))])
+
+    def nearest(self, query: dict[int, float], k: int) -> Vector:
         """Places and cosines of the ``k`` nearest examples that share a term with the query."""
-        terms = list(query)
-        bounds = np.array([query[t] for t in terms]) @ self.bounds[terms]
-        places, cosines = np.empty(0, dtype=np.int64), np.empty(0)
-        for at in np.argsort(-bounds, kind="stable"):
-            if bounds[at] <= 0 or len(cosines) == k and bounds[at] <= cosines[-1]:
-                break
-            found = np.zeros(self.block)
-            for term in terms:
-                if (term, at) in self.postings:
-                    where, weights = self.postings[term, at]
-                    found[where] += query[term] * weights
-            hit = np.flatnonzero(found)
-            places, cosines = np.concatenate([places, hit + at * self.block]), np.concatenate([cosines, found[hit]])
-            best = np.lexsort((places, -cosines))[:k]
-            places, cosines = places[best], cosines[best]
-        return places, cosines
+        return self.nearest_of_each([(np.array(list(query)), np.array(list(query.values())))], k)[0]
+
+    def nearest_of_each(self, queries: list[Vector], k: int) -> list[Vector]:
+        """The same for many queries, each given as its terms and their weights."""
+        common = np.zeros((len(queries), len(self.dense)), dtype=np.float32)
+        cosines = np.zeros((len(queries), self.blocks * self.block), dtype=np.float32)
+        for i, (terms, weights) in enumerate(queries):
+            column, first = self.column[terms], self.starts[terms]
+            common[i, column[column >= 0]] = weights[column >= 0]
+            sizes = self.starts[terms + 1] - first
+            at = np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
+            cosines[i] = np.bincount(self.places[at], self.weights[at] * np.repeat(weights, sizes), cosines.shape[1])
+        k = min(k, cosines.shape[1])
+        reached = np.partition(cosines, -k, axis=1)[:, -k]
+        bounds = common @ self.bounds + cosines.reshape(len(queries), self.blocks, self.block).max(axis=2)
+        for at in range(self.blocks):
+            open_ = np.flatnonzero(bounds[:, at] >= reached * (1 - 1e-5))
+            part = slice(at * self.block, (at + 1) * self.block)
+            if len(open_) == len(queries):
+                cosines[:, part] += common @ self.dense[:, part]
+            elif len(open_):
+                cosines[open_, part] += common[open_] @ self.dense[:, part]
+        found = []
+        for row, best in zip(cosines, np.argpartition(cosines, -k, axis=1)[:, -k:]):
+            best = best[np.lexsort((best, -row[best]))]
+            best = best[row[best] > 0]
+            found.append((best, row[best].astype(np.float64)))
+        return found
+
+
+class Postings(NamedTuple):
+    """How many examples hold each term, and those examples with their counts, term after term and compressed."""
+
+    frequency: np.ndarray
+    places: bytes
+    place_type: np.dtype
+    counts: bytes
+    labels: np.ndarray
 
 
 class ToxicityModel:
-    """Scores texts by the votes of their nearest examples."""
+    """Scores texts by the votes of their nearest examples.
+
+    A vote counts the squared cosine, and more the closer that is to 1, so a copy of an example outvotes texts
+    that are merely in the same language.
+    """
 
-    def __init__(self, terms: list[str], idf: list[float], examples: list[tuple[dict[int, int], int]],
-                 prior: float, neighbours: int = 16, doubt: float = 0.5):
-        self.terms, self.idf = {t: i for i, t in enumerate(terms)}, idf
+    def __init__(self, terms: pa.Array, strength: np.ndarray, postings: Postings, prior: float,
+                 neighbours: int = 16, doubt: float = 0.1):
+        self.terms, self.strength, self.postings = terms, strength, postings
         self.prior, self.neighbours, self.doubt = prior, neighbours, doubt
-        self.index = ExampleIndex([self.vector(c) for c, _ in examples], [label for _, label in examples], len(terms))
-        self.counter = TermCounter(self.terms)
 
-    def vector(self, counts: dict[int, int]) -> dict[int, float]:
-        weights = {t: (1 + math.log(n)) * self.idf[t] for t, n in counts.items()}
-        length = math.sqrt(sum(w * w for w in weights.values()))
-        return {t: w / length for t, w in weights.items()}
+    @cached_property
+    def index(self) -> ExampleIndex:
+        """Worked out where it is used, as it is several times as large as the counts."""
+        p = self.postings
+        places = np.frombuffer(zlib.decompress(p.places), p.place_type).astype(np.int32)
+        weights = 1 + np.log(np.frombuffer(zlib.decompress(p.counts), np.int32).astype(np.float32))
+        weights *= np.repeat(self.strength.astype(np.float32), p.frequency)
+        weights /= np.sqrt(np.bincount(places, weights * weights, len(p.labels))).astype(np.float32)[places]
+        return ExampleIndex.of_postings(p.frequency, places, weights, p.labels)
+
+    def __getstate__(self) -> dict:
+        return {k: v for k, v in self.__dict__.items() if k != "index"}
+
+    def scores(self, texts: pa.Array) -> list[float]:
+        queries = (unit_vector(*v, self.strength) for v in term_counts(texts, self.terms)[1])
+        scores = []
+        for _ in range(0, len(texts), TEXTS):
+            some = [q for _, q in zip(range(TEXTS), queries)]
+            scores += [self._vote(*near) for near in self.index.nearest_of_each(some, self.neighbours)]
+        return scores
+
+    def _vote(self, places: np.ndarray, cosines: np.ndarray) -> float:
+        alike = np.minimum(1.0, cosines ** 2)
+        votes = alike / (1.01 - alike)
+        return float((votes @ self.index.labels[places] + self.doubt * self.prior) / (votes.sum() + self.doubt))
 
     def score(self, text: str | None) -> float:
-        counts = self.counter.count(text)
-        if not counts:
-            return self.prior
-        places, cosines = self.index.nearest(self.vector(counts), self.neighbours)
-        votes = float(cosines @ self.index.labels[places])
-        return min(1.0, (votes + self.doubt * self.prior) / (float(cosines.sum()) + self.doubt))
+        return self.scores(pa.array([text], pa.string()))[0]
+
+
+def unit_vector(terms: np.ndarray, counts: np.ndarray, strength: np.ndarray) -> Vector:
+    """A text's terms with their weights, scaled to length 1."""
+    weights = (1 + np.log(counts)) * strength[terms]
+    return terms, (weights / max(math.sqrt(weights @ weights), 1e-30)).astype(np.float32)
 
-    def __reduce__(self):
-        return _restore, (self.__dict__ | {"counter": None},)
 
+def evidence(toxic_with: np.ndarray, clean_with: np.ndarray, toxic: int, clean: int) -> np.ndarray:
+    """How strongly terms are tied to either label: 1 for none, and more by the log-likelihood ratio."""
+    seen, total = toxic_with + clean_with, toxic + clean
 
-def _restore(state: dict) -> ToxicityModel:
-    model = ToxicityModel.__new__(ToxicityModel)
-    model.__dict__.update(state)
-    model.counter = TermCounter(model.terms)
-    return model
+    def part(n: np.ndarray, share: float) -> np.ndarray:
+        return n * np.log(np.maximum(n, 1) / (seen * share))
+    return 1 + 2 * np.maximum(0, part(toxic_with, toxic / total) + part(clean_with, clean / total))
 
 
 def _term_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each term, the toxic and clean texts of a batch that hold it."""
     for batch in batches:
-        toxic, clean = Counter(), Counter()
-        for text, label in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
-            words = set(_LETTERS.findall((text or "").lower()))
-            (toxic if label else clean).update({t for w in words for t in word_terms(w)})
-        terms = list(toxic | clean)
-        yield pa.RecordBatch.from_pydict({"term": pa.array(terms, pa.string()), "toxic": pa.array(
-            [toxic[t] for t in terms], pa.int64()), "clean": pa.array([clean[t] for t in terms], pa.int64())})
-
-
-def telling_terms(examples: DataFrame, toxic: int, clean: int, limit: int,
-                  min_lift: float = 20.0, min_evidence: float = 20.0) -> list[str]:
-    """The terms most tied to the toxic label: how much likelier they are there, and a log-likelihood ratio."""
-    counts = examples.mapInArrow(_term_labels, "term string, toxic long, clean long") \
-        .groupBy("term").agg(F.sum("toxic").alias("a"), F.sum("clean").alias("b"))
-    lift = (F.col("a") + 0.5) / (toxic + 1) * (clean + 1) / (F.col("b") + 0.5)
-    seen, total = F.col("a") + F.col("b"), toxic + clean
+        terms, counted = term_counts(batch["text"])
+        held = np.zeros((2, len(terms)), dtype=np.int64)
+        for label, (found, _) in zip(batch["toxic"].to_pylist(), counted):
+            held[int(not label), found] += 1
+        yield pa.RecordBatch.from_arrays([terms.cast(pa.string()), *map(pa.array, held)], ["term", "toxic", "clean"])
 
-    def part(n: Column, share: float) -> Column:
-        return F.when(n > 0, n * F.log(n / (seen * share))).otherwise(0.0)
 
-    evidence = 2 * (part(F.col("a"), toxic / total) + part(F.col("b"), clean / total))
-    chosen = counts.where((F.col("a") > 1) & (lift >= min_lift) & (evidence >= min_evidence))
-    return [r.term for r in chosen.orderBy(evidence.desc(), "term").limit(limit).select("term").collect()]
-
-
-def _known_terms(terms: list[str]):
-    known = {t: i for i, t in enumerate(terms)}
-
-    @F.arrow_udf("map<int,int>")
-    def counted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = TermCounter(known)
+def _document_frequencies(docs: DataFrame, text: str, terms: pa.Array) -> np.ndarray:
+    """How many documents hold each term."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(len(terms), dtype=np.int64)
+        for batch in batches:
+            for found, _ in term_counts(batch.column(0), terms)[1]:
+                seen[found] += 1
+        held = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(seen[held])], ["term", "n"])
+    sums = docs.select(text).mapInArrow(counted, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    frequency = np.zeros(len(terms), dtype=np.int64)
+    frequency[sums["term"].to_numpy()] = sums["n"].to_numpy()
+    return frequency
+
+
+def _postings(examples: DataFrame, strength: np.ndarray, terms: pa.Array) -> Postings:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.array([list(counter.count(t).items()) for t in batch.to_pylist()], pa.map_(pa.int32(), pa.int32()))
-    return counted
+            found = list(term_counts(batch["text"], terms)[1])
+            heaviest = [int(t[unit_vector(t, n, strength)[1].argmax()]) if len(t) else -1 for t, n in found]
+            yield pa.RecordBatch.from_arrays([
+                batch["toxic"], pa.array(heaviest, pa.int32()),
+                pa.array([t.astype(np.int32) for t, _ in found], pa.list_(pa.int32())),
+                pa.array([n.astype(np.int32) for _, n in found], pa.list_(pa.int32()))],
+                ["toxic", "heaviest", "terms", "counts"])
+    rows = examples.select("text", "toxic").mapInArrow(
+        counted, "toxic int, heaviest int, terms array<int>, counts array<int>").toArrow()
+    order = np.argsort(rows["heaviest"].to_numpy(), kind="stable")
+    place_type = np.min_scalar_type(len(order))
+    place = np.empty(len(order), dtype=place_type)
+    place[order] = np.arange(len(order))
+    places = np.repeat(place, pc.list_value_length(rows["terms"]).to_numpy())
+    held, counts = (pc.list_flatten(rows[c]).to_numpy() for c in ("terms", "counts"))
+    labels = rows["toxic"].to_numpy()[order] != 0
+    del rows
+    by_term = np.argsort(held, kind="stable")
+    return Postings(np.bincount(held, minlength=len(terms)), zlib.compress(places[by_term], 1), place_type,
+                    zlib.compress(counts[by_term], 1), labels)
 
 
 def fit(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", label: str = "toxic",
-        max_examples: int = 20_000, max_terms: int = 2_000) -> ToxicityModel | None:
+        max_examples: int = 20_000) -> ToxicityModel | None:
     """A model from the labelled documents; None if the labels don't hold both kinds.
 
-    ``max_examples`` bounds the labelled rows used, about, and ``max_terms`` the vocabulary.
+    ``max_examples`` bounds the labelled rows used, about.
     """
     known = labels.where(labels[id].isNotNull() & labels[label].isNotNull()) \
         .select(labels[id].alias("id"), labels[label].cast("int").alias("toxic"))
     share = min(1.0, max_examples / max(1, known.count()))
     chosen = known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    examples = docs.select(docs[id].alias("id"), docs[text].alias("text")).join(chosen, "id").select("text", "toxic")
+    examples = staged(docs.select(docs[id].alias("id"), docs[text].alias("text")).join(chosen, "id")
+                      .select("text", "toxic"), "examples")
     sizes = dict(examples.groupBy("toxic").count().collect())
     toxic, clean = sum(n for k, n in sizes.items() if k), sizes.get(0, 0)
     if not toxic or not clean:
         return None
-    terms = telling_terms(examples, toxic, clean, max_terms)
-    counted = _known_terms(terms)
-    seen = docs.select(F.explode(F.map_keys(counted(docs[text]))).alias("term")).groupBy("term").count()
-    total, frequency = docs.count(), dict(seen.collect())
-    idf = [1 + math.log((1 + total) / (1 + frequency.get(i, 0))) for i in range(len(terms))]
-    vectors = examples.select(counted("text").alias("terms"), "toxic").where(F.size("terms") > 0).collect()
-    bare_toxic = toxic - sum(1 for r in vectors if r.toxic)
-    prior = (bare_toxic + 0.5) / (toxic + clean - len(vectors) + 1)
-    return ToxicityModel(terms, idf, [(r.terms, int(bool(r.toxic))) for r in vectors], prior)
+    held = examples.mapInArrow(_term_labels, "term string, toxic long, clean long") \
+        .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).toArrow().sort_by("term")
+    terms = held["term"].combine_chunks().cast(pa.large_string())
+    total, frequency = docs.count(), _document_frequencies(docs, text, terms)
+    strength = (1 + np.log((1 + total) / (1 + frequency))) \
+        * evidence(held["toxic"].to_numpy(), held["clean"].to_numpy(), toxic, clean)
+    return ToxicityModel(terms, strength, _postings(examples, strength, terms), (toxic + 0.5) / (toxic + clean + 1))
 
 
 def toxicity(text: Column, model: ToxicityModel | None) -> Column:
@@ -200,7 +280,7 @@ def toxicity(text: Column, model: ToxicityModel | None) -> Column:
     @F.arrow_udf("double")
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array([model.score(t) for t in batch.to_pylist()], pa.float64())
+            yield pa.array(model.scores(batch), pa.float64())
     return scored(text)
 
 

@@ -159,3 +159,12 @@ def test_toxicity_on_held_out_rows(spark):
     scored = docs.where(held).select("toxic", toxicity.toxicity(docs["text"], model).alias("score")).collect()
     assert all((r.score >= 0.5) == bool(r.toxic) for r in scored) and len(scored) > 40
     assert toxicity.fit(docs, docs.where("false")) is None and 0 <= model.score(None) < 0.5
+
+
+def test_copies_of_toxic_examples_are_flagged_without_a_common_insult(spark):
+    # Each text has words of its own, so no term is tied to the label by more than one example; all are made up.
+    texts = [" ".join("".join(random.Random(f"{i} {n}").choices("abdegiklmnorstu", k=7)) for n in range(20)) for i in range(60)]
+    rows = [(i, t + " " + prose(i, 20), int(i % 6 == 0)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    assert [int(model.score(text) >= 0.5) for _, text, _ in rows] == [toxic for _, _, toxic in rows]
