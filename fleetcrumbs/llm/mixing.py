@@ -2,7 +2,7 @@
 
 The documents of a source are hashed into up to 1,024 blocks.  A source's target, in words,
 becomes an exact quota of block draws: whole passes over the source, then further blocks
-in random order while they fit.  A splitting tree deals the quotas out to the output shards:
+in random order while they fit, and one more or another if that comes nearer.  A splitting tree deals the quotas out to the output shards:
 each node hands its left half a multivariate-hypergeometric draw of the node's blocks, so every
 shard holds a random sample of the whole mix and the quotas stay exact.  Shards then take
 disjoint runs of each source's permuted draws and shuffle their documents locally.
@@ -70,10 +70,11 @@ def _permuted_blocks(blocks: DataFrame, plan: DataFrame, seed: int) -> DataFrame
     """Per source its blocks in random order, and those of the last, partial pass.
 
     Blocks of the partial pass are accepted in that order while they fit in the words left.
-    Then the one exchange of an accepted for a rejected block that comes nearest to the target
-    is made, which matters for sources of a few dozen documents.
+    Then one rejected block is added, or exchanged for an accepted one, if that comes nearer to the
+    target, which matters for sources of a few dozen documents and decides on those of one.
     """
-    nothing = F.array().cast("array<struct<order:bigint,block:int,words:bigint>>")
+    block = "struct<order:bigint,block:int,words:bigint>"
+    nothing, none = F.array().cast(f"array<{block}>"), F.lit(None).cast(block)
     ordered = blocks.groupBy("source").agg(F.sort_array(F.collect_list(F.struct(
         _hashed(seed, F.col("source"), F.col("block")).alias("order"), "block", "words"))).alias("blocks"))
     fitted = ordered.join(plan, ordered["source"].eqNullSafe(plan["name"])).withColumn("fit", F.aggregate(
@@ -83,10 +84,12 @@ def _permuted_blocks(blocks: DataFrame, plan: DataFrame, seed: int) -> DataFrame
     fitted = fitted.select("source", "position", "passes", "blocks", "fit.*") \
         .withColumn("rejected", F.array_except("blocks", "taken"))
     swapped = fitted.withColumn("swap", F.array_min(F.flatten(F.transform("rejected", lambda new: F.transform(
-        "taken", lambda old: F.struct(F.abs(F.col("left") - new["words"] + old["words"]).alias("miss"),
-                                      old.alias("old"), new.alias("new")))))))
+        F.array_append("taken", none), lambda old: F.struct(
+            F.abs(F.col("left") - new["words"] + F.coalesce(old["words"], F.lit(0))).alias("miss"),
+            old.alias("old"), new.alias("new")))))))
     better = F.col("swap.miss") < F.col("left")
-    extra = F.when(better, F.array_append(F.array_remove("taken", F.col("swap.old")), F.col("swap.new"))) \
+    extra = F.when(better, F.array_append(
+        F.filter("taken", lambda b: ~b.eqNullSafe(F.col("swap.old"))), F.col("swap.new"))) \
         .otherwise(F.col("taken"))
     return swapped.select("source", "position", "passes", F.col("blocks.block").alias("all_blocks"),
                           extra["block"].alias("extra_blocks"))

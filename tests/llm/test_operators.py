@@ -85,6 +85,13 @@ def test_mix_meets_its_targets(docs):
     assert mixed.columns == docs.columns and mixed.count() == sum(r.times for r in taken)
 
 
+def test_mix_takes_a_single_document_if_that_is_nearer_to_the_target(spark):
+    rows = [(i, prose(i, 100), f"s{i:02}") for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = mixing.mixture(docs, lambda i: (5, 2, 1)[i % 3]).select("row.doc_id", F.size("shards")).collect()
+    assert dict(taken) == {i: (2, 1, 0)[i % 3] for i in range(12)}
+
+
 def test_split_quotas_are_exact():
     dealt = mixing.split_quotas([100, 0, 37, 5], 7)
     assert dealt.sum(axis=0).tolist() == [100, 0, 37, 5] and np.ptp(dealt.sum(axis=1)) <= 3
