@@ -18,6 +18,10 @@ is joined back on ``(group, piece)``.
 The order columns must make rows unique within a group, and a piece must not
 mix null and non-null order values (put nulls in a piece of their own).
 
+When nothing bounds the rows that share a time slot or a number range,
+:func:`in_ranges` makes the piece: it sorts the rows across the cluster and cuts
+the order into ranges of about equal row counts, wherever its rows crowd.
+
 The table of pieces grows with the data, about four orders of magnitude
 slower than the rows.  When it has no group it would be windowed in one task,
 so callers of a batch-wide scan also name ``coarse``: columns computed from the
@@ -29,11 +33,13 @@ edges, the same step one level up.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetcrumbs.session import staged
+
 _PAY = "__pay"
 COARSE_PIECES = 4096  # pieces per coarse range of a numbered piece column
 HOUR_MICROS = 3_600_000_000
@@ -49,6 +55,18 @@ def hour_range(ts: str) -> Column:
     return F.floor(F.unix_micros(F.col(ts)) / F.lit(HOUR_MICROS))
 
 
+def in_ranges(df: DataFrame, order: Sequence[str], ranges: int | None = None, out: str = "range_no") -> DataFrame:
+    """The rows cut along ``order`` into ranges of about equal row counts, numbered in ``out``.
+
+    Unlike a slot of time, such a range stays bounded when very many rows share a group and an
+    instant, as long as ``order`` tells them apart.  There are ``ranges`` of them, or as many as the session
+    shuffles into.  The rows are written once: range bounds come from a sample, so a second run
+    of the same plan could cut elsewhere.  ``df`` is read twice; give a written table if it is costly.
+    """
+    cut = df.repartitionByRange(ranges, *order) if ranges else df.repartitionByRange(*order)
+    return staged(cut.withColumn(out, F.spark_partition_id()), "ranges")
+
+
 def _edge_window(group: list[str], piece: list[str]) -> Window:
     return Window.partitionBy(*group).orderBy(*piece) if group else Window.orderBy(*piece)
 
@@ -195,3 +213,26 @@ def with_row_number(df: DataFrame, piece: Sequence[str], order: Sequence[str],
     return (rows.join(offsets, on=keys, how="left")
             .select(*df.columns,
                     (F.col("__offset") + F.col("__rn") + F.lit(start - 1)).cast("bigint").alias(out)))
+
+
+def with_running(df: DataFrame, group: Sequence[str], piece: Sequence[str], order: Sequence[str],
+                 values: Mapping[str, Column], aggregate: Callable[[Column], Column] = F.sum,
+                 merge: Callable[[Column, Column], Column] = lambda a, b: a + b) -> DataFrame:
+    """Add each of ``values`` aggregated over its group's rows up to this one, in the order ``(piece, order)``.
+
+    ``merge`` joins the aggregates of two stretches into that of both, as ``+`` does for sums.
+    """
+    group, piece, order = list(group), list(piece), list(order)
+    keys = group + piece
+    rows = df.select("*", *[c.alias(f"__{out}") for out, c in values.items()])
+    before = _edge_window(group, piece).rowsBetween(Window.unboundedPreceding, -1)
+    upto = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = (rows.groupBy(*keys).agg(*[aggregate(F.col(f"__{out}")).alias(f"__{out}") for out in values])
+               .select(*keys, *[aggregate(F.col(f"__{out}")).over(before).alias(f"__carry_{out}") for out in values]))
+    local = rows.select(*df.columns, *[aggregate(F.col(f"__{out}")).over(upto).alias(f"__{out}") for out in values])
+
+    def total(out: str) -> Column:
+        here, carry = F.col(f"__{out}"), F.col(f"__carry_{out}")
+        return F.coalesce(merge(carry, here), here, carry).alias(out)
+
+    return local.join(carried, on=keys, how="left").select(*df.columns, *[total(out) for out in values])

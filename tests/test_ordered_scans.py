@@ -6,7 +6,8 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from fleetcrumbs.operators.ordered import with_forward_fill, with_neighbours, with_row_number
+from fleetcrumbs.operators.ordered import (in_ranges, with_forward_fill, with_neighbours, with_row_number,
+                                           with_running)
 
 ROWS = st.lists(
     st.tuples(st.integers(0, 3),                      # group
@@ -148,3 +149,30 @@ def test_hot_trip_is_split_over_pieces(spark):
     from fleetcrumbs.operators.derive import derive_all
     speeds = derive_all(df, trip_piece_seconds=60).select("speed").distinct().collect()
     assert [r.speed for r in speeds] == [3.0]
+
+
+@SETTINGS
+@given(rows=ROWS, piece_size=st.integers(1, 12))
+def test_running_values(spark, rows, piece_size):
+    df = frame(spark, rows, piece_size)
+    scan = dict(group=["g"], piece=["piece"], order=["k", "seq"])
+    got = {r.seq: (r.total, r.mixed) for r in with_running(
+        with_running(df, values={"total": F.col("v")}, **scan), values={"mixed": F.col("seq")},
+        aggregate=F.bit_xor, merge=lambda a, b: a.bitwiseXOR(b), **scan).collect()}
+    want = {}
+    for idxs in brute_order(rows).values():
+        total, mixed = None, 0
+        for i in idxs:
+            total = total if rows[i][2] is None else (total or 0) + rows[i][2]
+            mixed ^= i
+            want[i] = (total, mixed)
+    assert got == want
+
+
+def test_ranges_spread_a_group_that_shares_one_instant(spark):
+    crowded = spark.range(4000).select(F.lit(1).alias("g"), F.lit(7).alias("k"), F.col("id").alias("seq"))
+    ranged = in_ranges(crowded, ["g", "k", "seq"], ranges=8)
+    sizes = [r["count"] for r in ranged.groupBy("range_no").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 1000
+    numbered = with_row_number(ranged, group=["g"], piece=["range_no"], order=["k", "seq"], out="n", start=0)
+    assert numbered.where("n != seq").count() == 0 and numbered.count() == 4000
