@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcrumbs.llm import bpe, exact_dedup, mixing, near_dedup, quality_rules, repeats, sharding, token_counts, toxicity
+from fleetcrumbs.llm import (bpe, exact_dedup, mixing, near_dedup, quality_rules, repeats, sharding, token_counts, toxicity,
+                             vector_dedup)
 from fleetcrumbs.sources.tables import read_table
 
 # Sources in code-point order weigh 5, 2, 1, 5, 2, 1, ...
@@ -93,3 +94,8 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the group of near duplicates it belongs to: 85 % of the three-word shingles in common."""
     docs = read_table(spark, tables_dir, "documents")
     return near_dedup.near_duplicates(docs, width=3, percent=85).drop("text_hash")
+
+
+def near_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding with the group of near duplicates it belongs to: a cosine of 0.95 or more links two."""
+    return vector_dedup.near_vectors(read_table(spark, tables_dir, "embeddings"))
