@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Closes the wrapping array; no feed sends it, so finding it second proves that the text held one value.
@@ -12,8 +12,10 @@ _END = "end of the one value"
 def wrapped_json(text: Column) -> Column:
     """The text parsed inside an array, as a variant; null if it is not valid JSON.
 
-    Surrounding white space is allowed.  Repeated keys in an object, single quotes and ``NaN`` are not.
+    Surrounding white space is allowed; single quotes and ``NaN`` are not.  Of a repeated key the last value
+    counts, which takes a setting of the session: Spark would otherwise refuse the whole text.
     """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
 
 

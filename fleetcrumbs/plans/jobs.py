@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 
 from fleetcrumbs.functions import styles
 from fleetcrumbs.operators import clean, derive, filters, model, quality
-from fleetcrumbs.plans import analyses, exports, loads, summaries
+from fleetcrumbs.plans import analyses, exports, loads, stop_reports, summaries
 from fleetcrumbs.schemas import CRUMB_FIELDS
 from fleetcrumbs.session import scratch_path, staged
 from fleetcrumbs.sinks import export as export_sink
 from fleetcrumbs.sinks.jdbc import JdbcTarget
 from fleetcrumbs.sinks.jdbc import jdbc_load as jdbc_bulk_load
 from fleetcrumbs.sinks.store import TableStore
-from fleetcrumbs.sources import landed, messages, stop_pages, tsv
+from fleetcrumbs.sources import landed, messages, stop_pages, stop_visits, tsv
 from fleetcrumbs.sources.tables import read_table
 from fleetcrumbs.streaming import loads as stream_loads
 from fleetcrumbs.streaming.sessions import idle_gap_batches as sessions_of
@@ -443,7 +443,8 @@ def payload_batch_load(spark, d):
 
 
 def stop_html_sections(spark, d):
-    return stop_pages.stop_html_sections(_table(spark, d, "stop_pages")).drop("trip_text")
+    return stop_pages.stop_html_sections(_table(spark, d, "stop_pages")).select(
+        "page_id", "vehicle_id", "section_no", "trip_id", "table_html")
 
 
 def stop_html_first_row(spark, d):
@@ -485,6 +486,28 @@ def stop_page_failures(spark, d):
     return stop_pages.stop_page_failures(_table(spark, d, "stop_pages"), _table(spark, d, "roster"))
 
 
+def _loaded_visits(spark, d) -> DataFrame:
+    """Write the stop visits of the landed pages, and the refused rows with their page beside them; return the visits."""
+    out = scratch_path(spark, "stop-visits")
+    rows = staged(stop_visits.stop_rows(_table(spark, d, "stop_pages"), _table(spark, d, "roster")), "stop-rows")
+    rows.where("NOT accepted").select("page_id", "fetched_at", "vehicle_id", "section_no", "trip_id", "stop_no", "row_html") \
+        .write.parquet(f"{out}/refused_rows")
+    stop_visits.stop_visits(rows).write.parquet(f"{out}/stop_visit")
+    return spark.read.schema(stop_visits.VISIT_SCHEMA).parquet(f"{out}/stop_visit")
+
+
+def stop_visit_load(spark, d):
+    return _loaded_visits(spark, d)
+
+
+def stop_visit_positions(spark, d):
+    return stop_reports.nearest_positions(_loaded_visits(spark, d), _decoded(spark, d))
+
+
+def route_service_report(spark, d):
+    return stop_reports.route_service_report(_loaded_visits(spark, d))
+
+
 def stop_decode(spark, d):
     """Decoded stop events; the refused messages are written as a side output."""
     msgs = _table(spark, d, "stop_messages")

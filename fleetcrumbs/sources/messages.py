@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetcrumbs.functions.once import with_computed
 from fleetcrumbs.functions.strict_json import is_one_value, member, wrapped_json
 from fleetcrumbs.schemas import CRUMB_FIELDS, CRUMB_JSON_SCHEMA
 
@@ -36,29 +37,22 @@ def with_crumb_decoding(messages: DataFrame) -> DataFrame:
     A message decodes when it is exactly one JSON object whose known keys are
     absent, null or of their declared type: an integer written as ``123.0``,
     a quoted number, an array, invalid or empty text all fail.  Keys are
-    case-sensitive and unknown keys are ignored; an object that repeats a key
-    fails.
+    case-sensitive and unknown keys are ignored; of a repeated key the last
+    value counts.
     """
-    # The parse is its own projection: everything below reads its result, so
-    # the optimizer keeps one parse per message instead of inlining it into
-    # the flag and each field.
     parsed = messages.select("ingest_seq", "arrival_ts", "value", wrapped_json(F.col("value")).alias("__j"))
     j = F.col("__j")
     decoded = F.btrim("value", F.lit(" \t\r\n")).startswith("{") & is_one_value(j)
     for field in CRUMB_JSON_SCHEMA.fields:
         decoded = decoded & _has_type(member(j, field.name), field.dataType)
-    return parsed.select(
-        "ingest_seq", "arrival_ts", "value", F.coalesce(decoded, F.lit(False)).alias("decoded"),
-        *[member(j, f.name, f.dataType.simpleString()).alias(f.name) for f in CRUMB_JSON_SCHEMA.fields],
-    )
+    fields = {f.name: member(j, f.name, f.dataType.simpleString()) for f in CRUMB_JSON_SCHEMA.fields}
+    return with_computed(parsed, decoded=F.coalesce(decoded, F.lit(False)), **fields).drop("__j")
 
 
 def decoding_to_keep(messages: DataFrame) -> DataFrame:
     """``with_crumb_decoding`` for writing once: text kept only where decoding failed.
 
-    Written without a filter, the parse runs once per message; a filter over
-    the parse would be pushed below it and parse again.  Readers then filter
-    the written copy on ``decoded``.
+    Readers filter the written copy on ``decoded``.
     """
     return with_crumb_decoding(messages).withColumn(
         "value", F.when(~F.col("decoded"), F.col("value")))
