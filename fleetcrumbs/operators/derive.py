@@ -9,18 +9,17 @@ trip has to fit in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetcrumbs.functions.timecols import (clock_micros, event_timestamp,
                                             operating_date, service_day)
-from fleetcrumbs.operators.ordered import coarse_range, with_forward_fill, with_neighbours
+from fleetcrumbs.operators.ordered import coarse_range, in_ranges, with_forward_fill, with_neighbours
 
 # Rows per piece of the arrival-order scan that fills missing dates.
 FILL_PIECE_ROWS = 1 << 15
-# Seconds of event time per piece of a trip's time-ordered scan.
-TRIP_PIECE_SECONDS = 900
-_LAST_PIECE = (1 << 62)
 
 
 def parse_operating_date(decoded: DataFrame) -> DataFrame:
@@ -44,6 +43,20 @@ def fill_operating_date(parsed: DataFrame, piece_rows: int = FILL_PIECE_ROWS) ->
             .drop("__op_date_raw", "__fill_piece"))
 
 
+def fill_date_within(parsed: DataFrame, share: Sequence[str] = ("VEHICLE_ID",), piece_rows: int = FILL_PIECE_ROWS) -> DataFrame:
+    """Fill null ``op_date`` only from readings that have the same values in the columns ``share``.
+
+    Otherwise as :func:`fill_operating_date`.  Missing values are equal here, and without a date in its group a reading keeps null.
+    """
+    pieced = (parsed.withColumnRenamed("op_date", "__op_date_raw")
+              .withColumn("__share", F.to_json(F.struct(F.lit(0).alias("_"), *share)))
+              .withColumn("__fill_piece", F.floor(F.col("ingest_seq") / F.lit(piece_rows))))
+    filled = with_forward_fill(pieced, group=["__share"], piece=["__fill_piece"], order=["ingest_seq"],
+                               value="__op_date_raw", out="op_date", coarse=[coarse_range("__fill_piece")])
+    return (filled.withColumn("filled", F.col("__op_date_raw").isNull() & F.col("op_date").isNotNull())
+            .drop("__op_date_raw", "__fill_piece", "__share"))
+
+
 def derive_timestamp(dated: DataFrame) -> DataFrame:
     """Add ``tstamp`` = midnight of ``op_date`` + ``ACT_TIME`` seconds (zone-less)."""
     return dated.withColumn("tstamp", event_timestamp(F.col("op_date"), F.col("ACT_TIME")))
@@ -54,21 +67,20 @@ def _event_second(ts):
             + F.floor(clock_micros(ts) / F.lit(1_000_000)))
 
 
-def derive_speed(stamped: DataFrame, piece_seconds: int = TRIP_PIECE_SECONDS) -> DataFrame:
+def derive_speed(stamped: DataFrame, ranges: int | None = None) -> DataFrame:
     """Add ``speed`` in metres per second from consecutive readings of each trip.
 
     Per non-null ``EVENT_NO_TRIP`` in ``(tstamp nulls last, ingest_seq)`` order:
     ``dMETERS / dACT_TIME`` when the time step is positive (null if either
     METERS is null), otherwise 0.0.  The first reading takes the second's
-    speed and a lone reading gets 0.0.  Rows without a trip get null.
+    speed and a lone reading gets 0.0.  Rows without a trip get null.  The order is cut into
+    ``ranges`` of equal row counts, however many readings a trip or a minute has.
     """
     has_trip = F.col("EVENT_NO_TRIP").isNotNull()
-    piece = F.when(F.col("tstamp").isNull(), F.lit(_LAST_PIECE)).otherwise(
-        F.floor(_event_second(F.col("tstamp")) / F.lit(piece_seconds)))
-    trips = stamped.where(has_trip).withColumn("__speed_piece", piece)
-    nb = with_neighbours(trips, group=["EVENT_NO_TRIP"], piece=["__speed_piece"],
-                         order=["tstamp", "ingest_seq"],
-                         values=["ACT_TIME", "METERS"])
+    order = ["__undated", "tstamp", "ingest_seq"]
+    trips = in_ranges(stamped.where(has_trip).withColumn("__undated", F.col("tstamp").isNull()),
+                      ["EVENT_NO_TRIP", *order], ranges)
+    nb = with_neighbours(trips, group=["EVENT_NO_TRIP"], piece=["range_no"], order=order, values=["ACT_TIME", "METERS"])
 
     def step(t0, m0, t1, m1):
         dt = F.call_function("try_subtract", t1, t0)
@@ -89,20 +101,19 @@ def derive_service_key(stamped: DataFrame) -> DataFrame:
     return stamped.withColumn("service_key", service_day(F.col("tstamp")))
 
 
-def derive_all(decoded: DataFrame, fill_piece_rows: int = FILL_PIECE_ROWS,
-               trip_piece_seconds: int = TRIP_PIECE_SECONDS, stage=None) -> DataFrame:
+def derive_all(decoded: DataFrame, fill_piece_rows: int = FILL_PIECE_ROWS, stage=None) -> DataFrame:
     """Date, fill flag, timestamp, speed and service key of every decoded reading.
 
     ``stage``, when given, is called as ``stage(df, name)`` on the dated
-    readings before the speed scan reads them twice (once for its piece edges,
-    once for its window), so the date fill is not computed twice.
+    readings before the speed scan reads them twice (once to sample its ranges,
+    once to cut them), so the date fill is not computed twice.
     """
     parsed = parse_operating_date(decoded)
     dated = fill_operating_date(parsed, fill_piece_rows)
     stamped = derive_timestamp(dated)
     if stage is not None:
         stamped = stage(stamped, "dated")
-    return derive_service_key(derive_speed(stamped, trip_piece_seconds))
+    return derive_service_key(derive_speed(stamped))
 
 
 def event_second(ts):

@@ -110,6 +110,26 @@ def stop_event_insert_new(decoded_stops: DataFrame, stored_events: DataFrame) ->
             .select(*STOP_EVENT_COLUMNS))
 
 
+def trip_coverage(trips: DataFrame, points: DataFrame, events: DataFrame) -> DataFrame:
+    """Every trip that any of the three stored tables knows, with what each holds of it.
+
+    ``same_vehicle`` is null unless the trip row and the stop event both name a vehicle.  Points are counted before
+    the tables meet, so a trip of any length is one row there.
+    """
+    no, known = F.lit(False), F.lit(True)
+    sides = [
+        trips.select("trip_id", known.alias("in_trip"), no.alias("in_stop_event"), F.col("vehicle_id").alias("ran"),
+                     F.lit(None).cast("bigint").alias("named"), F.lit(0).cast("bigint").alias("n_points")),
+        events.select("trip_id", no.alias("in_trip"), known.alias("in_stop_event"), F.lit(None).cast("bigint").alias("ran"),
+                      F.col("vehicle_number").alias("named"), F.lit(0).cast("bigint").alias("n_points")),
+        points.groupBy("trip_id").agg(F.count("*").alias("n_points")).select(
+            "trip_id", no.alias("in_trip"), no.alias("in_stop_event"), F.lit(None).cast("bigint").alias("ran"),
+            F.lit(None).cast("bigint").alias("named"), "n_points")]
+    return (sides[0].unionByName(sides[1]).unionByName(sides[2]).groupBy("trip_id")
+            .agg(F.bool_or("in_trip").alias("in_trip"), F.bool_or("in_stop_event").alias("in_stop_event"),
+                 F.sum("n_points").alias("n_points"), (F.max("ran") == F.max("named")).alias("same_vehicle")))
+
+
 # --- reference SQL (DuckDB) ---------------------------------------------------
 
 def _sql():
@@ -150,3 +170,10 @@ ENRICHED_TRIPS_SQL = _ENRICH_TEMPLATE.format(trips="trip", events="stop_event")
 ENRICHED_TRIP_VIEW_SQL = _ENRICH_TEMPLATE.format(
     trips=f"(SELECT * FROM trip UNION ALL SELECT * FROM ({NEW_TRIPS_SQL}))",
     events=f"(SELECT * FROM stop_event UNION ALL SELECT * FROM ({NEW_STOP_EVENTS_SQL}))")
+
+TRIP_COVERAGE_SQL = """
+SELECT trip_id, t.trip_id IS NOT NULL AS in_trip, e.trip_id IS NOT NULL AS in_stop_event,
+       coalesce(n, 0) AS n_points, vehicle_id = vehicle_number AS same_vehicle
+FROM trip t FULL JOIN stop_event e USING (trip_id)
+FULL JOIN (SELECT trip_id, count(*) AS n FROM breadcrumb GROUP BY trip_id) b USING (trip_id)
+"""

@@ -13,15 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcrumbs.operators.derive import event_second
-from fleetcrumbs.operators.ordered import coarse_range, with_neighbours
+from fleetcrumbs.operators.ordered import in_ranges, with_neighbours
 
 REQUIRED_FIELDS = ("EVENT_NO_TRIP", "VEHICLE_ID", "ACT_TIME", "OPD_DATE")
 ACT_TIME_MIN = 0
 ACT_TIME_MAX = 97_200  # 03:00 of the next day
-TRIP_PIECE_SECONDS = 900
-RUN_PIECE_SECONDS = 60
-_LAST_PIECE = (1 << 62)
 
 
 def check_required(decoded: DataFrame, fields=REQUIRED_FIELDS) -> DataFrame:
@@ -79,18 +75,16 @@ def check_zero_gps(decoded: DataFrame) -> DataFrame:
     return decoded.where(zero_gps()).select("ingest_seq")
 
 
-def check_monotonic_meters(decoded: DataFrame, piece_seconds: int = TRIP_PIECE_SECONDS) -> DataFrame:
+def check_monotonic_meters(decoded: DataFrame, ranges: int | None = None) -> DataFrame:
     """Trips whose METERS ever falls, in ``(ACT_TIME nulls last, ingest_seq)`` order.
 
     A null METERS fails its trip; equal consecutive values pass.
     """
     trips = decoded.where(F.col("EVENT_NO_TRIP").isNotNull()).select(
-        "EVENT_NO_TRIP", "ingest_seq", "ACT_TIME", "METERS",
-        F.when(F.col("ACT_TIME").isNull(), F.lit(_LAST_PIECE))
-        .otherwise(F.floor(F.col("ACT_TIME") / F.lit(piece_seconds))).alias("__piece"))
-    nb = with_neighbours(trips, group=["EVENT_NO_TRIP"], piece=["__piece"],
-                         order=["ACT_TIME", "ingest_seq"],
-                         values=["METERS"])
+        "EVENT_NO_TRIP", "ingest_seq", "ACT_TIME", "METERS", F.col("ACT_TIME").isNull().alias("__untimed"))
+    order = ["__untimed", "ACT_TIME", "ingest_seq"]
+    nb = with_neighbours(in_ranges(trips, ["EVENT_NO_TRIP", *order], ranges), group=["EVENT_NO_TRIP"],
+                         piece=["range_no"], order=order, values=["METERS"])
     bad = F.col("METERS").isNull() | (F.col("METERS") < F.col("prev_METERS"))
     return (nb.groupBy("EVENT_NO_TRIP")
             .agg(F.bool_or(F.coalesce(bad, F.lit(False))).alias("fails"))
@@ -125,17 +119,15 @@ def check_time_uniformity(spark: SparkSession, cleaned: DataFrame,
         F.coalesce(F.col("std_count") > F.lit(tolerance) * F.col("mean_count"), F.lit(False)).alias("skewed"))
 
 
-def check_trip_runs(cleaned: DataFrame, piece_seconds: int = RUN_PIECE_SECONDS) -> DataFrame:
+def check_trip_runs(cleaned: DataFrame, ranges: int | None = None) -> DataFrame:
     """Runs of equal trip id in ``(tstamp, trip_id, ingest_seq)`` order versus distinct trips.
 
     ``interleaved`` when the run count differs from the trip count.  The batch
-    order is scanned in pieces of ``piece_seconds`` of event time.
+    order is scanned in ``ranges`` of equal row counts, however many readings a minute has.
     """
-    rows = cleaned.select("trip_id", "tstamp", "ingest_seq",
-                          F.floor(event_second(F.col("tstamp")) / F.lit(piece_seconds)).alias("__piece"))
-    nb = with_neighbours(rows, group=[], piece=["__piece"],
-                         order=["tstamp", "trip_id", "ingest_seq"], values=["trip_id"],
-                         coarse=[coarse_range("__piece", max(1, 86400 // piece_seconds))])
+    order = ["tstamp", "trip_id", "ingest_seq"]
+    nb = with_neighbours(in_ranges(cleaned.select(*order), order, ranges), group=[], piece=["range_no"], order=order,
+                         values=["trip_id"])
     starts = ~F.col("has_prev") | (F.col("prev_trip_id") != F.col("trip_id"))
     both = nb.agg(F.count_if(starts).alias("n_runs"), F.count_distinct("trip_id").alias("n_trips"))
     return both.select(

@@ -3,10 +3,10 @@
 ``tables_dir`` holds the feeds (``crumb_messages``, ``stop_messages``,
 ``crumb_payloads``, ``stop_pages``, ``roster``, ``tsv_lines``) and the stored
 tables (``trip``, ``breadcrumb``, ``stop_event``) as ``<name>.parquet``.
-Jobs that write start a fresh store or output folder under the shared
-checkpoint folder (``spark.checkpoint.dir``), seeded from the stored tables,
-and return what they appended or wrote; their results are read from reliable
-storage, not recomputed.
+Jobs that write do so in a fresh folder under the shared checkpoint folder
+(``spark.checkpoint.dir``), read the stored tables where they lie, and return
+what they appended or wrote; their results are read from reliable storage, not
+recomputed.
 """
 
 from __future__ import annotations
@@ -24,8 +24,9 @@ from fleetcrumbs.sinks.jdbc import JdbcTarget
 from fleetcrumbs.sinks.jdbc import jdbc_load as jdbc_bulk_load
 from fleetcrumbs.sinks.store import TableStore
 from fleetcrumbs.sources import landed, messages, stop_pages, stop_visits, tsv
-from fleetcrumbs.sources.tables import read_table
+from fleetcrumbs.sources.tables import STORED_TABLES, read_table
 from fleetcrumbs.streaming import loads as stream_loads
+from fleetcrumbs.streaming import positions
 from fleetcrumbs.streaming.sessions import idle_gap_batches as sessions_of
 
 # --- shared inputs ------------------------------------------------------
@@ -54,10 +55,8 @@ def _cleaned(spark: SparkSession, d: str) -> DataFrame:
 
 
 def new_store(spark: SparkSession, d: str, kind: str = "store") -> TableStore:
-    """A fresh store under the checkpoint folder, seeded with the stored tables of ``d``."""
-    store = TableStore(spark, scratch_path(spark, kind))
-    store.seed(_table(spark, d, "trip"), _table(spark, d, "breadcrumb"), _table(spark, d, "stop_event"))
-    return store
+    """A store for new rows under the checkpoint folder, over the stored tables of ``d`` where they lie."""
+    return TableStore(spark, scratch_path(spark, kind), base={name: _table(spark, d, name) for name in STORED_TABLES})
 
 
 # --- analyses -------------------------------------------------------------
@@ -100,6 +99,14 @@ def route_day_activity(spark, d):
     return summaries.route_day_activity(_table(spark, d, "breadcrumb"), trips)
 
 
+def speed_grid(spark, d):
+    return summaries.speed_grid(_table(spark, d, "breadcrumb"))
+
+
+def route_headways(spark, d):
+    return summaries.route_headways(_table(spark, d, "breadcrumb"), _table(spark, d, "trip"))
+
+
 # --- map styles -------------------------------------------------------------
 
 
@@ -143,6 +150,11 @@ def fill_operating_date(spark, d):
     return derive.fill_operating_date(parsed).select("ingest_seq", "op_date", "filled")
 
 
+def fill_date_per_vehicle(spark, d, share=("VEHICLE_ID",)):
+    parsed = derive.parse_operating_date(_decoded_once(spark, d))
+    return derive.fill_date_within(parsed, share).select("ingest_seq", "op_date", "filled")
+
+
 def _stamped(spark, d):
     parsed = derive.parse_operating_date(_decoded_once(spark, d))
     return staged(derive.derive_timestamp(derive.fill_operating_date(parsed)), "dated")
@@ -234,6 +246,10 @@ def dedupe_breadcrumbs(spark, d):
     return model.dedupe_breadcrumbs(_cleaned(spark, d))
 
 
+def trip_coverage(spark, d):
+    return model.trip_coverage(_table(spark, d, "trip"), _table(spark, d, "breadcrumb"), _table(spark, d, "stop_event"))
+
+
 def referential_filter(spark, d):
     cleaned = _cleaned(spark, d)
     return model.referential_filter(model.dedupe_breadcrumbs(cleaned), model.dedupe_trips(cleaned),
@@ -245,20 +261,18 @@ def enrich_trips(spark, d):
 
 
 def trip_insert_new(spark, d):
-    """Append the load's unseen trips to a store seeded with the stored trips."""
-    store = TableStore(spark, scratch_path(spark, "trips"))
-    store.append("trip", _table(spark, d, "trip"), "seed")
+    """Append the load's unseen trips to the stored trips."""
+    store = new_store(spark, d, "trips")
     new = staged(model.trip_insert_new(model.dedupe_trips(_cleaned(spark, d)), store.read("trip")))
     store.append("trip", new, "load")
     return store.appended("trip", "load")
 
 
 def breadcrumb_insert_new(spark, d):
-    """Append the load's unseen points to a store seeded with the stored points."""
-    store = TableStore(spark, scratch_path(spark, "points"))
-    store.append("breadcrumb", _table(spark, d, "breadcrumb"), "seed")
-    points = model.dedupe_breadcrumbs(_cleaned(spark, d))
-    new = staged(model.breadcrumb_insert_new(points, store.read("breadcrumb")))
+    """Append the load's unseen points to the stored points, of which only the days the load touches are read."""
+    store = new_store(spark, d, "points")
+    points = staged(model.dedupe_breadcrumbs(_cleaned(spark, d)), "points")
+    new = staged(model.breadcrumb_insert_new(points, store.read_days("breadcrumb", points)))
     store.append("breadcrumb", new, "load")
     return store.appended("breadcrumb", "load")
 
@@ -268,9 +282,8 @@ def _decoded_stops(spark, d):
 
 
 def stop_event_insert_new(spark, d):
-    """Append first stop events of unseen trips to a store seeded with the stored events."""
-    store = TableStore(spark, scratch_path(spark, "stops"))
-    store.append("stop_event", _table(spark, d, "stop_event"), "seed")
+    """Append first stop events of unseen trips to the stored events."""
+    store = new_store(spark, d, "stops")
     new = staged(model.stop_event_insert_new(_decoded_stops(spark, d), store.read("stop_event")))
     store.append("stop_event", new, "load")
     return store.appended("stop_event", "load")
@@ -326,7 +339,7 @@ def validation_report(spark, d):
 
 
 def crumb_batch_load(spark, d):
-    """The daily breadcrumb load into a store seeded from the stored tables."""
+    """The daily breadcrumb load on top of the stored tables."""
     store = new_store(spark, d)
     result = loads.crumb_batch_load(spark, _table(spark, d, "crumb_messages"), store)
     return store.appended("breadcrumb", result.load_id)
@@ -382,6 +395,15 @@ def crumb_stream_load(spark, d):
     return stream_loads.stream_appended(store, "breadcrumb", "crumbs")
 
 
+def fleet_position_stream(spark, d):
+    """The latest position of each vehicle, from a stream over the feed that is stopped and resumed once; drained."""
+    out = scratch_path(spark, "positions")
+    _stream_in_two_arrivals(
+        spark, _table(spark, d, "crumb_messages"),
+        lambda folder, ckpt: positions.position_stream(stream_loads.message_stream(spark, folder), out, ckpt))
+    return positions.latest_positions(spark, out)
+
+
 def stop_stream_load(spark, d):
     """The stop-event load as a stream over the feed, stopped and resumed once; drained."""
     store = new_store(spark, d)
@@ -538,6 +560,10 @@ def tsv_points_read(spark, d):
     return tsv.tsv_points_read(_table(spark, d, "tsv_lines"))
 
 
+def headerless_points_read(spark, d):
+    return tsv.headerless_points_read(_table(spark, d, "tsv_lines"))
+
+
 def geojson_features(spark, d):
     return export_sink.geojson_features(tsv.tsv_points_read(_table(spark, d, "tsv_lines")))
 
@@ -568,6 +594,5 @@ def jdbc_load(spark, d):
 
 
 def idle_gap_batches(spark, d):
-    msgs = _table(spark, d, "crumb_messages")
-    return sessions_of(messages.breadcrumb_decode(msgs))
+    return sessions_of(_decoded_once(spark, d))
 

@@ -65,13 +65,13 @@ def test_timestamp_rolls_past_midnight_and_service_day(spark):
     assert col_values(out, "service_key") == ["Saturday", "Weekday", None]
 
 
-@pytest.mark.parametrize("piece_seconds", [1, 7, 900])
-def test_speed_from_consecutive_readings(spark, piece_seconds):
+@pytest.mark.parametrize("ranges", [None, 2, 9])
+def test_speed_from_consecutive_readings(spark, ranges):
     times = [100, 105, 110, 110, 115, 120]
     metres = [0, 50, 150, 160, 660, 650]
     df = readings(spark, [(7, 1, "09JAN2023:00", t, float(m)) for t, m in zip(times, metres)])
     out = derive.derive_speed(derive.derive_timestamp(derive.fill_operating_date(
-        derive.parse_operating_date(df))), piece_seconds)
+        derive.parse_operating_date(df))), ranges)
     assert col_values(out, "speed") == [10.0, 10.0, 20.0, 0.0, 100.0, -2.0]
     capped = clean.clean_points(derive.derive_service_key(out))
     kept = model.dedupe_breadcrumbs(capped)

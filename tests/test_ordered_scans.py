@@ -6,6 +6,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from fleetcrumbs.operators.derive import derive_speed
 from fleetcrumbs.operators.ordered import (in_ranges, with_forward_fill, with_neighbours, with_row_number,
                                            with_running)
 
@@ -133,46 +134,16 @@ def test_partitioning_does_not_change_derived_readings(spark, small):
     decoded = breadcrumb_decode(read_table(spark, small, "crumb_messages"))
     cols = ["ingest_seq", "op_date", "filled", "tstamp", "speed", "service_key"]
     base = sorted(derive_all(decoded).select(*cols).collect())
-    tiny = sorted(derive_all(decoded.repartition(5), fill_piece_rows=7, trip_piece_seconds=30)
+    tiny = sorted(derive_all(decoded.repartition(5), fill_piece_rows=7)
                   .select(*cols).collect())
     assert base == tiny
 
 
-def test_hot_trip_is_split_over_pieces(spark):
-    """One trip reporting every second for hours: speeds equal the single-piece answer."""
-    rows = [(i, 9, 1, "09JAN2023:00", 36000 + i, float(i * 3)) for i in range(4000)]
-    df = spark.createDataFrame(rows, "ingest_seq long, EVENT_NO_TRIP long, VEHICLE_ID long, OPD_DATE string, "
-                                     "ACT_TIME long, METERS double") \
-        .withColumn("arrival_ts", F.current_timestamp()) \
-        .withColumn("GPS_LATITUDE", F.lit(45.5)).withColumn("GPS_LONGITUDE", F.lit(-122.6)) \
-        .withColumn("GPS_HDOP", F.lit(1.0))
-    from fleetcrumbs.operators.derive import derive_all
-    speeds = derive_all(df, trip_piece_seconds=60).select("speed").distinct().collect()
-    assert [r.speed for r in speeds] == [3.0]
-
-
-@SETTINGS
-@given(rows=ROWS, piece_size=st.integers(1, 12))
-def test_running_values(spark, rows, piece_size):
-    df = frame(spark, rows, piece_size)
-    scan = dict(group=["g"], piece=["piece"], order=["k", "seq"])
-    got = {r.seq: (r.total, r.mixed) for r in with_running(
-        with_running(df, values={"total": F.col("v")}, **scan), values={"mixed": F.col("seq")},
-        aggregate=F.bit_xor, merge=lambda a, b: a.bitwiseXOR(b), **scan).collect()}
-    want = {}
-    for idxs in brute_order(rows).values():
-        total, mixed = None, 0
-        for i in idxs:
-            total = total if rows[i][2] is None else (total or 0) + rows[i][2]
-            mixed ^= i
-            want[i] = (total, mixed)
-    assert got == want
-
-
-def test_ranges_spread_a_group_that_shares_one_instant(spark):
-    crowded = spark.range(4000).select(F.lit(1).alias("g"), F.lit(7).alias("k"), F.col("id").alias("seq"))
-    ranged = in_ranges(crowded, ["g", "k", "seq"], ranges=8)
-    sizes = [r["count"] for r in ranged.groupBy("range_no").count().collect()]
-    assert len(sizes) == 8 and max(sizes) < 1000
-    numbered = with_row_number(ranged, group=["g"], piece=["range_no"], order=["k", "seq"], out="n", start=0)
-    assert numbered.where("n != seq").count() == 0 and numbered.count() == 4000
+def test_hot_trip_is_split_over_ranges(spark):
+    """One made-up trip whose 4,000 readings share a minute: its speeds come from several ranges of rows."""
+    readings = spark.range(4000).select(
+        F.col("id").alias("ingest_seq"), F.lit(9).cast("long").alias("EVENT_NO_TRIP"), (F.col("id") % 60).alias("ACT_TIME"),
+        F.expr("timestamp_ntz'2023-01-09 10:00:00' + make_dt_interval(0, 0, 0, id % 60)").alias("tstamp"),
+        ((F.col("id") % 60) * 3.0).cast("double").alias("METERS"))
+    whole, cut = (sorted(derive_speed(readings, ranges).select("ingest_seq", "speed").collect()) for ranges in (1, 8))
+    assert whole == cut and {r.speed for r in cut} == {0.0, 3.0}

@@ -67,6 +67,9 @@ CASES = {
     "message_counts": (jobs.message_counts, landed.MESSAGE_COUNTS_SQL),
     "stop_decode": (jobs.stop_decode, messages.STOP_DECODED_SQL),
     "idle_gap_batches": (jobs.idle_gap_batches, sessions.IDLE_GAP_SESSIONS_SQL),
+    "trip_coverage": (jobs.trip_coverage, model.TRIP_COVERAGE_SQL),
+    "speed_grid": (jobs.speed_grid, summaries.SPEED_GRID_SQL),
+    "route_headways": (jobs.route_headways, summaries.ROUTE_HEADWAYS_SQL),
     "trip_summary": (jobs.trip_summary, summaries.TRIP_SUMMARY_SQL),
     "route_day_activity": (jobs.route_day_activity, summaries.ROUTE_DAY_ACTIVITY_SQL),
 }
