@@ -27,8 +27,11 @@ from pyspark.sql import functions as F
 from fleetcrumbs.llm.vocabularies import vocabulary_path
 
 WORD_END = "</w>"
-# Encoded words a worker remembers before it starts afresh (about 100 MB).
-REMEMBERED_WORDS = 500_000
+# Encoded words and pairs of tokens that a worker remembers before it starts afresh (about 10 MB each).
+REMEMBERED_WORDS = 50_000
+REMEMBERED_PAIRS = 100_000
+# Ids that are decoded at once: each takes some 100 bytes on the way.
+DECODED_IDS = 200_000
 
 
 def byte_characters() -> dict[str, int]:
@@ -109,6 +112,8 @@ class Vocabulary:
         """Whether merging keeps these two neighbours apart, kept in a table once worked out."""
         known = self.compatible.get((left, right))
         if known is None:
+            if len(self.compatible) >= REMEMBERED_PAIRS:
+                self.compatible.clear()
             known = self.compatible[left, right] = self._stay_apart(left, right)
         return known
 
@@ -178,23 +183,33 @@ class Vocabulary:
             found.extend(map(self.remembered.__getitem__, self.words.findall(plain)))
         return np.frombuffer(b"".join(found), dtype=np.int32)
 
-    @property
-    def offset_table(self) -> tuple[np.ndarray, np.ndarray]:
-        """All token texts, each followed by a space, in one array of bytes, and where each begins."""
-        if not hasattr(self, "_table"):
-            names = {i: t for t, i in (self.vocab | self.special).items()}
-            texts = [(names.get(i, "") + " ").encode("utf-8") for i in range(max(names) + 1)]
-            starts = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
-            self._table = np.frombuffer(b"".join(texts), dtype=np.uint8), starts
-        return self._table
-
-    def decode(self, ids: np.ndarray, ends: np.ndarray) -> pa.Array:
-        """The texts of many documents, whose ids lie end to end: token texts joined by one space."""
-        table, starts = self.offset_table
-        lengths = starts[ids + 1] - starts[ids]
+
+class TokenTexts:
+    """The offset table of a vocabulary: all token texts, each followed by a space, end to end, and where each begins."""
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as f:
+            spec = json.load(f)
+        names = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+        texts = [(names.get(i, "") + " ").encode("utf-8") for i in range(max(names) + 1)]
+        self.starts = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
+        self.data = np.frombuffer(b"".join(texts), dtype=np.uint8)
+
+    def decode(self, documents: pa.ListArray) -> pa.Array:
+        """The text of each document: the texts of its tokens joined by one space."""
+        ends = np.concatenate([[0], np.cumsum(documents.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])
+        ids = documents.flatten().to_numpy(zero_copy_only=False)
+        cuts = [0]
+        while cuts[-1] < len(documents):  # whole documents, one at least
+            cuts.append(max(cuts[-1] + 1, int(np.searchsorted(ends, ends[cuts[-1]] + DECODED_IDS, side="right")) - 1))
+        parts = [self._texts(ids[ends[a]:ends[b]], ends[a:b + 1] - ends[a]) for a, b in zip(cuts, cuts[1:])]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+
+    def _texts(self, ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+        lengths = self.starts[ids + 1] - self.starts[ids]
         behind = np.cumsum(lengths)
         total = int(behind[-1]) if len(behind) else 0
-        data = table[np.repeat(starts[ids] - (behind - lengths), lengths) + np.arange(total)]
+        data = self.data[np.repeat(self.starts[ids] - (behind - lengths), lengths) + np.arange(total)]
         bounds = np.concatenate([[0], behind])[ends]
         # Drop the space behind the last token of each document.
         last = bounds[1:][bounds[1:] > bounds[:-1]] - 1
@@ -209,6 +224,11 @@ def load_vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
+@lru_cache(maxsize=2)
+def load_token_texts(path: str) -> TokenTexts:
+    return TokenTexts(path)
+
+
 def encode(text: Column, vocabulary: str, folder: str | None = None) -> Column:
     """The token ids of each text, as ``array<int>``."""
     @F.arrow_udf("array<int>")
@@ -225,8 +245,7 @@ def decode(ids: Column, vocabulary: str, folder: str | None = None) -> Column:
     """The text of each list of token ids; a missing list gives an empty text."""
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = load_vocabulary(vocabulary_path(vocabulary, folder))
+        known = load_token_texts(vocabulary_path(vocabulary, folder))
         for batch in batches:
-            ends = np.concatenate([[0], np.cumsum(batch.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])
-            yield known.decode(batch.flatten().to_numpy(zero_copy_only=False), ends.astype(np.int64))
+            yield known.decode(batch)
     return decoded(ids)
