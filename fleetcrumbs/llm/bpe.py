@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 from fleetcrumbs.llm.vocabularies import vocabulary_path
 
 WORD_END = "</w>"
-# Encoded words and pairs of tokens that a worker remembers before it starts afresh (about 10 MB each).
-REMEMBERED_WORDS = 50_000
-REMEMBERED_PAIRS = 100_000
+# Encoded words and pairs of tokens that a worker remembers before it starts afresh (about 50 MB each).
+REMEMBERED_WORDS = 250_000
+REMEMBERED_PAIRS = 400_000
 # Ids that are decoded at once: each takes some 100 bytes on the way.
 DECODED_IDS = 200_000
 
