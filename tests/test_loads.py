@@ -6,9 +6,11 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from fleetcrumbs.operators import derive
 from fleetcrumbs.plans import jobs, loads
 from fleetcrumbs.session import scratch_path
 from fleetcrumbs.sinks.store import TableStore
+from fleetcrumbs.sources.messages import breadcrumb_decode
 from fleetcrumbs.sources.tables import read_table
 from fleetcrumbs.streaming import loads as stream_loads
 
@@ -60,24 +62,25 @@ def test_stored_row_wins_over_a_new_value(spark, small):
 
 
 def test_stream_resumes_without_loss_or_repeats(spark, small):
+    """Two micro-batches, with a restart between them, against the whole feed as one batch."""
     msgs = read_table(spark, small, "crumb_messages")
     store = jobs.new_store(spark, small)
     folder, ckpt = scratch_path(spark, "msgs"), scratch_path(spark, "ckpt")
     days = sorted(r[0] for r in msgs.select(F.to_date("arrival_ts")).distinct().collect())
-    for day in days:
-        stream_loads.publish_messages(msgs.where(F.to_date("arrival_ts") == day), folder)
-        if day == days[len(days) // 2]:
-            stream_loads.crumb_stream_load(spark, folder, store, ckpt, max_files_per_trigger=2)
-    stream_loads.crumb_stream_load(spark, folder, store, ckpt, max_files_per_trigger=4)
+    early = F.to_date("arrival_ts") <= days[len(days) // 2]
+    for part in (msgs.where(early), msgs.where(~early)):
+        stream_loads.publish_messages(part, folder)
+        stream_loads.crumb_stream_load(spark, folder, store, ckpt)
     streamed = stream_loads.stream_appended(store, "breadcrumb", "crumbs")
-    keys = streamed.groupBy("tstamp", "trip_id").count()
-    assert keys.where("count > 1").count() == 0
-    batch_store = jobs.new_store(spark, small)
-    batch = loads.crumb_batch_load(spark, msgs, batch_store).points
-    # Only the first point of a trip split between micro-batches may differ.
-    assert abs(streamed.count() - batch.count()) <= batch.select("trip_id").distinct().count()
-    same = streamed.join(batch, ["tstamp", "trip_id"], "inner").count()
-    assert same >= 0.95 * batch.count()
+    assert streamed.groupBy("tstamp", "trip_id").count().where("count > 1").count() == 0
+    batch = loads.crumb_batch_load(spark, msgs, jobs.new_store(spark, small)).points
+    # A trip may differ only if its messages fall into both micro-batches or one of them has no date of its own.
+    dated = derive.parse_operating_date(breadcrumb_decode(msgs)).withColumn("early", early)
+    whole = dated.groupBy(F.col("EVENT_NO_TRIP").alias("trip_id")).agg(
+        F.count_distinct("early").alias("batches"), F.bool_and(F.col("op_date").isNotNull()).alias("dated")) \
+        .where("batches = 1 AND dated").select("trip_id")
+    same = [sorted(map(tuple, df.join(whole, "trip_id").select(*batch.columns).collect())) for df in (streamed, batch)]
+    assert same[0] == same[1] and len(same[0]) > 100
 
 
 def test_stop_stream_equals_batch(spark, small):
@@ -121,7 +124,8 @@ def test_idle_gap_edges(spark):
 
 def test_store_points_prune_days_and_keep_results(spark, small):
     from fleetcrumbs.plans import analyses
-    store = jobs.new_store(spark, small)
+    store = TableStore(spark, scratch_path(spark, "store"))
+    store.seed(*[read_table(spark, small, name) for name in ("trip", "breadcrumb", "stop_event")])
     df = analyses.weekday_rush_hour(store.read_points(), store.read("trip"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in plan
