@@ -23,7 +23,7 @@ from fleetcrumbs.session import staged
 
 def _keyed(docs: DataFrame, text: str, fingerprint: Callable[[Column], Column]) -> DataFrame:
     """Each input row as a struct beside its normalised text and that text's hash."""
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"),
+    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"),
                        lower_ascii(whole_text(docs[text])).alias("content"))
     return rows.withColumn("hash", fingerprint(F.col("content")))
 

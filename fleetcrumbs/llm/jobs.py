@@ -76,7 +76,7 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(read_table(spark, tables_dir, "documents"), keep="largest")
 
 
-def toxicity_model(docs: DataFrame, tables_dir: str) -> toxicity.ToxicityModel | None:
+def toxicity_model(docs: DataFrame, tables_dir: str) -> toxicity.ToxicityModel | float:
     """A model of the ``toxic`` labels, without those of held-out documents."""
     labels = read_table(docs.sparkSession, tables_dir, "labels")
     return toxicity.fit(docs, labels.where(~toxicity.held_out(labels["doc_id"])))

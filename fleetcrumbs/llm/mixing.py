@@ -103,7 +103,7 @@ def mixture(docs: DataFrame, weight_of: Callable[[int], float], id: str = "doc_i
     ``weight_of`` gives the weight of the n-th source in code-point order.
     """
     sized = docs.select(
-        F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[source].alias("source"),
+        F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), docs[source].alias("source"),
         word_count(docs[text]).alias("size"),
         F.pmod(_hashed(seed, docs[id], docs[text]), F.lit(BLOCKS)).cast("int").alias("block"))
     spark = docs.sparkSession

@@ -165,7 +165,7 @@ def keep_one_of_each(docs: DataFrame, id: str = "doc_id", text: str = "text", **
     """The documents without those that have a near duplicate of smaller id; all columns unchanged."""
     dropped = staged(near_duplicates(docs, id, text, **options).where("not kept")
                      .select(F.col(id).alias("dropped_id"), "text_hash").distinct(), "near-copies")
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"))
     same = F.col("row")[id].eqNullSafe(F.col("dropped_id")) \
         & (F.xxhash64(whole_text(F.col("row")[text])) == F.col("text_hash"))
     return rows.join(_sized(dropped), same, "left_anti").select("row.*")

@@ -248,8 +248,8 @@ def _postings(examples: DataFrame, strength: np.ndarray, terms: pa.Array) -> Pos
 
 
 def fit(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", label: str = "toxic",
-        max_examples: int = 20_000) -> ToxicityModel | None:
-    """A model from the labelled documents; None if the labels don't hold both kinds.
+        max_examples: int = 20_000) -> ToxicityModel | float:
+    """A model from the labelled documents, or one score for all texts if the labels don't hold both kinds.
 
     ``max_examples`` bounds the labelled rows used, about.
     """
@@ -262,7 +262,7 @@ def fit(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "tex
     sizes = dict(examples.groupBy("toxic").count().collect())
     toxic, clean = sum(n for k, n in sizes.items() if k), sizes.get(0, 0)
     if not toxic or not clean:
-        return None
+        return 1.0 if toxic else 0.0
     held = examples.mapInArrow(_term_labels, "term string, toxic long, clean long") \
         .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).toArrow().sort_by("term")
     terms = held["term"].combine_chunks().cast(pa.large_string())
@@ -272,10 +272,10 @@ def fit(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "tex
     return ToxicityModel(terms, strength, _postings(examples, strength, terms), (toxic + 0.5) / (toxic + clean + 1))
 
 
-def toxicity(text: Column, model: ToxicityModel | None) -> Column:
+def toxicity(text: Column, model: ToxicityModel | float) -> Column:
     """The score of each text from 0 to 1; from 0.5 it is more likely toxic than not."""
-    if model is None:
-        return F.lit(0.0)
+    if isinstance(model, float):
+        return F.lit(model)
 
     @F.arrow_udf("double")
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -165,7 +165,7 @@ def test_toxicity_on_held_out_rows(spark):
     model = toxicity.fit(docs.select("doc_id", "text"), docs.where(~held).select("doc_id", "toxic"))
     scored = docs.where(held).select("toxic", toxicity.toxicity(docs["text"], model).alias("score")).collect()
     assert all((r.score >= 0.5) == bool(r.toxic) for r in scored) and len(scored) > 40
-    assert toxicity.fit(docs, docs.where("false")) is None and 0 <= model.score(None) < 0.5
+    assert toxicity.fit(docs, docs.where("false")) == 0.0 and 0 <= model.score(None) < 0.5
 
 
 def test_copies_of_toxic_examples_are_flagged_without_a_common_insult(spark):
@@ -175,3 +175,16 @@ def test_copies_of_toxic_examples_are_flagged_without_a_common_insult(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     model = toxicity.fit(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
     assert [int(model.score(text) >= 0.5) for _, text, _ in rows] == [toxic for _, _, toxic in rows]
+
+
+def test_column_names_with_dots(docs):
+    dotted = docs.withColumnRenamed("row", "meta.url")
+    for kept in (exact_dedup.keep_one_copy(dotted), near_dedup.keep_one_of_each(dotted), mixing.mix(dotted, lambda i: 1)):
+        assert kept.columns == dotted.columns and kept.count() > 0
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_labels_of_one_kind(docs, label):
+    known = docs.where("doc_id < 5").select("doc_id", F.lit(label).alias("toxic"))
+    scored = docs.select(toxicity.toxicity(docs["text"], toxicity.fit(docs, known)).alias("score"))
+    assert {r.score for r in scored.collect()} == {float(label)}
