@@ -1,6 +1,6 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts become vectors over all their terms (words and word beginnings).  A term weighs its TF-IDF times the evidence
+Texts become vectors over all their terms (words and word beginnings, known by 64-bit hashes).  A term weighs its TF-IDF times the evidence
 that ties it to a label, so insults outweigh ordinary words, and ordinary words still tell which texts are alike.
 Each text is compared with every labelled example by exact cosine, and the nearest vote for their label.
 
@@ -30,34 +30,43 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetcrumbs.llm.hashing import RangeHashes, byte_hashes, mix, text_bytes
 from fleetcrumbs.session import staged
 
 PREFIXES = (4, 5, 6)
 # Terms of more than one in so many examples are multiplied as dense blocks.
 COMMON = 12
-# Texts handled at once.
-TEXTS = 256
+# Texts handled at once, and examples in one part of the index.
+TEXTS, PART = 512, 8192
 
 Vector = tuple[np.ndarray, np.ndarray]
 
 
-def word_terms(words: pa.Array) -> list[pa.Array]:
-    """The words themselves, and their beginnings, which inflected forms share; null for words too short."""
-    length = pc.utf8_length(words)
-    return [words, *(pc.if_else(pc.greater(length, n), pc.binary_join_element_wise(
-        pc.utf8_slice_codeunits(words, 0, n), *(pa.scalar(x, words.type) for x in ("*", ""))),
-        pa.scalar(None, words.type)) for n in PREFIXES)]
+def word_terms(words: pa.Array) -> np.ndarray:
+    """One row per word: the hashes of the word and of its beginnings, which inflected forms share; 0 for none."""
+    data, offsets = text_bytes(words)
+    hashes, begins = RangeHashes(byte_hashes(data)), offsets[:-1]
+    characters = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+    first = np.searchsorted(characters, offsets)
+    length, first = np.diff(first), first[:-1]
+    terms = [np.where(length > 0, hashes.between(begins, offsets[1:]), np.uint64(0))]
+    for n in PREFIXES:
+        ends = characters[np.where(length > n, first + n, first)]
+        terms.append(np.where(length > n, mix(hashes.between(begins, ends) + np.uint64(n)), np.uint64(0)))
+    return np.stack(terms, axis=1).view(np.int64)
 
 
-def term_counts(texts: pa.Array, terms: pa.Array | None = None) -> tuple[pa.Array, Iterator[Vector]]:
-    """The terms, by default all that the texts hold, and for each text the numbers and counts of those in it."""
+def term_counts(texts: pa.Array, terms: np.ndarray | None = None) -> tuple[np.ndarray, Iterator[Vector]]:
+    """The sorted terms, by default all that the texts hold, and for each text the numbers and counts of those in it."""
     words = pc.split_pattern_regex(pc.utf8_lower(texts.cast(pa.large_string()).fill_null("")), r"[^\pL]+")
     ends, found = words.offsets.to_numpy(), words.values.dictionary_encode()
     distinct = word_terms(found.dictionary)
     if terms is None:
-        terms = pa.chunked_array(distinct).unique().drop_null()
-        terms = terms.filter(pc.not_equal(terms, ""))
-    numbers = np.stack([pc.index_in(t, value_set=terms).fill_null(-1).to_numpy() for t in distinct], axis=1)
+        terms = np.unique(distinct[distinct != 0])
+    numbers = np.full(distinct.shape, -1)
+    if len(terms):
+        near = np.minimum(np.searchsorted(terms, distinct), len(terms) - 1)
+        numbers = np.where((terms[near] == distinct) & (distinct != 0), near, -1)
     places = found.indices.to_numpy()
 
     def count(first: int, end: int) -> Vector:
@@ -66,6 +75,11 @@ def term_counts(texts: pa.Array, terms: pa.Array | None = None) -> tuple[pa.Arra
     return terms, map(count, ends[:-1], ends[1:])
 
 
+def few_at_a_time(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts in slices, so that their words never lie in memory for a whole batch."""
+    return (texts.slice(at, TEXTS) for at in range(0, len(texts), TEXTS))
+
+
 class ExampleIndex:
     """Labelled examples in an inverted index with block maxima.
 
@@ -131,13 +145,22 @@ class ExampleIndex:
 
 
 class Postings(NamedTuple):
-    """How many examples hold each term, and those examples with their counts, term after term and compressed."""
+    """A part of the examples: how many hold each term, which ones with what counts, term after term, and their labels.
+
+    All are compressed arrays of 32-bit integers.
+    """
 
-    frequency: np.ndarray
+    frequency: bytes
     places: bytes
-    place_type: np.dtype
     counts: bytes
-    labels: np.ndarray
+    labels: bytes
+
+    def index(self, strength: np.ndarray) -> ExampleIndex:
+        frequency, places, counts, labels = (np.frombuffer(zlib.decompress(x), np.int32) for x in self)
+        weights = 1 + np.log(counts.astype(np.float32))
+        weights *= np.repeat(strength.astype(np.float32), frequency)
+        weights /= np.sqrt(np.bincount(places, weights * weights, len(labels))).astype(np.float32)[places]
+        return ExampleIndex.of_postings(frequency, places, weights, labels)
 
 
 class ToxicityModel:
@@ -147,36 +170,35 @@ class ToxicityModel:
     that are merely in the same language.
     """
 
-    def __init__(self, terms: pa.Array, strength: np.ndarray, postings: Postings, prior: float,
+    def __init__(self, terms: np.ndarray, strength: np.ndarray, postings: list[Postings], prior: float,
                  neighbours: int = 16, doubt: float = 0.1):
         self.terms, self.strength, self.postings = terms, strength, postings
         self.prior, self.neighbours, self.doubt = prior, neighbours, doubt
 
     @cached_property
-    def index(self) -> ExampleIndex:
-        """Worked out where it is used, as it is several times as large as the counts."""
-        p = self.postings
-        places = np.frombuffer(zlib.decompress(p.places), p.place_type).astype(np.int32)
-        weights = 1 + np.log(np.frombuffer(zlib.decompress(p.counts), np.int32).astype(np.float32))
-        weights *= np.repeat(self.strength.astype(np.float32), p.frequency)
-        weights /= np.sqrt(np.bincount(places, weights * weights, len(p.labels))).astype(np.float32)[places]
-        return ExampleIndex.of_postings(p.frequency, places, weights, p.labels)
+    def parts(self) -> list[ExampleIndex]:
+        """Worked out where they are used, as they are several times as large as the compressed counts."""
+        return [p.index(self.strength) for p in self.postings]
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k != "index"}
+        return {k: v for k, v in self.__dict__.items() if k != "parts"}
 
     def scores(self, texts: pa.Array) -> list[float]:
-        queries = (unit_vector(*v, self.strength) for v in term_counts(texts, self.terms)[1])
         scores = []
-        for _ in range(0, len(texts), TEXTS):
-            some = [q for _, q in zip(range(TEXTS), queries)]
-            scores += [self._vote(*near) for near in self.index.nearest_of_each(some, self.neighbours)]
+        for some in few_at_a_time(texts):
+            queries = [unit_vector(*v, self.strength) for v in term_counts(some, self.terms)[1]]
+            near = [part.nearest_of_each(queries, self.neighbours) for part in self.parts]
+            for found in zip(*near):
+                labels = np.concatenate([part.labels[places] for part, (places, _) in zip(self.parts, found)])
+                cosines = np.concatenate([c for _, c in found])
+                best = np.argsort(-cosines, kind="stable")[:self.neighbours]
+                scores.append(self._vote(labels[best], cosines[best]))
         return scores
 
-    def _vote(self, places: np.ndarray, cosines: np.ndarray) -> float:
+    def _vote(self, labels: np.ndarray, cosines: np.ndarray) -> float:
         alike = np.minimum(1.0, cosines ** 2)
         votes = alike / (1.01 - alike)
-        return float((votes @ self.index.labels[places] + self.doubt * self.prior) / (votes.sum() + self.doubt))
+        return float((votes @ labels + self.doubt * self.prior) / (votes.sum() + self.doubt))
 
     def score(self, text: str | None) -> float:
         return self.scores(pa.array([text], pa.string()))[0]
@@ -200,51 +222,53 @@ def evidence(toxic_with: np.ndarray, clean_with: np.ndarray, toxic: int, clean:
 def _term_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each term, the toxic and clean texts of a batch that hold it."""
     for batch in batches:
-        terms, counted = term_counts(batch["text"])
-        held = np.zeros((2, len(terms)), dtype=np.int64)
-        for label, (found, _) in zip(batch["toxic"].to_pylist(), counted):
-            held[int(not label), found] += 1
-        yield pa.RecordBatch.from_arrays([terms.cast(pa.string()), *map(pa.array, held)], ["term", "toxic", "clean"])
+        toxic = iter(batch["toxic"].to_pylist())
+        for some in few_at_a_time(batch["text"]):
+            terms, counted = term_counts(some)
+            held = np.zeros((2, len(terms)), dtype=np.int64)
+            for found, _ in counted:
+                held[int(not next(toxic)), found] += 1
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (terms, *held)], ["term", "toxic", "clean"])
 
 
-def _document_frequencies(docs: DataFrame, text: str, terms: pa.Array) -> np.ndarray:
+def _document_frequencies(docs: DataFrame, text: str, terms: np.ndarray) -> np.ndarray:
     """How many documents hold each term."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(len(terms), dtype=np.int64)
         for batch in batches:
-            for found, _ in term_counts(batch.column(0), terms)[1]:
-                seen[found] += 1
+            for some in few_at_a_time(batch.column(0)):
+                for found, _ in term_counts(some, terms)[1]:
+                    seen[found] += 1
         held = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(seen[held])], ["term", "n"])
-    sums = docs.select(text).mapInArrow(counted, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    sums = docs.select(docs[text]).mapInArrow(counted, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
     frequency = np.zeros(len(terms), dtype=np.int64)
     frequency[sums["term"].to_numpy()] = sums["n"].to_numpy()
     return frequency
 
 
-def _postings(examples: DataFrame, strength: np.ndarray, terms: pa.Array) -> Postings:
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _postings(examples: DataFrame, count: int, strength: np.ndarray, terms: np.ndarray) -> list[Postings]:
+    """The postings of all examples, worked out and compressed part by part where the examples lie."""
+    def inverted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        labels, vectors = [], []
         for batch in batches:
-            found = list(term_counts(batch["text"], terms)[1])
-            heaviest = [int(t[unit_vector(t, n, strength)[1].argmax()]) if len(t) else -1 for t, n in found]
-            yield pa.RecordBatch.from_arrays([
-                batch["toxic"], pa.array(heaviest, pa.int32()),
-                pa.array([t.astype(np.int32) for t, _ in found], pa.list_(pa.int32())),
-                pa.array([n.astype(np.int32) for _, n in found], pa.list_(pa.int32()))],
-                ["toxic", "heaviest", "terms", "counts"])
-    rows = examples.select("text", "toxic").mapInArrow(
-        counted, "toxic int, heaviest int, terms array<int>, counts array<int>").toArrow()
-    order = np.argsort(rows["heaviest"].to_numpy(), kind="stable")
-    place_type = np.min_scalar_type(len(order))
-    place = np.empty(len(order), dtype=place_type)
-    place[order] = np.arange(len(order))
-    places = np.repeat(place, pc.list_value_length(rows["terms"]).to_numpy())
-    held, counts = (pc.list_flatten(rows[c]).to_numpy() for c in ("terms", "counts"))
-    labels = rows["toxic"].to_numpy()[order] != 0
-    del rows
-    by_term = np.argsort(held, kind="stable")
-    return Postings(np.bincount(held, minlength=len(terms)), zlib.compress(places[by_term], 1), place_type,
-                    zlib.compress(counts[by_term], 1), labels)
+            labels += batch["toxic"].to_pylist()
+            for some in few_at_a_time(batch["text"]):
+                vectors += [(t.astype(np.int32), n.astype(np.int32)) for t, n in term_counts(some, terms)[1]]
+        if not vectors:
+            return
+        # Examples with the same heaviest term lie side by side, which keeps the bounds of a block tight.
+        heaviest = [t[unit_vector(t, n, strength)[1].argmax()] if len(t) else -1 for t, n in vectors]
+        order = np.argsort(heaviest, kind="stable")
+        held, counts = (np.concatenate([vectors[i][x] for i in order]) for x in (0, 1))
+        places = np.repeat(np.arange(len(order)), [len(vectors[i][0]) for i in order])
+        by_term = np.argsort(held, kind="stable")
+        arrays = np.bincount(held, minlength=len(terms)), places[by_term], counts[by_term], np.array(labels)[order]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([zlib.compress(x.astype(np.int32), 1)], pa.binary()) for x in arrays], list(Postings._fields))
+    rows = examples.select("text", "toxic").repartition(-(-count // PART)).mapInArrow(
+        inverted, ", ".join(f"{name} binary" for name in Postings._fields))
+    return [Postings(*map(bytes, row)) for row in rows.toLocalIterator()]
 
 
 def fit(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", label: str = "toxic",
@@ -263,13 +287,14 @@ def fit(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "tex
     toxic, clean = sum(n for k, n in sizes.items() if k), sizes.get(0, 0)
     if not toxic or not clean:
         return 1.0 if toxic else 0.0
-    held = examples.mapInArrow(_term_labels, "term string, toxic long, clean long") \
+    held = examples.mapInArrow(_term_labels, "term long, toxic long, clean long") \
         .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).toArrow().sort_by("term")
-    terms = held["term"].combine_chunks().cast(pa.large_string())
+    terms = held["term"].to_numpy()
     total, frequency = docs.count(), _document_frequencies(docs, text, terms)
     strength = (1 + np.log((1 + total) / (1 + frequency))) \
         * evidence(held["toxic"].to_numpy(), held["clean"].to_numpy(), toxic, clean)
-    return ToxicityModel(terms, strength, _postings(examples, strength, terms), (toxic + 0.5) / (toxic + clean + 1))
+    return ToxicityModel(terms, strength, _postings(examples, toxic + clean, strength, terms),
+                         (toxic + 0.5) / (toxic + clean + 1))
 
 
 def toxicity(text: Column, model: ToxicityModel | float) -> Column:
