@@ -98,6 +98,27 @@ def service_key_radius(key: Column) -> Column:
     return F.coalesce(expr, F.lit(SERVICE_KEY_OTHER[1])).cast("int")
 
 
+STYLE_PROPERTIES = ("colour", "red", "green", "blue", "radius")
+
+
+def layer_style(layer: str) -> dict[str, Column]:
+    """Colour and radius of the points of a map layer: a named colour, or its red, green and blue.
+
+    The rush hour shows speed bands, the service days their service key, and all others the speed ramp, with smaller
+    dots where two days are compared.
+    """
+    speed = truncated_speed(F.col("speed"))
+    style = dict.fromkeys(STYLE_PROPERTIES, F.lit(None).cast("double")) | {"colour": F.lit(None).cast("string")}
+    if layer == "weekday_rush_hour":
+        return style | {"colour": speed_band(speed), "radius": F.lit(3.0)}
+    if layer == "service_day_area":
+        key = F.col("service_key")
+        return style | {"colour": service_key_colour(key), "radius": service_key_radius(key).cast("double")}
+    radii = (4.0, 8.0) if layer == "weather_comparison" else (5.0, 15.0)
+    channels = {name: ramp_channel(speed, i) for i, name in enumerate(("red", "green", "blue"))}
+    return style | channels | {"radius": ramp_radius(speed, *radii)}
+
+
 # --- reference SQL (DuckDB) ---------------------------------------------------
 
 _S = "CAST(trunc(speed) AS BIGINT)"

@@ -7,10 +7,12 @@ TSV folder and a GeoJSON folder (see :mod:`fleetcrumbs.sinks.export`).
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetcrumbs.functions.styles import STYLE_PROPERTIES, layer_style, truncated_speed
 from fleetcrumbs.operators.filters import DEFAULT_WEATHER
 from fleetcrumbs.operators.ordered import with_row_number
 from fleetcrumbs.plans.analyses import LAYERS, Layer
@@ -41,31 +43,44 @@ def tsv_export(breadcrumb: DataFrame, trip: DataFrame, out_path: str | None = No
     return lines
 
 
-def _feature_rows(layer: Layer, rows: DataFrame) -> DataFrame:
-    """Layer rows as feature input: the output columns plus the order columns."""
-    keep = list(dict.fromkeys(list(layer.columns) + list(layer.export_order)))
-    return rows.select(*keep)
+def write_layers(breadcrumb: DataFrame, trip: DataFrame, out_dir: str, styled: bool = False) -> dict[str, DataFrame]:
+    """Write every analysis as a ``<layer>.geojson`` folder under ``out_dir``; return the rows of each.
+
+    Plain layers are written as ``<layer>.tsv`` as well; ``styled`` ones carry the colours and radius of
+    :func:`fleetcrumbs.functions.styles.layer_style`.  An empty result still writes its files.
+    """
+    def write(name: str, layer: Layer) -> DataFrame:
+        style = layer_style(name) if styled else {}
+        rows = staged(layer.rows(breadcrumb, trip).withColumns(style), f"layer-{name}")
+        if not styled:
+            write_lines(tsv_lines(rows, layer.columns, layer.export_order), f"{out_dir}/{name}.tsv")
+        write_lines(collection_lines(rows, layer.export_order, [*layer.columns, *style]), f"{out_dir}/{name}.geojson")
+        return rows
+
+    # The layers are independent, so they are written by concurrent jobs.
+    rows = run_together(*[(lambda n=name, l=layer: write(n, l)) for name, layer in LAYERS.items()])
+    return dict(zip(LAYERS, rows))
 
 
 def export_all_layers(spark: SparkSession, breadcrumb: DataFrame, trip: DataFrame,
                       out_dir: str) -> DataFrame:
-    """Write every analysis as ``<layer>.tsv`` and ``<layer>.geojson`` folders under ``out_dir``.
+    """Write every analysis as a TSV file and a GeoJSON layer.
 
-    Returns one row per layer with its row count and feature count.  An empty
-    result still writes both files (the GeoJSON as an empty collection).
+    Returns one row per layer with its row count and feature count.
     """
-    def export(name: str, layer: Layer) -> tuple[str, int, int]:
-        rows = staged(_feature_rows(layer, layer.rows(breadcrumb, trip)), f"layer-{name}")
-        write_lines(tsv_lines(rows, layer.columns, layer.export_order), f"{out_dir}/{name}.tsv")
-        write_lines(collection_lines(rows, layer.export_order, layer.columns),
-                    f"{out_dir}/{name}.geojson")
-        counts = rows.agg(F.count(F.lit(1)).alias("n_rows"),
-                          F.count_if(makes_feature()).alias("n_features")).first()
-        return name, int(counts["n_rows"]), int(counts["n_features"])
-
-    # The layers are independent, so they are written by concurrent jobs.
-    out = run_together(*[(lambda n=name, l=layer: export(n, l)) for name, layer in LAYERS.items()])
-    return spark.createDataFrame(out, "layer string, n_rows bigint, n_features bigint")
+    return reduce(DataFrame.unionByName, [
+        rows.agg(F.lit(name).alias("layer"), F.count("*").alias("n_rows"), F.count_if(makes_feature()).alias("n_features"))
+        for name, rows in write_layers(breadcrumb, trip, out_dir).items()])
+
+
+def styled_layer_export(breadcrumb: DataFrame, trip: DataFrame, out_dir: str) -> DataFrame:
+    """Write every analysis as a GeoJSON layer that is ready to draw; return its features with their styles."""
+    layers = write_layers(breadcrumb, trip, out_dir, styled=True)
+    return reduce(DataFrame.unionByName, [
+        rows.where(makes_feature()).select(
+            F.lit(name).alias("layer"), F.round("longitude", 6).alias("longitude"), F.round("latitude", 6).alias("latitude"),
+            truncated_speed(F.col("speed")).alias("speed"), *STYLE_PROPERTIES)
+        for name, rows in layers.items()])
 
 
 def split_layers(spark: SparkSession, breadcrumb: DataFrame, out_dir: str | None = None,

@@ -11,13 +11,15 @@ recomputed.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcrumbs.functions import styles
-from fleetcrumbs.operators import clean, derive, filters, model, quality
-from fleetcrumbs.plans import analyses, exports, loads, stop_reports, summaries
-from fleetcrumbs.schemas import CRUMB_FIELDS
+from fleetcrumbs.operators import clean, derive, filters, history, model, quality
+from fleetcrumbs.plans import analyses, exports, loads, refresh, stop_reports, summaries
+from fleetcrumbs.schemas import BREADCRUMB_COLUMNS, CRUMB_FIELDS
 from fleetcrumbs.session import scratch_path, staged
 from fleetcrumbs.sinks import export as export_sink
 from fleetcrumbs.sinks.jdbc import JdbcTarget
@@ -530,6 +532,15 @@ def route_service_report(spark, d):
     return stop_reports.route_service_report(_loaded_visits(spark, d))
 
 
+def stop_running_times(spark, d):
+    return stop_reports.stop_running_times(_loaded_visits(spark, d))
+
+
+def stop_event_history(spark, d):
+    """Write the history table and return it."""
+    return staged(history.stop_event_history(_table(spark, d, "stop_messages"), _table(spark, d, "stop_event")), "stop-history")
+
+
 def stop_decode(spark, d):
     """Decoded stop events; the refused messages are written as a side output."""
     msgs = _table(spark, d, "stop_messages")
@@ -552,6 +563,18 @@ def export_all_layers(spark, d):
                                      scratch_path(spark, "layers"))
 
 
+def styled_layer_export(spark, d):
+    return exports.styled_layer_export(_table(spark, d, "breadcrumb"), _table(spark, d, "trip"), scratch_path(spark, "styled-layers"))
+
+
+def daily_refresh(spark, d):
+    """Both daily loads and the layers drawn after them: the points of every layer."""
+    layers = refresh.daily_refresh(spark, new_store(spark, d), _table(spark, d, "crumb_payloads"), _table(spark, d, "stop_pages"),
+                                   _table(spark, d, "roster"), scratch_path(spark, "daily-refresh"))
+    return reduce(DataFrame.unionByName, [rows.select(F.lit(name).alias("layer"), *BREADCRUMB_COLUMNS)
+                                          for name, rows in layers.items()])
+
+
 def split_layers(spark, d):
     return exports.split_layers(spark, _table(spark, d, "breadcrumb"), scratch_path(spark, "weather-layers"))
 

@@ -38,6 +38,13 @@ def nearest_positions(visits: DataFrame, readings: DataFrame, ranges: int | None
                     (F.col("point.at") - F.col("at")).alias("gap_s")))
 
 
+def _with_enough(counted: DataFrame, group: list[str], value: str) -> DataFrame:
+    """Mark the values that at least nine tenths of their group's ``n`` rows do not exceed."""
+    whole = Window.partitionBy(*group)
+    upto = whole.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return counted.select("*", (F.sum("n").over(upto) * 10 >= F.sum("n").over(whole) * 9).alias("enough"))
+
+
 def route_service_report(visits: DataFrame) -> DataFrame:
     """Trips, passengers, crowding and punctuality per service date, route and direction.
 
@@ -48,13 +55,29 @@ def route_service_report(visits: DataFrame) -> DataFrame:
     delay = F.try_subtract("arrive_time", "stop_time").alias("delay")
     counted = visits.groupBy(*group, delay).agg(
         F.count("*").alias("n"), F.sum("ons").alias("ons"), F.sum("offs").alias("offs"), F.max("estimated_load").alias("max_load"))
-    whole = Window.partitionBy(*group)
-    upto = whole.orderBy("delay").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counted.select("*", (F.sum("n").over(upto) * 10 >= F.sum("n").over(whole) * 9).alias("enough"))
-    report = ranked.groupBy(*group).agg(
+    report = _with_enough(counted, group, "delay").groupBy(*group).agg(
         F.sum("n").alias("n_visits"), F.sum("ons").alias("ons"), F.sum("offs").alias("offs"), F.max("max_load").alias("max_load"),
         (F.sum(F.col("delay") * F.col("n")) / F.sum("n")).alias("mean_delay_s"),
         F.min(F.when(F.col("enough"), F.col("delay"))).alias("p90_delay_s"))
     trips = visits.groupBy(*[F.col(c).alias(f"of_{c}") for c in group]).agg(F.count_distinct("trip_id").alias("n_trips"))
     same = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in group]
     return report.join(trips, same).select(*group, "n_trips", "n_visits", "ons", "offs", "max_load", "mean_delay_s", "p90_delay_s")
+
+
+def stop_running_times(visits: DataFrame) -> DataFrame:
+    """Actual and planned seconds between neighbouring stops, by route, direction, kind of day, hour and pair of stops.
+
+    A run needs both stops: one missing between two visits leaves none across it.  Visits meet on trip and stop number together,
+    so a long trip spreads over the cluster.  ``p90_s`` is exact, as in :func:`route_service_report`.
+    """
+    arrivals = visits.select("trip_id", (F.col("stop_no") - 1).alias("stop_no"), F.col("location_id").alias("to_location"),
+                             F.col("arrive_time").alias("arrived"), F.col("stop_time").alias("planned_arrival"))
+    group = ["route_number", "direction", "service_key", "hour", "from_location", "to_location"]
+    runs = visits.join(arrivals, ["trip_id", "stop_no"]).select(
+        "route_number", "direction", "service_key", F.floor(F.col("leave_time") / 3600).alias("hour"),
+        F.col("location_id").alias("from_location"), "to_location", (F.col("arrived") - F.col("leave_time")).alias("run_s"),
+        (F.col("planned_arrival") - F.col("stop_time")).alias("planned_s"))
+    counted = runs.groupBy(*group, "run_s").agg(F.count("*").alias("n"), F.sum("planned_s").alias("planned_s"))
+    return _with_enough(counted, group, "run_s").groupBy(*group).agg(
+        F.sum("n").alias("n_runs"), (F.sum(F.col("run_s") * F.col("n")) / F.sum("n")).alias("mean_s"),
+        (F.sum("planned_s") / F.sum("n")).alias("mean_planned_s"), F.min(F.when(F.col("enough"), F.col("run_s"))).alias("p90_s"))

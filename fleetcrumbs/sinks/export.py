@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetcrumbs.functions.styles import is_finite, truncated_speed
+from fleetcrumbs.functions.styles import STYLE_PROPERTIES, is_finite, truncated_speed
 from fleetcrumbs.operators.derive import event_second
 from fleetcrumbs.operators.ordered import coarse_range, with_row_number
 
@@ -93,13 +93,14 @@ def read_document(path: str) -> str:
 
 def feature_json(points: DataFrame, columns: Sequence[str] | None = None) -> Column:
     """A GeoJSON Point feature: ``[longitude, latitude]`` to six decimals, truncated speed,
-    and the string properties among ``columns`` (absent ones are omitted)."""
+    and the string and style properties among ``columns`` (absent and null ones are omitted)."""
     cols = set(points.columns if columns is None else columns)
     props = [truncated_speed(F.col("speed")).alias("speed")]
     for name in FEATURE_PROPERTIES:
         if name in cols:
             dtype = points.schema[name].dataType
             props.append(tsv_text(F.col(name), dtype).alias(name))
+    props += [F.col(name) for name in STYLE_PROPERTIES if name in cols]
     geometry = F.struct(F.lit("Point").alias("type"),
                         F.array(F.round("longitude", 6), F.round("latitude", 6)).alias("coordinates"))
     return F.to_json(F.struct(F.lit("Feature").alias("type"), geometry.alias("geometry"),

@@ -110,7 +110,7 @@ def with_stop_decoding(messages: DataFrame) -> DataFrame:
         accepted = accepted & col.rlike(_INTEGER_TEXT) & typed[name].isNotNull()
     accepted = F.coalesce((n >= _MIN_STOP_FIELDS) & accepted, F.lit(False))
     return messages.select(
-        "ingest_seq", "value",
+        *[c for c in ("ingest_seq", "arrival_ts", "value") if c in messages.columns],
         accepted.alias("accepted"),
         typed["trip_id"].alias("trip_id"),
         typed["vehicle_number"].alias("vehicle_number"),

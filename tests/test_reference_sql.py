@@ -9,7 +9,7 @@ import pytest
 from helpers import duck, rows_of, same_multiset, sql_rows
 
 from fleetcrumbs.functions import styles
-from fleetcrumbs.operators import clean, derive, filters, model, quality
+from fleetcrumbs.operators import clean, derive, filters, history, model, quality
 from fleetcrumbs.plans import analyses, jobs, loads, summaries
 from fleetcrumbs.sources import landed, messages
 from fleetcrumbs.streaming import sessions
@@ -70,6 +70,7 @@ CASES = {
     "trip_coverage": (jobs.trip_coverage, model.TRIP_COVERAGE_SQL),
     "speed_grid": (jobs.speed_grid, summaries.SPEED_GRID_SQL),
     "route_headways": (jobs.route_headways, summaries.ROUTE_HEADWAYS_SQL),
+    "stop_event_history": (jobs.stop_event_history, history.STOP_EVENT_VERSIONS_SQL),
     "trip_summary": (jobs.trip_summary, summaries.TRIP_SUMMARY_SQL),
     "route_day_activity": (jobs.route_day_activity, summaries.ROUTE_DAY_ACTIVITY_SQL),
 }

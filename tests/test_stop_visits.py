@@ -81,3 +81,15 @@ def test_service_report(spark):
     assert (report[20].p90_delay_s, report[20].mean_delay_s, report[20].n_trips, report[20].max_load) == (9, 5.5, 1, 10)
     assert (report[30].p90_delay_s, report[30].mean_delay_s, report[30].n_trips, report[30].service_date) == (0, -5.0, 2, None)
     assert sum(r.n_visits for r in report.values()) == 12 and sum(r.ons for r in report.values()) == 24
+
+
+def test_running_times(spark):
+    # Trip 1 takes 1 to 10 seconds between stops, lacks stop 12 and goes on; trip 2 arrives before it left.
+    arrive = [100]
+    for n in range(1, 11):
+        arrive.append(arrive[-1] + n)
+    rows = [(1, n + 1, None, 1, a, "", 20, 0, "W", 10 * n, a, 0, 5, 0, 2, 1, 1) for n, a in enumerate(arrive)]
+    rows += [(1, 13, None, 1, 900, "", 20, 0, "W", 0, 900, 0, 6, 0, 2, 1, 1)]
+    rows += [(2, 1, None, 1, 90000, "", 30, 1, "w", 50, 0, 0, 7, 0, 2, 1, 1), (2, 2, None, 1, 0, "", 30, 1, "w", 20, 89990, 0, 8, 0, 2, 1, 1)]
+    found = stop_reports.stop_running_times(spark.createDataFrame(rows, stop_visits.VISIT_SCHEMA)).collect()
+    assert sorted(map(tuple, found)) == [(20, 0, "W", 0, 5, 5, 10, 5.5, 10.0, 9), (30, 1, "w", 25, 7, 8, 1, -10.0, -30.0, -10)]
