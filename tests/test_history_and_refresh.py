@@ -39,7 +39,7 @@ def test_styled_layers(spark):
         [(5, 20, 1, "W", "0")], TRIP_SCHEMA), out).collect()
     styles = {r.layer: (r.speed, r.colour, r.red, r.radius) for r in found}
     assert styles["weekday_rush_hour"] == (12, "orange", None, 3.0) and len(found) == len(styles)
-    assert styles.get("service_day_area", (12, "red", None, 3.0)) == (12, "red", None, 3.0)
+    assert styles["service_day_area"] == (12, "red", None, 3.0)
     drawn = json.loads(read_document(f"{out}/weekday_rush_hour.geojson"))["features"]
     assert [(f["properties"]["colour"], f["properties"]["radius"], "red" in f["properties"]) for f in drawn] == [("orange", 3.0, False)]
     assert json.loads(read_document(f"{out}/trip_trace.geojson"))["features"] == []
