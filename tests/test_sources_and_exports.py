@@ -158,3 +158,13 @@ def test_jdbc_second_load_adds_nothing(spark, small):
     assert all(r.n_added == 0 for r in second.values())
     for name, r in second.items():
         assert r.n_before == first[name].n_before + first[name].n_added
+
+
+def test_embedded_database_takes_folders_by_uri(spark, tmp_path):
+    from fleetcrumbs.sinks.jdbc import JdbcTarget
+    rows = spark.createDataFrame([(1,), (2,)], "trip_id long")
+    for name, start in (("plain", ""), ("short", "file:"), ("long", "file://")):
+        target = JdbcTarget.embedded_derby(f"{start}{tmp_path}/{name}")
+        target.create(rows, "trip")
+        assert target.read(spark, "trip").count() == 2
+        assert (tmp_path / name).is_dir()
