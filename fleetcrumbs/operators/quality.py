@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcrumbs.operators.ordered import in_ranges, with_neighbours
+from fleetcrumbs.operators.ordered import in_ranges, with_group_neighbours, with_neighbours
 
 REQUIRED_FIELDS = ("EVENT_NO_TRIP", "VEHICLE_ID", "ACT_TIME", "OPD_DATE")
 ACT_TIME_MIN = 0
@@ -83,8 +83,7 @@ def check_monotonic_meters(decoded: DataFrame, ranges: int | None = None) -> Dat
     trips = decoded.where(F.col("EVENT_NO_TRIP").isNotNull()).select(
         "EVENT_NO_TRIP", "ingest_seq", "ACT_TIME", "METERS", F.col("ACT_TIME").isNull().alias("__untimed"))
     order = ["__untimed", "ACT_TIME", "ingest_seq"]
-    nb = with_neighbours(in_ranges(trips, ["EVENT_NO_TRIP", *order], ranges), group=["EVENT_NO_TRIP"],
-                         piece=["range_no"], order=order, values=["METERS"])
+    nb = with_group_neighbours(trips, ["EVENT_NO_TRIP"], order, ["METERS"], ranges)
     bad = F.col("METERS").isNull() | (F.col("METERS") < F.col("prev_METERS"))
     return (nb.groupBy("EVENT_NO_TRIP")
             .agg(F.bool_or(F.coalesce(bad, F.lit(False))).alias("fails"))

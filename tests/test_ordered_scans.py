@@ -7,8 +7,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fleetcrumbs.operators.derive import derive_speed
-from fleetcrumbs.operators.ordered import (in_ranges, with_forward_fill, with_neighbours, with_row_number,
-                                           with_running)
+from fleetcrumbs.operators.ordered import (in_ranges, with_forward_fill, with_group_neighbours, with_neighbours,
+                                           with_row_number, with_running)
 
 ROWS = st.lists(
     st.tuples(st.integers(0, 3),                      # group
@@ -147,3 +147,34 @@ def test_hot_trip_is_split_over_ranges(spark):
         ((F.col("id") % 60) * 3.0).cast("double").alias("METERS"))
     whole, cut = (sorted(derive_speed(readings, ranges).select("ingest_seq", "speed").collect()) for ranges in (1, 8))
     assert whole == cut and {r.speed for r in cut} == {0.0, 3.0}
+
+
+@SETTINGS
+@given(rows=ROWS, group_rows=st.integers(1, 12))
+def test_neighbours_of_small_and_large_groups(spark, rows, group_rows):
+    df = with_group_neighbours(frame(spark, rows, 1), group=["g"], order=["k", "seq"], values=["seq", "v"], group_rows=group_rows)
+    got = sorted((r.seq, r.prev_seq, r.next_seq, r.has_prev, r.has_next) for r in df.collect())
+    want = []
+    for idxs in brute_order(rows).values():
+        for p, i, n in zip([None, *idxs], idxs, [*idxs[1:], None]):
+            want.append((i, p, n, p is not None, n is not None))
+    assert got == sorted(want)
+
+
+def test_speeds_of_ordinary_trips_take_one_shuffle(spark):
+    readings = spark.range(40).select(
+        F.col("id").alias("ingest_seq"), (F.col("id") % 4).alias("EVENT_NO_TRIP"), F.col("id").alias("ACT_TIME"),
+        F.expr("timestamp_ntz'2023-01-09 10:00:00' + make_dt_interval(0, 0, 0, id)").alias("tstamp"),
+        (F.col("id") * 3.0).alias("METERS"))
+    speeds = derive_speed(readings)
+    assert speeds._jdf.queryExecution().sparkPlan().toString().count("Window") == 1
+    assert speeds._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert {r.speed for r in speeds.collect()} == {3.0}
+
+
+def test_only_missing_dates_are_filled_and_repeated_numbers_stay(spark):
+    from fleetcrumbs.operators.derive import fill_operating_date
+    days = [(0, None), (1, "2023-01-09"), (2, None), (2, None), (3, "2023-01-10"), (9, None)]
+    parsed = spark.createDataFrame(days, "ingest_seq long, day string").select("ingest_seq", F.to_date("day").alias("op_date"))
+    got = sorted((r.ingest_seq, r.op_date.day, r.filled) for r in fill_operating_date(parsed, 2).collect())
+    assert got == [(0, 9, True), (1, 9, False), (2, 9, True), (2, 9, True), (3, 10, False), (9, 10, True)]
