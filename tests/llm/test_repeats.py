@@ -82,3 +82,11 @@ def test_repeated_strings_match_brute_force(spark, rows, size):
 def test_nothing_to_remove(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert repeats.without_copied_passages(none).count() == repeats.without_repeated_strings(none).count() == 0
+
+
+def test_texts_without_runs_stay_where_they_are(spark):
+    plain = spark.createDataFrame([(i, i, f"text {i}") for i in range(6)], "id long, doc long, text string")
+    runs = spark.createDataFrame([(1, 0, 2), (1, 9, 1), (4, 3, 1)], "doc long, start int, count int")
+    texts, others = repeats._beside_texts(plain, runs, "start")
+    assert {r.doc: sorted(x.start for x in r.runs) for r in texts.collect()} == {1: [0, 9], 4: [3]}
+    assert sorted(r.doc for r in others.collect()) == [0, 2, 3, 5]
