@@ -90,3 +90,12 @@ def test_texts_without_runs_stay_where_they_are(spark):
     texts, others = repeats._beside_texts(plain, runs, "start")
     assert {r.doc: sorted(x.start for x in r.runs) for r in texts.collect()} == {1: [0, 9], 4: [3]}
     assert sorted(r.doc for r in others.collect()) == [0, 2, 3, 5]
+
+
+def test_common_passages_are_compared_alike(spark, rows, monkeypatch):
+    docs = spark.createDataFrame(rows, SCHEMA)
+    cuts = [lambda: repeats.without_copied_passages(docs), lambda: repeats.without_repeated_strings(docs, size=40)]
+    expected = [Counter(map(str, cut().collect())) for cut in cuts]
+    monkeypatch.setattr(repeats, "SAMPLED", 1)
+    monkeypatch.setattr(repeats, "COMMON", 5)
+    assert [Counter(map(str, cut().collect())) for cut in cuts] == expected
