@@ -90,6 +90,8 @@ def test_texts_without_runs_stay_where_they_are(spark):
     texts, others = repeats._beside_texts(plain, runs, "start")
     assert {r.doc: sorted(x.start for x in r.runs) for r in texts.collect()} == {1: [0, 9], 4: [3]}
     assert sorted(r.doc for r in others.collect()) == [0, 2, 3, 5]
+    plans = [x._jdf.queryExecution().executedPlan().toString() for x in (texts, others)]
+    assert ["SortMergeJoin" in plan for plan in plans] == [True, False]
 
 
 def test_common_passages_are_compared_alike(spark, rows, monkeypatch):
