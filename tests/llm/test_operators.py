@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import math
 import os
@@ -157,6 +158,28 @@ def test_nearest_examples_match_brute_force():
         assert np.allclose(index.nearest(query, 16)[1], [c for c in exact if c > 0])
 
 
+def test_nearest_examples_with_common_and_rare_terms():
+    # Terms grow rarer with their number: the first have columns of their own, the next share some, the last are looked up.
+    rng = np.random.default_rng(3)
+    dense = rng.random((600, 6000)) * (rng.random((600, 6000)) < 0.3 / (1 + np.arange(6000) / 400))
+    dense /= np.sqrt((dense ** 2).sum(axis=1, keepdims=True))
+    vectors = [{int(t): row[t] for t in np.flatnonzero(row)} for row in dense]
+    index = toxicity.ExampleIndex(vectors, [0] * 600, 6000)
+    shared = (index.rank >= toxicity.OWN_COLUMNS).sum()
+    assert shared > toxicity.COLUMNS - toxicity.OWN_COLUMNS and (index.rank < 0).sum() > 1000
+    for query in range(0, 600, 10):
+        places, cosines = index.nearest(vectors[query], 16)
+        exact = dense @ dense[query]
+        assert np.allclose(cosines, np.sort(exact)[:-17:-1], atol=1e-6) and np.allclose(exact[places], cosines, atol=1e-6)
+
+
+def test_the_index_of_a_model_is_freed_after_scoring(spark):
+    docs = spark.createDataFrame([(i, prose(i), i % 2) for i in range(20)], "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    model.score(prose(1))
+    assert not any(isinstance(x, toxicity.ExampleIndex) for x in gc.get_objects())
+
+
 def test_toxicity_on_held_out_rows(spark):
     # "grobble" and its forms stand for insults here; the texts are made up.
     rows = [(i, prose(i, 30) + (f" grobble{i % 4} grobble" if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(400)]
