@@ -173,6 +173,19 @@ def test_nearest_examples_with_common_and_rare_terms():
         assert np.allclose(cosines, np.sort(exact)[:-17:-1], atol=1e-6) and np.allclose(exact[places], cosines, atol=1e-6)
 
 
+def test_terms_that_add_most_to_cosines_have_their_own_columns():
+    # Every second term weighs 20 times as much as the others, which more examples hold.
+    rng = np.random.default_rng(4)
+    terms = np.arange(2 * toxicity.OWN_COLUMNS)
+    dense = (rng.random((200, len(terms))) < np.where(terms % 2, 0.15, 0.3)) * np.where(terms % 2, 20.0, 1.0)
+    dense /= np.sqrt((dense ** 2).sum(axis=1, keepdims=True))
+    index = toxicity.ExampleIndex([{int(t): row[t] for t in np.flatnonzero(row)} for row in dense], [0] * 200, len(terms))
+    alone = (index.rank >= 0) & (index.rank < toxicity.OWN_COLUMNS)
+    assert (terms[alone] % 2).mean() > 0.95
+    places, cosines = index.nearest({int(t): dense[7, t] for t in np.flatnonzero(dense[7])}, 16)
+    assert places[0] == 7 and np.allclose(cosines, np.sort(dense @ dense[7])[:-17:-1], atol=1e-6)
+
+
 def test_the_index_of_a_model_is_freed_after_scoring(spark):
     docs = spark.createDataFrame([(i, prose(i), i % 2) for i in range(20)], "doc_id long, text string, toxic int")
     model = toxicity.fit(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
